@@ -73,7 +73,7 @@ def intraday_outbox_records(alerts: DataFrame, charts: DataFrame, routes: DataFr
     intraday = alerts.where(~_is_daily())
     text = alert_text(intraday, routes)
     link = dashboard_link(intraday, routes)
-    chart = charts.select(*chart_keys, F.to_json("points").alias("chart"))
+    chart = charts.select(*chart_keys, F.to_json("points", {"ignoreNullFields": "false"}).alias("chart"))
     parts = (_route(intraday, routes).select(*KEY, "bucket", "channel", "chat_ref")
              .join(text, [*KEY, "bucket"]).join(link.drop("parse_mode"), [*KEY, "bucket"])
              .join(chart, list(chart_keys), "left"))
