@@ -10,10 +10,20 @@ filled with the job defaults unless given.
 
 from __future__ import annotations
 
+import re
 from datetime import date, datetime
 from pathlib import Path
 
 _ROOT = Path(__file__).resolve().parent
+_INCLUDE = re.compile(r"\$INCLUDE\(([^)]+)\)")
+
+
+def _expand(relpath: str) -> str:
+    """File text with ``$INCLUDE(path)`` lines replaced by that file's CTEs
+    (comment lines dropped)."""
+    text = (_ROOT / relpath).read_text().strip()
+    text = "\n".join(line for line in text.splitlines() if not line.lstrip().startswith("--"))
+    return _INCLUDE.sub(lambda m: _expand(m.group(1)), text)
 
 
 def reference_sql(relpath: str, as_of: datetime | None = None, start_day: date | None = None,
@@ -21,7 +31,7 @@ def reference_sql(relpath: str, as_of: datetime | None = None, start_day: date |
     from metricwatch.config import END_DAY, START_DAY
     from metricwatch.jobs import DEFAULT_AS_OF
     as_of = as_of or DEFAULT_AS_OF
-    text = (_ROOT / relpath).read_text()
+    text = _expand(relpath)
     return (text.replace("$AS_OF", as_of.strftime("%Y-%m-%d %H:%M:%S"))
             .replace("$START_DAY", (start_day or START_DAY).isoformat())
             .replace("$END_DAY", (end_day or END_DAY).isoformat()))
