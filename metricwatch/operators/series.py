@@ -44,7 +44,7 @@ def slice_rows(events: DataFrame, slices: DataFrame, dataset: str, dimensions: S
     """
     pairs = F.array(*[F.struct(F.lit(d).alias("dimension"), F.col(d).alias("slice")) for d in dimensions])
     fanned = events.select(*keep, F.inline(pairs)).where(F.col("slice").isNotNull())
-    pairs_df = bounded_broadcast(monitored_pairs(slices, dataset, metrics))
+    pairs_df = bounded_broadcast(monitored_pairs(slices, dataset, metrics), source=slices)
     return fanned.join(pairs_df, ["dimension", "slice"], "left_semi")
 
 
@@ -55,7 +55,7 @@ def _unpivot(agg: DataFrame, dataset: str, metrics: Sequence[tuple[str, Column,
     arr = F.array(*[F.struct(F.lit(name).alias("metric"), value.cast("double").alias("value"),
                              exists.alias("exists")) for name, value, exists in metrics])
     long = agg.select(time_col, "dimension", "slice", F.inline(arr)).where(F.col("exists"))
-    wanted = bounded_broadcast(monitored_series(slices, dataset))
+    wanted = bounded_broadcast(monitored_series(slices, dataset), source=slices)
     long = long.join(wanted, ["metric", "dimension", "slice"], "left_semi")
     return long.select(F.lit(dataset).alias("dataset"), "metric", "dimension", "slice",
                        F.col(time_col).alias("bucket"), "value")
@@ -120,7 +120,7 @@ def action_counts(feed_rows: DataFrame, slices: DataFrame) -> DataFrame:
     rows = slice_rows(rows.withColumn("bucket", bucket_start("time")), slices, "feed", FEED_DIMENSIONS,
                       ["bucket", "user_id", "action"], metrics=["like", "view"])
     counts = rows.groupBy("action", "dimension", "slice", "bucket").agg(F.count("user_id").alias("events"))
-    wanted = bounded_broadcast(monitored_series(slices, "feed").withColumnRenamed("metric", "action"))
+    wanted = bounded_broadcast(monitored_series(slices, "feed").withColumnRenamed("metric", "action"), source=slices)
     return counts.join(wanted, ["action", "dimension", "slice"], "left_semi")
 
 

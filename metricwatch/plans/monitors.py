@@ -38,15 +38,23 @@ def daily_ctr_at(feed: DataFrame, as_of: datetime | str, days: int = CTR_LOOKBAC
     return series.daily_ctr(feed.select("time", "action").where(in_range("time", lo, hi)))
 
 
-def ctr_series_at(feed: DataFrame, as_of: datetime | str) -> DataFrame:
-    return series.ctr_series(daily_ctr_at(feed, as_of))
-
-
 def ctr_monitored(slices: DataFrame | None) -> bool:
-    """The daily check runs unless a slice table exists without its row."""
+    """Whether the slice table lists the daily CTR series; looked up once per
+    table object (a configuration lookup, not a data pass)."""
     if slices is None:
         return True
-    return slices.where((F.col("dataset") == "feed") & (F.col("metric") == "ctr")).limit(1).count() > 0
+    found = getattr(slices, "_metricwatch_has_ctr", None)
+    if found is None:
+        found = slices.where((F.col("dataset") == "feed") & (F.col("metric") == "ctr")).limit(1).count() > 0
+        try:
+            slices._metricwatch_has_ctr = found
+        except AttributeError:
+            pass
+    return found
+
+
+def ctr_series_at(feed: DataFrame, as_of: datetime | str) -> DataFrame:
+    return series.ctr_series(daily_ctr_at(feed, as_of))
 
 
 def snapshot(feed: DataFrame, message: DataFrame, slices: DataFrame, as_of: datetime | str,

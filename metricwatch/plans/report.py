@@ -28,7 +28,7 @@ def _is_daily() -> F.Column:
 def _route(alerts: DataFrame, routes: DataFrame) -> DataFrame:
     """Attach the route of each alert: the daily series goes to route 'ctr'."""
     r = bounded_broadcast(routes.select(F.col("dataset").alias("route"), "channel", "chat_ref", "mention",
-                                        "dashboard_caption", "dashboard_url"))
+                                        "dashboard_caption", "dashboard_url"), source=routes)
     keyed = alerts.withColumn("route", F.when(_is_daily(), F.lit("ctr")).otherwise(F.col("dataset")))
     return keyed.join(r, "route", "left").drop("route")
 

@@ -6,6 +6,8 @@ stream sees the same types, and timestamps are UTC instants.
 
 from __future__ import annotations
 
+from functools import cached_property
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
@@ -82,24 +84,27 @@ def read_stream(spark: SparkSession, tables_dir: str, name: str, max_files_per_t
 
 
 class Tables:
-    """The four inputs of the monitor, read lazily from one folder."""
+    """The four inputs of the monitor, read lazily from one folder.
+
+    Each table is one DataFrame object per instance, so size checks on the
+    configuration tables run once per job."""
 
     def __init__(self, spark: SparkSession, tables_dir: str):
         self.spark = spark
         self.dir = tables_dir
 
-    @property
+    @cached_property
     def feed(self) -> DataFrame:
         return read_table(self.spark, self.dir, "feed_actions")
 
-    @property
+    @cached_property
     def message(self) -> DataFrame:
         return read_table(self.spark, self.dir, "message_actions")
 
-    @property
+    @cached_property
     def slices(self) -> DataFrame:
         return read_table(self.spark, self.dir, "monitor_slices")
 
-    @property
+    @cached_property
     def routes(self) -> DataFrame:
         return read_table(self.spark, self.dir, "alert_routes")
