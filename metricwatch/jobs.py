@@ -21,7 +21,7 @@ from metricwatch.operators import band, scan, series
 from metricwatch.plans import backfill, coverage, history, monitors, report
 from metricwatch.plans.run import run_checks
 from metricwatch.plans.store import MonitorStore, overwrite_partitions
-from metricwatch.session import run_dir
+from metricwatch.session import materialize, run_dir
 from metricwatch.sources import ingest
 from metricwatch.sources.tables import Tables, read_table
 
@@ -138,7 +138,7 @@ def daily_ctr_history(spark: SparkSession, tables_dir: str, start_day=START_DAY,
     store = _store(spark, "daily_ctr_history", store_dir)
     daily = history.daily_ctr_range(Tables(spark, tables_dir).feed, start_day, end_day)
     path = store.path("daily_ctr")
-    overwrite_partitions(daily, path, ["day"])
+    overwrite_partitions(daily, path, ["day"], cluster=True)
     s, e = as_day(start_day), as_day(end_day)
     return (spark.read.parquet(path).where((F.col("day") >= F.lit(s)) & (F.col("day") <= F.lit(e)))
             .select("day", "views", "likes", "ctr"))
@@ -190,7 +190,7 @@ def series_bands(spark: SparkSession, tables_dir: str, as_of=DEFAULT_AS_OF, stor
     bands = monitors.series_bands_at(t.feed, t.message, t.slices, as_of)
     path = _store(spark, "series_bands", store_dir).path("bands")
     overwrite_partitions(bands.withColumn("as_of", F.lit(as_utc(as_of).strftime("%Y-%m-%dT%H:%M:%S"))), path,
-                         ["as_of"])
+                         ["as_of"], cluster=True)
     return spark.read.parquet(path).select(*bands.columns)
 
 
@@ -302,7 +302,7 @@ def series_history_build(spark: SparkSession, tables_dir: str, start_day=START_D
     t = Tables(spark, tables_dir)
     store = _store(spark, "series_history", store_dir)
     hist = history.series_history(t.feed, t.message, t.slices, start_day, end_day)
-    overwrite_partitions(history.with_day(hist), store.history_path, ["day"])
+    overwrite_partitions(history.with_day(hist), store.history_path, ["day"], cluster=True)
     lo, hi = day_range(start_day, end_day)
     return spark.read.parquet(store.history_path).where(in_range("bucket", lo, hi)).select(*hist.columns)
 
@@ -317,9 +317,9 @@ def series_history_merge(spark: SparkSession, tables_dir: str, start_day=DEFAULT
     from metricwatch.plans.store import path_exists
     if not path_exists(spark, store.history_path):
         base = history.series_history(t.feed, t.message, t.slices, history_start, history_end)
-        overwrite_partitions(history.with_day(base), store.history_path, ["day"])
+        overwrite_partitions(history.with_day(base), store.history_path, ["day"], cluster=True)
     fresh = history.series_history(t.feed, t.message, t.slices, start_day, end_day)
-    overwrite_partitions(history.with_day(fresh), store.history_path, ["day"])
+    overwrite_partitions(history.with_day(fresh), store.history_path, ["day"], cluster=True)
     lo, hi = day_range(start_day, end_day)
     return spark.read.parquet(store.history_path).where(in_range("bucket", lo, hi)).select(*fresh.columns)
 
@@ -331,7 +331,7 @@ def alert_replay(spark: SparkSession, tables_dir: str, start_day=START_DAY, end_
     store = _store(spark, "alert_replay", store_dir)
     replay = history.alert_replay(t.feed, t.message, t.slices, start_day, end_day)
     path = store.path("replay_verdicts")
-    overwrite_partitions(history.with_day(replay), path, ["day"])
+    overwrite_partitions(history.with_day(replay), path, ["day"], cluster=True)
     return spark.read.parquet(path).select(*band.VERDICT_COLUMNS)
 
 
@@ -367,7 +367,7 @@ def day_ago_alerts(spark: SparkSession, tables_dir: str, as_of=DEFAULT_AS_OF,
 
 def band_parameter_sweep(spark: SparkSession, tables_dir: str, start_day=START_DAY, end_day=END_DAY) -> DataFrame:
     t = Tables(spark, tables_dir)
-    hist = history.series_history(t.feed, t.message, t.slices, start_day, end_day)
+    hist = materialize(history.series_history(t.feed, t.message, t.slices, start_day, end_day))
     return history.parameter_sweep(hist, SWEEP_WINDOWS, SWEEP_WIDTHS)
 
 
@@ -396,12 +396,10 @@ def message_event_ingest(spark: SparkSession, tables_dir: str, valid_from=VALID_
 
 def event_quality_report(spark: SparkSession, tables_dir: str, valid_from=VALID_FROM, valid_to=VALID_TO,
                          store_dir: str | None = None) -> DataFrame:
-    """Failing-row counts per check; failing rows are written to quarantine."""
+    """Failing-row counts per check; failing rows are written to quarantine
+    first and the counts are read from it."""
     store = _store(spark, "event_quality", store_dir)
-    out = None
-    for name in ("feed_actions", "message_actions"):
-        events = read_table(spark, tables_dir, name)
+    tables = {name: read_table(spark, tables_dir, name) for name in ("feed_actions", "message_actions")}
+    for name, events in tables.items():
         ingest.quarantine_failures(events, name, store.path("quarantine"), valid_from, valid_to)
-        rep = ingest.quality_report(events, name, valid_from, valid_to)
-        out = rep if out is None else out.unionByName(rep)
-    return out
+    return ingest.report_from_quarantine(spark, tables, spark.read.parquet(store.path("quarantine")))

@@ -23,6 +23,7 @@ from metricwatch.functions.timecols import as_day, chart_label
 from metricwatch.operators import band
 from metricwatch.plans import history, report
 from metricwatch.plans.store import MonitorStore
+from metricwatch.session import materialize
 from metricwatch.sources.tables import Tables
 
 PROGRESS_SCHEMA = "day date, run_id string"
@@ -59,7 +60,7 @@ def prefix_charts(hist: DataFrame, params: BandParams = DEFAULT_BAND) -> DataFra
 
 
 def backfill_records(tables: Tables, start_day: date, end_day: date, params: BandParams = DEFAULT_BAND) -> DataFrame:
-    hist = history.series_history(tables.feed, tables.message, tables.slices, start_day, end_day)
+    hist = materialize(history.series_history(tables.feed, tables.message, tables.slices, start_day, end_day))
     replay = history.intraday_replay(hist, params)
     daily = history.daily_ctr_range(tables.feed, start_day - timedelta(days=7), end_day)
     replay = replay.unionByName(history.ctr_replay(daily, start_day, end_day, params=params))

@@ -102,16 +102,21 @@ def alert_daily_summary(replay: DataFrame) -> DataFrame:
 
 
 def day_ago_deviation(history: DataFrame, start_day: date | str, end_day: date | str) -> DataFrame:
-    """Each point against the same series' point 24 hours earlier (an equi-join
-    on series and bucket, not a positional lag: series have gaps)."""
+    """Each point against the same series' point exactly 24 hours earlier.
+
+    Points are partitioned by series and time of day, so the previous row of
+    a partition is the latest earlier day with a point in the same slot; it
+    counts only when it is exactly one day older (series have gaps, so this is
+    not the 96th earlier point).  One window pass, no self-join."""
     s, e = as_day(start_day), as_day(end_day)
     lo, hi = day_range(s, e)
-    cur = history.where(in_range("bucket", lo, hi))
-    prev = history.select(*KEY, (F.col("bucket") + F.expr("INTERVAL 1 DAY")).alias("bucket"),
-                          F.col("value").alias("day_ago_value"))
-    joined = cur.join(prev, [*KEY, "bucket"], "left")
-    return joined.select(*KEY, "bucket", "value", "day_ago_value",
-                         band.deviation(F.col("value"), F.col("day_ago_value")).alias("deviation"))
+    slot = F.pmod(F.unix_seconds("bucket"), F.lit(86400))
+    w = Window.partitionBy(*KEY, slot).orderBy("bucket")
+    prev_bucket = F.lag("bucket").over(w)
+    day_ago = F.when(prev_bucket == F.col("bucket") - F.expr("INTERVAL 1 DAY"), F.lag("value").over(w))
+    out = history.select(*KEY, "bucket", "value", day_ago.alias("day_ago_value"))
+    return (out.where(in_range("bucket", lo, hi))
+            .withColumn("deviation", band.deviation(F.col("value"), F.col("day_ago_value"))))
 
 
 def parameter_sweep(history: DataFrame, windows: Sequence[int], widths: Sequence[float]) -> DataFrame:

@@ -29,10 +29,17 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return fs.exists(p)
 
 
-def overwrite_partitions(df: DataFrame, path: str, partition_cols: Sequence[str]) -> None:
-    """Replace exactly the partitions present in ``df`` (dynamic overwrite)."""
+def overwrite_partitions(df: DataFrame, path: str, partition_cols: Sequence[str], cluster: bool = False) -> None:
+    """Replace exactly the partitions present in ``df`` (dynamic overwrite).
+
+    ``cluster`` gathers each partition value into one task first, giving one
+    file per partition; use it only for aggregated outputs (series, verdicts),
+    whose partitions are small whatever the event volume.  Event-level tables
+    are written as they are partitioned, capped in rows per file."""
+    if cluster:
+        df = df.repartition(*partition_cols)
     (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy(*partition_cols).parquet(path))
+     .option("maxRecordsPerFile", 5_000_000).partitionBy(*partition_cols).parquet(path))
 
 
 class MonitorStore:
@@ -84,4 +91,5 @@ class MonitorStore:
 
     # -- snapshots -------------------------------------------------------------
     def write_snapshot(self, verdicts: DataFrame, as_of_label: str) -> None:
-        overwrite_partitions(verdicts.withColumn("as_of", F.lit(as_of_label)), self.snapshot_path, ["as_of"])
+        overwrite_partitions(verdicts.withColumn("as_of", F.lit(as_of_label)), self.snapshot_path, ["as_of"],
+                             cluster=True)

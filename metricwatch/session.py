@@ -68,3 +68,11 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
         d = tempfile.mkdtemp(prefix="metricwatch-")
     sc.setCheckpointDir(d)
     return sc.getCheckpointDir()
+
+
+def materialize(df):
+    """Write a small, reused intermediate (aggregated series, bands) to the
+    checkpoint folder and cut its lineage, so later passes read it instead of
+    recomputing it from the events; safe against executor loss."""
+    ensure_checkpoint_dir(df.sparkSession)
+    return df.checkpoint(eager=True)

@@ -65,25 +65,26 @@ def _checks(table: str, valid_from: datetime, valid_to: datetime) -> list[tuple[
     return checks
 
 
-def quality_report(events: DataFrame, table: str, valid_from: datetime | str = VALID_FROM,
-                   valid_to: datetime | str = VALID_TO) -> DataFrame:
-    """(table_name, check, rows) for every check, zero counts included.
-
-    Row checks are one aggregate over one scan; repeated rows need a
-    shuffle on all columns (rows minus distinct rows)."""
-    checks = _checks(table, as_utc(valid_from), as_utc(valid_to))
-    aggs = [F.count(F.lit(1)).alias("total")] + [F.count_if(pred).alias(name) for name, pred in checks]
-    counts = events.agg(*aggs)
-    groups = events.groupBy(*events.columns).agg(F.count(F.lit(1)).alias("copies"))
-    repeated = groups.agg(F.coalesce(F.sum(F.col("copies") - 1), F.lit(0)).cast("long").alias("repeated_row"))
-    names = ["total"] + [n for n, _ in checks]
-
-    def stack(df: DataFrame, cols: list[str]) -> DataFrame:
-        return df.select(F.inline(F.array(*[
-            F.struct(F.lit(n).alias("check"), F.col(n).cast("long").alias("rows")) for n in cols])))
-
-    stacked = stack(counts, names).unionByName(stack(repeated, ["repeated_row"]))
-    return stacked.select(F.lit(table).alias("table_name"), "check", "rows")
+def check_names(table: str) -> list[str]:
+    """Every check reported for ``table``, in report order."""
+    return ["total"] + [n for n, _ in _checks(table, VALID_FROM, VALID_TO)] + ["repeated_row"]
+
+
+def report_from_quarantine(spark: SparkSession, tables: dict[str, DataFrame], quarantine: DataFrame) -> DataFrame:
+    """(table_name, check, rows) from the written quarantine: one row per
+    failing row and check, so counting it gives every check's total without
+    another pass over the events.  Checks nobody failed report 0."""
+    counts = quarantine.groupBy("table_name", "check").agg(F.count(F.lit(1)).alias("rows"))
+    totals = None
+    for name, events in tables.items():
+        t = events.agg(F.count(F.lit(1)).alias("rows")).select(
+            F.lit(name).alias("table_name"), F.lit("total").alias("check"), "rows")
+        totals = t if totals is None else totals.unionByName(t)
+    wanted = spark.createDataFrame([(t, c) for t in tables for c in check_names(t) if c != "total"],
+                                   "table_name string, check string")
+    failing = wanted.join(counts, ["table_name", "check"], "left").select(
+        "table_name", "check", F.coalesce(F.col("rows"), F.lit(0)).cast("long").alias("rows"))
+    return totals.unionByName(failing)
 
 
 def quarantine_failures(events: DataFrame, table: str, path: str, valid_from: datetime | str = VALID_FROM,
