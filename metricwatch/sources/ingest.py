@@ -71,10 +71,10 @@ def check_names(table: str) -> list[str]:
 
 
 def report_from_quarantine(spark: SparkSession, tables: dict[str, DataFrame], quarantine: DataFrame) -> DataFrame:
-    """(table_name, check, rows) from the written quarantine: one row per
-    failing row and check, so counting it gives every check's total without
+    """(table_name, check, rows) from the written quarantine, whose
+    ``failing_rows`` summed per check gives every check's total without
     another pass over the events.  Checks nobody failed report 0."""
-    counts = quarantine.groupBy("table_name", "check").agg(F.count(F.lit(1)).alias("rows"))
+    counts = quarantine.groupBy("table_name", "check").agg(F.sum("failing_rows").alias("rows"))
     totals = None
     for name, events in tables.items():
         t = events.agg(F.count(F.lit(1)).alias("rows")).select(
@@ -89,13 +89,16 @@ def report_from_quarantine(spark: SparkSession, tables: dict[str, DataFrame], qu
 
 def quarantine_failures(events: DataFrame, table: str, path: str, valid_from: datetime | str = VALID_FROM,
                         valid_to: datetime | str = VALID_TO) -> None:
-    """Write each failing row once per failed check, and the extra copies of
-    repeated rows, partitioned by check."""
+    """Write each failing row once per failed check (``failing_rows`` 1),
+    partitioned by check.  A repeated row is written once, with its number of
+    extra copies as ``failing_rows``: the copies are counted by a combining
+    aggregation, so even a group holding a large share of the table is
+    reduced map-side and never lands whole in one task."""
     checks = _checks(table, as_utc(valid_from), as_utc(valid_to))
     failed = F.filter(F.array(*[F.when(pred, F.lit(name)) for name, pred in checks]), lambda x: x.isNotNull())
-    rows = events.select(*events.columns, F.explode(failed).alias("check"))
+    rows = events.select(*events.columns, F.explode(failed).alias("check"), F.lit(1).cast("long").alias("failing_rows"))
     groups = events.groupBy(*events.columns).agg(F.count(F.lit(1)).alias("copies")).where(F.col("copies") > 1)
-    extra = groups.select(*events.columns, F.explode(F.sequence(F.lit(2), F.col("copies"))).alias("_copy"),
-                          F.lit("repeated_row").alias("check")).drop("_copy")
+    extra = groups.select(*events.columns, F.lit("repeated_row").alias("check"),
+                          (F.col("copies") - 1).alias("failing_rows"))
     overwrite_partitions(rows.unionByName(extra).withColumn("table_name", F.lit(table)), path,
                          ["table_name", "check"])
