@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from metricwatch.config import DEFAULT_BAND, END_DAY, FEED_DIMENSIONS, KEY, START_DAY, VALID_FROM, VALID_TO, BandParams
-from metricwatch.functions.timecols import as_day, as_utc, closed_window, day_range, floor_bucket, in_range
+from metricwatch.functions.timecols import as_day, as_utc, day_range, floor_bucket, in_range
 from metricwatch.operators import band, scan, series
 from metricwatch.plans import backfill, coverage, history, monitors, report
 from metricwatch.plans.run import run_checks

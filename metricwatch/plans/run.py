@@ -12,7 +12,6 @@ from dataclasses import dataclass
 from datetime import datetime
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from metricwatch.config import DEFAULT_BAND, BandParams
 from metricwatch.functions.timecols import as_utc
