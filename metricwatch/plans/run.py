@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import dataclass
-from datetime import datetime
+from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame
 
@@ -18,7 +18,7 @@ from metricwatch.functions.timecols import as_utc
 from metricwatch.operators import band
 from metricwatch.plans import monitors, report
 from metricwatch.plans.store import MonitorStore
-from metricwatch.session import ensure_checkpoint_dir
+from metricwatch.session import materialize
 from metricwatch.sources.tables import Tables
 
 ALL_CHECKS = ("feed", "message", "ctr")
@@ -52,10 +52,8 @@ def run_checks(tables: Tables, as_of: datetime | str, checks: Sequence[str] = AL
                store: MonitorStore | None = None, params: BandParams = DEFAULT_BAND,
                write_snapshot: bool = False) -> RunResult:
     """Judge the chosen checks at as_of and, given a store, deliver new alerts."""
-    spark = tables.spark
-    ensure_checkpoint_dir(spark)
     s = judged_series(tables, as_of, checks)
-    banded = band.verdicts(s, params).checkpoint(eager=True)
+    banded = materialize(band.verdicts(s, params))
     verdicts = band.latest_rows(banded).select(*band.VERDICT_COLUMNS)
     alerts = monitors.alerts_only(verdicts)
     charts = report.chart_points(banded, alerts)
@@ -65,5 +63,6 @@ def run_checks(tables: Tables, as_of: datetime | str, checks: Sequence[str] = AL
     if store is not None:
         if write_snapshot:
             store.write_snapshot(verdicts, as_utc(as_of).strftime("%Y-%m-%dT%H:%M:%S"))
-        delivered = store.deliver(records)
+        today = as_utc(as_of).date()
+        delivered = store.deliver(records, days=[today, today - timedelta(days=1)])
     return RunResult(banded, verdicts, alerts, records, delivered)

@@ -73,21 +73,31 @@ class MonitorStore:
     def outbox(self) -> DataFrame:
         return self.read_or_empty(self.outbox_path, OUTBOX_SCHEMA)
 
-    def deliver(self, records: DataFrame) -> DataFrame:
+    def deliver(self, records: DataFrame, days: Sequence | None = None) -> DataFrame:
         """Append records whose key is not yet in the outbox; return them.
 
-        The existing keys are read only for the days the candidates touch
-        (the outbox is partitioned by day).  The returned frame reads back
-        this call's own files, so it stays the same however often it is
-        evaluated.
+        The outbox is partitioned by day.  ``days`` (the UTC days the records
+        can fall on, when the caller knows them) prunes both the read of
+        existing keys and the read-back to those partitions, so a run's cost
+        does not grow with the outbox's age; without it the days are taken
+        from the records by a semi-join.  The returned frame reads back this
+        call's own files, so it stays the same however often it is evaluated.
         """
         run_id = uuid.uuid4().hex
         cand = records.select(*OUTBOX_COLUMNS).withColumn("day", utc_day("bucket"))
-        existing = self.outbox().join(cand.select("day").distinct(), "day", "left_semi").select(*OUTBOX_KEY)
+        out = self.outbox()
+        if days is not None:
+            in_days = F.col("day").isin(list(days))
+            cand = cand.where(in_days)
+            existing = out.where(in_days).select(*OUTBOX_KEY)
+        else:
+            existing = out.join(cand.select("day").distinct(), "day", "left_semi").select(*OUTBOX_KEY)
         new = cand.join(existing, OUTBOX_KEY, "left_anti").withColumn("run_id", F.lit(run_id))
         new.write.mode("append").partitionBy("day").parquet(self.outbox_path)
-        return (self.spark.read.schema(OUTBOX_SCHEMA).parquet(self.outbox_path)
-                .where(F.col("run_id") == run_id).select(*OUTBOX_COLUMNS))
+        written = self.spark.read.schema(OUTBOX_SCHEMA).parquet(self.outbox_path)
+        if days is not None:
+            written = written.where(F.col("day").isin(list(days)))
+        return written.where(F.col("run_id") == run_id).select(*OUTBOX_COLUMNS)
 
     # -- snapshots -------------------------------------------------------------
     def write_snapshot(self, verdicts: DataFrame, as_of_label: str) -> None:

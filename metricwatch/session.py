@@ -75,4 +75,9 @@ def materialize(df):
     checkpoint folder and cut its lineage, so later passes read it instead of
     recomputing it from the events; safe against executor loss."""
     ensure_checkpoint_dir(df.sparkSession)
-    return df.checkpoint(eager=True)
+    # without a cached copy the checkpoint write would compute ``df`` again
+    df.persist()
+    try:
+        return df.checkpoint(eager=True)
+    finally:
+        df.unpersist()

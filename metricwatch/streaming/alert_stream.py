@@ -58,7 +58,7 @@ def judge_batch(batch: DataFrame, store: MonitorStore, routes: DataFrame, params
         _append_new(spark, judged, store.path("stream_verdicts"), VERDICT_SCHEMA, days, key)
         alerts = judged.where(F.col("is_alert") == 1).drop("day")
         charts = backfill.prefix_charts(hist, params).join(alerts.select(*key), key, "left_semi")
-        store.deliver(report.intraday_outbox_records(alerts, charts, routes, chart_keys=tuple(key)))
+        store.deliver(report.intraday_outbox_records(alerts, charts, routes, chart_keys=tuple(key)), days=days)
         judged.unpersist()
     finally:
         pts.unpersist()

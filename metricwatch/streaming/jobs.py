@@ -33,9 +33,16 @@ def _store(spark: SparkSession, job: str, store_dir: str | None) -> MonitorStore
 
 
 def _run(spark: SparkSession, stream: DataFrame, store: MonitorStore, name: str) -> DataFrame:
-    q = ss.write_append(stream, store.path(name), store.path(f"_checkpoints/{name}"))
-    q.awaitTermination()
-    return spark.read.parquet(store.path(name)).select(*stream.columns)
+    return _run_all(spark, {name: stream}, store)[name]
+
+
+def _run_all(spark: SparkSession, streams: dict[str, DataFrame], store: MonitorStore) -> dict[str, DataFrame]:
+    """Start every stream, wait for all of them, return their sink tables."""
+    queries = {name: ss.write_append(s, store.path(name), store.path(f"_checkpoints/{name}"))
+               for name, s in streams.items()}
+    for q in queries.values():
+        q.awaitTermination()
+    return {name: spark.read.parquet(store.path(name)).select(*s.columns) for name, s in streams.items()}
 
 
 def stream_metric_series(spark: SparkSession, tables_dir: str, valid_from=VALID_FROM, valid_to=VALID_TO,
@@ -48,9 +55,8 @@ def stream_metric_series(spark: SparkSession, tables_dir: str, valid_from=VALID_
                                  delay, _clock(spark, clock_dir))
     message = ss.message_stream_series(read_stream(spark, tables_dir, "message_actions"), t.slices, valid_from,
                                        valid_to, delay, _clock(spark, clock_dir))
-    f = _run(spark, feed, store, "feed_series")
-    m = _run(spark, message, store, "message_series")
-    return f.unionByName(m)
+    out = _run_all(spark, {"feed_series": feed, "message_series": message}, store)
+    return out["feed_series"].unionByName(out["message_series"])
 
 
 def stream_daily_ctr(spark: SparkSession, tables_dir: str, valid_from=VALID_FROM, valid_to=VALID_TO,
