@@ -20,7 +20,7 @@ from metricwatch.functions.timecols import as_day, as_utc, day_range, floor_buck
 from metricwatch.operators import band, scan, series
 from metricwatch.plans import backfill, coverage, history, monitors, report
 from metricwatch.plans.run import run_checks
-from metricwatch.plans.store import MonitorStore, overwrite_partitions
+from metricwatch.plans.store import MonitorStore, overwrite_partitions, path_exists
 from metricwatch.session import materialize, run_dir
 from metricwatch.sources import ingest
 from metricwatch.sources.tables import Tables, read_table
@@ -302,26 +302,32 @@ def series_history_build(spark: SparkSession, tables_dir: str, start_day=START_D
     t = Tables(spark, tables_dir)
     store = _store(spark, "series_history", store_dir)
     hist = history.series_history(t.feed, t.message, t.slices, start_day, end_day)
-    overwrite_partitions(history.with_day(hist), store.history_path, ["day"], cluster=True)
+    overwrite_partitions(history.with_day_markers(hist, start_day, end_day), store.history_path, ["day"],
+                         cluster=True)
     lo, hi = day_range(start_day, end_day)
-    return spark.read.parquet(store.history_path).where(in_range("bucket", lo, hi)).select(*hist.columns)
+    stored = history.without_markers(spark.read.parquet(store.history_path))
+    return stored.where(in_range("bucket", lo, hi)).select(*hist.columns)
 
 
 def series_history_merge(spark: SparkSession, tables_dir: str, start_day=DEFAULT_MERGE_DAYS[0],
                          end_day=DEFAULT_MERGE_DAYS[1], store_dir: str | None = None,
                          history_start=START_DAY, history_end=END_DAY) -> DataFrame:
     """Recompute the chosen days from all rows now present and replace them
-    in the stored history (built first when the store has none)."""
+    in the stored history (built first when the store has none).  Every
+    refreshed day's partition is replaced, also when the day lost all its
+    points; other days are not touched."""
     t = Tables(spark, tables_dir)
     store = _store(spark, "series_history", store_dir)
-    from metricwatch.plans.store import path_exists
     if not path_exists(spark, store.history_path):
         base = history.series_history(t.feed, t.message, t.slices, history_start, history_end)
-        overwrite_partitions(history.with_day(base), store.history_path, ["day"], cluster=True)
+        overwrite_partitions(history.with_day_markers(base, history_start, history_end), store.history_path,
+                             ["day"], cluster=True)
     fresh = history.series_history(t.feed, t.message, t.slices, start_day, end_day)
-    overwrite_partitions(history.with_day(fresh), store.history_path, ["day"], cluster=True)
+    overwrite_partitions(history.with_day_markers(fresh, start_day, end_day), store.history_path, ["day"],
+                         cluster=True)
     lo, hi = day_range(start_day, end_day)
-    return spark.read.parquet(store.history_path).where(in_range("bucket", lo, hi)).select(*fresh.columns)
+    stored = history.without_markers(spark.read.parquet(store.history_path))
+    return stored.where(in_range("bucket", lo, hi)).select(*fresh.columns)
 
 
 def alert_replay(spark: SparkSession, tables_dir: str, start_day=START_DAY, end_day=END_DAY,

@@ -62,3 +62,26 @@ def test_ingest_rerun_replaces_days(spark, sf0001, tmp_path, job):
     n1 = getattr(jobs, job)(spark, sf0001, store_dir=store).count()
     n2 = getattr(jobs, job)(spark, sf0001, store_dir=store).count()
     assert n1 == n2 > 0
+
+
+def test_history_merge_replaces_only_refreshed_days(spark, sf0001, tmp_path):
+    from metricwatch.plans import history as hist_mod
+    store = str(tmp_path / "h")
+    full = jobs.series_history_build(spark, sf0001, store_dir=store)
+    n_full = full.count()
+    n_other = full.where(F.to_date("bucket") != "2026-11-20").count()
+    n_refreshed = full.where(F.to_date("bucket").isin("2026-11-20", "2026-11-21")).count()
+    # refresh two days from a copy of the feed table without the first of them
+    t = Tables(spark, sf0001)
+    fresh = hist_mod.series_history(t.feed.where("time >= '2026-11-21'"), t.message.where("time >= '2026-11-21'"),
+                                    t.slices, "2026-11-20", "2026-11-21")
+    from metricwatch.plans.store import overwrite_partitions
+    overwrite_partitions(hist_mod.with_day_markers(fresh, "2026-11-20", "2026-11-21"), f"{store}/series_history",
+                         ["day"], cluster=True)
+    stored = hist_mod.without_markers(spark.read.parquet(f"{store}/series_history"))
+    day20 = stored.where(F.to_date("bucket") == "2026-11-20").count()
+    assert day20 == 0
+    assert stored.count() == n_other < n_full
+    again = jobs.series_history_merge(spark, sf0001, "2026-11-20", "2026-11-21", store_dir=store)
+    assert again.count() == n_refreshed
+    assert hist_mod.without_markers(spark.read.parquet(f"{store}/series_history")).count() == n_full
