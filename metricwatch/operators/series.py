@@ -24,15 +24,19 @@ SERIES_COLUMNS = ["dataset", "metric", "dimension", "slice", "bucket", "value"]
 
 
 def monitored_pairs(slices: DataFrame, dataset: str, metrics: Sequence[str] | None = None) -> DataFrame:
-    """Distinct (dimension, slice) pairs monitored for ``dataset`` (and metrics)."""
+    """(dimension, slice) pairs monitored for ``dataset`` (and metrics).
+
+    Used as the build side of semi-joins, where repeated rows change
+    nothing, so no de-duplicating shuffle is spent on them."""
     s = slices.where(F.col("dataset") == dataset)
     if metrics is not None:
         s = s.where(F.col("metric").isin(list(metrics)))
-    return s.select("dimension", "slice").distinct()
+    return s.select("dimension", "slice")
 
 
 def monitored_series(slices: DataFrame, dataset: str) -> DataFrame:
-    return slices.where(F.col("dataset") == dataset).select("metric", "dimension", "slice").distinct()
+    """(metric, dimension, slice) series monitored for ``dataset``; semi-join build side."""
+    return slices.where(F.col("dataset") == dataset).select("metric", "dimension", "slice")
 
 
 def slice_rows(events: DataFrame, slices: DataFrame, dataset: str, dimensions: Sequence[str],
