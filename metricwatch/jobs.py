@@ -42,6 +42,7 @@ SWEEP_WIDTHS = (1.5, 2.0, 3.0, 4.0)
 
 
 def _store(spark: SparkSession, job: str, store_dir: str | None) -> MonitorStore:
+    """The job's state folder: the given one, or a fresh one under the shared folder."""
     return MonitorStore(spark, store_dir or run_dir(spark, job))
 
 
