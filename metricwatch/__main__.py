@@ -2,7 +2,7 @@
 
     python -m metricwatch monitor_cycle --tables s3://bucket/events \\
         --as-of 2026-11-12T17:20:00+00:00 --store s3://bucket/monitor
-    spark-submit --master yarn -m metricwatch alert_replay --tables ... \\
+    spark-submit --master yarn --py-files metricwatch.zip metricwatch/__main__.py alert_replay --tables ... \\
         --start-day 2026-11-02 --end-day 2026-11-29 --output s3://bucket/replay
 
 Options a job does not take are ignored, so one wrapper serves every job.
