@@ -24,7 +24,8 @@ def job_table() -> dict:
     for module in (jobs, stream_jobs):
         for name, fn in inspect.getmembers(module, inspect.isfunction):
             params = list(inspect.signature(fn).parameters)
-            if fn.__module__ == module.__name__ and params[:2] == ["spark", "tables_dir"]:
+            if (fn.__module__ == module.__name__ and not name.startswith("_")
+                    and params[:2] == ["spark", "tables_dir"]):
                 found[name] = fn
     return found
 
