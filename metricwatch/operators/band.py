@@ -43,8 +43,8 @@ def deviation(value: Column, prev_value: Column) -> Column:
 
 
 def with_deviation(series: DataFrame, partition: Sequence[str] = KEY) -> DataFrame:
-    return with_previous_value(series, partition).withColumn(
-        "deviation", deviation(F.col("value"), F.col("prev_value")))
+    prev = F.lag("value").over(_ordered(partition))
+    return series.withColumns({"prev_value": prev, "deviation": deviation(F.col("value"), prev)})
 
 
 def with_series_order(series: DataFrame, partition: Sequence[str] = KEY) -> DataFrame:
@@ -58,21 +58,19 @@ def with_rolling_quartiles(series: DataFrame, params: BandParams = DEFAULT_BAND,
     full = F.count("value").over(frame) == params.n
     q = F.percentile("value", F.array(F.lit(0.25), F.lit(0.75))).over(frame)
     return (series.withColumn("_q", F.when(full, q))
-            .withColumn("q25", F.col("_q")[0]).withColumn("q75", F.col("_q")[1]).drop("_q"))
+            .withColumns({"q25": F.col("_q")[0], "q75": F.col("_q")[1]}).drop("_q"))
 
 
 def with_iqr_fences(quartiles: DataFrame, params: BandParams = DEFAULT_BAND) -> DataFrame:
     iqr = F.col("q75") - F.col("q25")
-    return (quartiles.withColumn("iqr", iqr)
-            .withColumn("raw_low", F.col("q25") - F.lit(float(params.a)) * F.col("iqr"))
-            .withColumn("raw_up", F.col("q75") + F.lit(float(params.a)) * F.col("iqr")))
+    a = F.lit(float(params.a))
+    return quartiles.withColumns({"iqr": iqr, "raw_low": F.col("q25") - a * iqr, "raw_up": F.col("q75") + a * iqr})
 
 
 def with_smoothed_band(fences: DataFrame, params: BandParams = DEFAULT_BAND, partition: Sequence[str] = KEY,
                        centred: bool = True) -> DataFrame:
     frame = _ordered(partition).rowsBetween(-params.lag, params.lead if centred else 0)
-    return (fences.withColumn("low", F.avg("raw_low").over(frame))
-            .withColumn("up", F.avg("raw_up").over(frame)))
+    return fences.withColumns({"low": F.avg("raw_low").over(frame), "up": F.avg("raw_up").over(frame)})
 
 
 def breach(value: Column, low: Column, up: Column) -> Column:
@@ -89,8 +87,12 @@ def band(series: DataFrame, params: BandParams = DEFAULT_BAND, partition: Sequen
 def verdicts(series: DataFrame, params: BandParams = DEFAULT_BAND, partition: Sequence[str] = KEY,
              centred: bool = True) -> DataFrame:
     """Every point with prev_value, band, deviation and is_alert."""
-    banded = with_deviation(band(series, params, partition, centred), partition)
-    return banded.withColumn("is_alert", breach(F.col("value"), F.col("low"), F.col("up")))
+    prev = F.lag("value").over(_ordered(partition))
+    return band(series, params, partition, centred).withColumns({
+        "prev_value": prev,
+        "deviation": deviation(F.col("value"), prev),
+        "is_alert": breach(F.col("value"), F.col("low"), F.col("up")),
+    })
 
 
 def latest_rows(df: DataFrame, partition: Sequence[str] = KEY) -> DataFrame:
