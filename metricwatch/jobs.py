@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from metricwatch.config import DEFAULT_BAND, END_DAY, FEED_DIMENSIONS, KEY, START_DAY, VALID_FROM, VALID_TO, BandParams
 from metricwatch.functions.timecols import as_day, as_utc, day_range, floor_bucket, in_range
 from metricwatch.operators import band, scan, series
-from metricwatch.plans import backfill, coverage, history, monitors, report
+from metricwatch.plans import backfill, coverage, drilldown, history, monitors, report
 from metricwatch.plans.run import run_checks
 from metricwatch.plans.store import MonitorStore, overwrite_partitions, path_exists
 from metricwatch.session import materialize, run_dir
@@ -244,6 +244,13 @@ def monitor_snapshot(spark: SparkSession, tables_dir: str, as_of=DEFAULT_AS_OF)
     return monitors.snapshot(t.feed, t.message, t.slices, as_of)
 
 
+def slice_contribution(spark: SparkSession, tables_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+    """For every series alerting at as_of, how each value of the table's other
+    dimensions contributed to the change from the previous point."""
+    t = Tables(spark, tables_dir)
+    return drilldown.slice_contribution_at(t.feed, t.message, t.slices, as_of)
+
+
 def feed_monitor(spark: SparkSession, tables_dir: str, as_of=DEFAULT_AS_OF, store_dir: str | None = None) -> DataFrame:
     """Feed check at as_of; alerts go to the outbox, verdicts are returned."""
     store = _store(spark, "feed_monitor", store_dir)
