@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from metricwatch.functions.timecols import utc_day
 from metricwatch.plans.report import OUTBOX_COLUMNS, OUTBOX_KEY
+from metricwatch.session import materialize
 
 OUTBOX_SCHEMA = ("dataset string, metric string, dimension string, slice string, bucket timestamp, seq int, "
                  "channel string, chat_ref string, kind string, parse_mode string, body string, "
@@ -103,3 +104,23 @@ class MonitorStore:
     def write_snapshot(self, verdicts: DataFrame, as_of_label: str) -> None:
         overwrite_partitions(verdicts.withColumn("as_of", F.lit(as_of_label)), self.snapshot_path, ["as_of"],
                              cluster=True)
+
+    # -- maintenance -----------------------------------------------------------
+    def compact(self, path: str, schema: str, key: Sequence[str], days: Sequence) -> DataFrame:
+        """Rewrite the given day partitions of a day-partitioned table as one
+        file per day with one row per key; return the rewritten days.
+
+        Appending writers (one micro-batch, one file set) leave many small
+        files; readers then pay per file.  When two rows share a key the
+        smallest by its other columns is kept, so the result does not depend
+        on file order.  The compacted rows go to the checkpoint folder first,
+        so the overwrite does not read the partitions it replaces.
+        """
+        days = list(days)
+        table = self.spark.read.schema(schema).parquet(path).where(F.col("day").isin(days))
+        others = [c for c in table.columns if c not in key and c != "day"]
+        kept = (table.groupBy(*key, "day").agg(F.min(F.struct(*others)).alias("_kept"))
+                .select(*key, "_kept.*", "day").select(*table.columns))
+        kept = materialize(kept)
+        overwrite_partitions(kept, path, ["day"], cluster=True)
+        return self.spark.read.schema(schema).parquet(path).where(F.col("day").isin(days))

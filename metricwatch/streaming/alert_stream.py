@@ -27,7 +27,8 @@ from metricwatch.config import DEFAULT_BAND, KEY, STREAM_DELAY, VALID_FROM, VALI
 from metricwatch.functions.timecols import utc_day
 from metricwatch.operators import band
 from metricwatch.plans import backfill, history, report
-from metricwatch.plans.store import MonitorStore
+from metricwatch.plans.report import OUTBOX_KEY
+from metricwatch.plans.store import OUTBOX_SCHEMA, MonitorStore
 from metricwatch.streaming import series_stream as ss
 
 HISTORY_SCHEMA = "dataset string, metric string, dimension string, slice string, bucket timestamp, value double, day date"
@@ -82,3 +83,11 @@ def start_alert_stream(spark: SparkSession, feed: DataFrame, message: DataFrame,
 def stream_verdicts(spark: SparkSession, store: MonitorStore) -> DataFrame:
     return (store.read_or_empty(store.path("stream_verdicts"), VERDICT_SCHEMA)
             .select(*band.VERDICT_COLUMNS))
+
+
+def compact_stream_store(spark: SparkSession, store: MonitorStore, days: list) -> None:
+    """Compact the days of the streaming monitor's history, verdict and outbox
+    tables, which every micro-batch appends a few small files to."""
+    store.compact(store.history_path, HISTORY_SCHEMA, [*KEY, "bucket"], days)
+    store.compact(store.path("stream_verdicts"), VERDICT_SCHEMA, [*KEY, "bucket"], days)
+    store.compact(store.outbox_path, OUTBOX_SCHEMA, OUTBOX_KEY, days)

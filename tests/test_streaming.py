@@ -1,12 +1,15 @@
 """Streams equal batch on closed buckets, also after a restart."""
 
-from datetime import timedelta
+from datetime import date, timedelta
+from pathlib import Path
 
 import pytest
 
 from metricwatch.config import VALID_TO
 from metricwatch.plans import history
+from metricwatch.plans.store import MonitorStore
 from metricwatch.sources.tables import Tables
+from metricwatch.streaming import alert_stream
 from metricwatch.streaming import jobs as sjobs
 from tests.helpers import normalized
 
@@ -48,6 +51,16 @@ def test_stream_alerts_equal_replay(spark, sf0001, clock_dir, tmp_path):
     outbox = spark.read.parquet(f"{store}/outbox")
     assert outbox.count() == 3 * sum(r.is_alert for r in want)
 
+    # compacting leaves one file per day and the same rows
+    days = [date(2026, 11, 5), date(2026, 11, 6)]
+    before_outbox = normalized(outbox.collect())
+    alert_stream.compact_stream_store(spark, MonitorStore(spark, store), days)
+    for table in ("series_history", "stream_verdicts", "outbox"):
+        for d in days:
+            assert len(list(Path(store, table, f"day={d}").glob("*.parquet"))) == 1
+    assert normalized(alert_stream.stream_verdicts(spark, MonitorStore(spark, store)).collect()) == normalized(want)
+    assert normalized(spark.read.parquet(f"{store}/outbox").collect()) == before_outbox
+
 
 def test_stream_approx_users(spark, sf0001, clock_dir, tmp_path):
     got = sjobs.stream_approx_active_users(spark, sf0001, store_dir=str(tmp_path / "u"), clock_dir=clock_dir)
