@@ -16,7 +16,7 @@ from tests.helpers import normalized
 PKG = Path(metricwatch.__file__).resolve().parent
 SQL_FILES = {p.stem: str(p.relative_to(PKG)) for p in PKG.rglob("*.sql") if not p.stem.endswith("_cte")}
 BATCH = sorted(n for n in SQL_FILES if hasattr(jobs, n))
-HEAVY = ["monitor_snapshot", "alert_replay", "alert_text", "series_bands", "day_ago_deviation"]
+HEAVY = ["monitor_snapshot", "alert_replay", "alert_text", "series_bands", "day_ago_deviation", "slice_contribution"]
 
 
 def duck(tables_dir: str):
