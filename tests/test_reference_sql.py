@@ -44,6 +44,18 @@ def test_matches_reference_sql(spark, sf0001, con_small, name):
     assert normalized(got) == normalized(expected)
 
 
+@pytest.fixture(scope="module")
+def con_odd(data_dir):
+    return duck(str(data_dir / "odd"))
+
+
+@pytest.mark.parametrize("name", BATCH)
+def test_matches_reference_sql_on_odd_rows(spark, data_dir, con_odd, name):
+    expected = con_odd.execute(reference_sql(SQL_FILES[name])).fetchall()
+    got = getattr(jobs, name)(spark, str(data_dir / "odd")).collect()
+    assert normalized(got) == normalized(expected)
+
+
 @pytest.mark.parametrize("name", HEAVY)
 def test_matches_reference_sql_larger(spark, sf001, con_mid, name):
     expected = con_mid.execute(reference_sql(SQL_FILES[name])).fetchall()
