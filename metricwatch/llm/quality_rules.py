@@ -27,7 +27,7 @@ MOST_REPEATED_PERCENT = 20
 STATISTICS = ("x0", "x1", "x2", "x3")
 # Spread that every statistic has at least: most documents have no symbols or
 # repeats at all, and without it any single one would be infinitely far off.
-LEAST_SPREAD = (0.1, 0.1, 0.1, 0.1)
+LEAST_SPREAD = (0.1, 0.05, 0.1, 0.1)
 CORE = 0.5  # share of documents that the estimate rests on
 STEPS = 4
 LEAST_GROUP = 40
