@@ -7,13 +7,13 @@ when ``100 * intersection >= percent * union``.
 2. Two linked sets share one of their smallest hashes (the prefix, whose
    length follows from the threshold), so candidates meet in groups by prefix
    hash.  Groups with the same members are kept once.
-3. In a group, a signature tree finds who may have a partner: each node holds
-   the OR of its members' token bitmaps and their range of sizes, and a dual
-   traversal drops node pairs whose largest possible overlap is too small.
-   Large groups are split into blocks, and each pair of blocks is a group.
-4. Only documents with a possible partner fetch their whole sets.  Their
-   groups run the same traversal, intersect exactly and give links that
-   connect what is connected, not all pairs.
+3. In a group, a signature tree finds who may be linked: each node holds the OR
+   of its members' token bitmaps and their range of sizes, and a dual traversal
+   drops node pairs whose largest possible overlap is too small.  What is left
+   joins documents into families, as edges that connect, not as all pairs.
+   Large groups are split into parts, and each two parts are traversed.
+4. Each document of a family fetches its whole set once, and the family runs the
+   same traversal with exact intersections.
 5. Connected components over links and classes give the result.
 """
 
@@ -34,7 +34,9 @@ PERCENT = 80
 BITMAP_BITS = 1024
 BLOCK_DOCS = 4096
 FAN_OUT = 8
-PAIRS_AT_ONCE = 1 << 16
+PAIRS_AT_ONCE = 1 << 13
+MATRIX_BITS = 1 << 30
+EDGES = pa.schema([("a", pa.int64()), ("b", pa.int64())])
 
 
 def shingle_sets(texts: pa.Array, size: int) -> Iterator[np.ndarray]:
@@ -163,68 +165,81 @@ def _as_words(column: pa.ChunkedArray) -> np.ndarray:
     return np.frombuffer(b"".join(column.to_pylist()), np.uint64).reshape(len(column), -1)
 
 
-def _hopeful(percent: int):
-    """Members of a group that may be linked to another member."""
-    schema = pa.schema([("block", pa.int64()), ("key", pa.int64())])
+def _join(root: np.ndarray, a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    """Smallest member of each component after the pairs are added."""
+    while len(a):
+        low, high = np.minimum(root[a], root[b]), np.maximum(root[a], root[b])
+        apart = low != high
+        a, b = a[apart], b[apart]
+        np.minimum.at(root, high[apart], low[apart])
+        while (root[root] != root).any():
+            root = root[root]
+    return root
 
+
+def _related(percent: int):
+    """Edges that join the members of a group which the signature tree can't tell apart."""
     def work(group: pa.Table) -> pa.Table | None:
         if len(group) < 2:
             return None
         n = np.asarray(group["n"])
         order = np.argsort(n, kind="stable")
-        alive = np.zeros(len(n), bool)
+        root = np.arange(len(n))
         for a, b in possible_pairs(n[order], _as_words(group["bits"])[order], percent):
-            alive[order[a]] = alive[order[b]] = True
-        return group.select(["block", "key"]).filter(pa.array(alive)) if alive.any() else None
+            root = _join(root, a, b)
+        keys = np.asarray(group["key"])[order]
+        joined = np.flatnonzero(root != np.arange(len(n)))
+        return pa.table({"a": keys[joined], "b": keys[root[joined]]}, EDGES) if len(joined) else None
 
-    return lambda batches: _by_group(batches, work, schema)
+    return lambda batches: _by_group(batches, work, EDGES)
 
 
-def exact_links(sets: list[np.ndarray], percent: int) -> list[tuple[int, int]]:
-    """Links that join all members connected by links of the given similarity, none of them needless."""
-    n = np.array([len(s) for s in sets])
-    order = np.argsort(n, kind="stable")
-    n, sets = n[order], [sets[i] for i in order]
-    # only n-grams that several members have can count in an intersection
-    values, at, count = np.unique(np.concatenate(sets), return_inverse=True, return_counts=True)
-    shared = np.cumsum(count > 1) - 1
+def _overlaps(sets: list[np.ndarray]) -> Callable[[np.ndarray, np.ndarray], np.ndarray]:
+    """A function that gives the size of the intersection for pairs of sets."""
+    _, at, count = np.unique(np.concatenate(sets), return_inverse=True, return_counts=True)
+    # only n-grams that several members have can count
+    use = count[at] > 1
     width = -(-max(1, int((count > 1).sum())) // 64) * 64
-    row = np.repeat(np.arange(len(sets)), n)
+    if len(sets) * width > MATRIX_BITS:
+        return lambda a, b: np.array([len(np.intersect1d(sets[i], sets[j], assume_unique=True)) for i, j in zip(a.tolist(), b.tolist())], np.int64)
+    row = np.repeat(np.arange(len(sets)), [len(s) for s in sets])[use]
+    bit = (np.cumsum(count > 1) - 1)[at[use]]
     member = np.zeros((len(sets), width // 8), np.uint8)
-    use = count[at] > 1
-    bit = shared[at[use]]
-    np.bitwise_or.at(member, (row[use], bit >> 3), (1 << (bit & 7)).astype(np.uint8))
+    np.bitwise_or.at(member, (row, bit >> 3), (1 << (bit & 7)).astype(np.uint8))
     member = member.view(np.uint64)
+    return lambda a, b: np.bitwise_count(member[a] & member[b]).sum(1).astype(np.int64)
+
+
+def exact_links(sets: list[np.ndarray], percent: int) -> np.ndarray:
+    """For each set, the first one of those that links of the given similarity connect it with."""
+    n = np.array([len(s) for s in sets])
+    order = np.argsort(n, kind="stable")
+    n, sets = n[order], [sets[i] for i in order]
+    overlap = _overlaps(sets)
     root = np.arange(len(sets))
-    links = []
-    step = max(1, (1 << 22) // width)
     for a, b in possible_pairs(n, _bitmaps(sets).view(np.uint64), percent):
-        i = 0
-        while i < len(a):
-            x, y = a[i:i + step], b[i:i + step]
-            apart = root[x] != root[y]
+        for i in range(0, len(a), 1024):
+            x, y = a[i:i + 1024], b[i:i + 1024]
+            apart = root[x] != root[y]  # pairs already connected need no check
             x, y = x[apart], y[apart]
-            i += step
-            common = np.bitwise_count(member[x] & member[y]).sum(1).astype(np.int64)
+            common = overlap(x, y)
             linked = 100 * common >= percent * (n[x] + n[y] - common)
-            for p, q in zip(x[linked].tolist(), y[linked].tolist()):
-                if root[p] != root[q]:
-                    root[root == root[q]] = root[p]
-                    links.append((int(order[p]), int(order[q])))
-    return links
+            root = _join(root, x[linked], y[linked])
+    out = np.empty(len(sets), np.int64)
+    out[order] = order[root]
+    return out
 
 
 def _linked(percent: int):
-    schema = pa.schema([("a", pa.int64()), ("b", pa.int64())])
-
     def work(group: pa.Table) -> pa.Table | None:
         if len(group) < 2:
             return None
         keys = np.asarray(group["key"])
-        links = exact_links([np.frombuffer(t, np.uint64) for t in group["tokens"].to_pylist()], percent)
-        return pa.table({"a": keys[[a for a, _ in links]], "b": keys[[b for _, b in links]]}, schema) if links else None
+        root = exact_links([np.frombuffer(t, np.uint64) for t in group["tokens"].to_pylist()], percent)
+        joined = np.flatnonzero(root != np.arange(len(keys)))
+        return pa.table({"a": keys[joined], "b": keys[root[joined]]}, EDGES) if len(joined) else None
 
-    return lambda batches: _by_group(batches, work, schema)
+    return lambda batches: _by_group(batches, work, EDGES)
 
 
 def _distinct_groups(members: DataFrame, group: str) -> DataFrame:
@@ -234,6 +249,15 @@ def _distinct_groups(members: DataFrame, group: str) -> DataFrame:
     return sizes.groupBy("size", "who", "least").agg(F.min(group).alias(group)).select(group, "size")
 
 
+def _blocks(members: DataFrame, group: str) -> DataFrame:
+    """Members of each group by block; a group of more than ``BLOCK_DOCS`` gives one block for each two of its parts."""
+    parts = F.ceil(F.col("size") / BLOCK_DOCS).cast("int")
+    own = F.pmod(F.xxhash64("key", F.lit(1)), parts).cast("int")
+    others = F.when(parts == 1, F.array(F.lit(0))).otherwise(F.array_remove(F.sequence(F.lit(0), parts - 1), own))
+    dealt = members.select(group, "key", own.alias("own"), F.explode(others).alias("other"))
+    return dealt.select(F.xxhash64(group, F.least("own", "other"), F.greatest("own", "other")).alias("block"), "key")
+
+
 def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", size: int = WORDS,
                     percent: int = PERCENT) -> DataFrame:
     """The near-duplicate component of every document.
@@ -254,22 +278,17 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
 
     tokens = chosen.select(F.explode("prefix").alias("token"), "key")
     groups = _distinct_groups(tokens, "token")
-    members = tables.stored(tokens.join(groups, "token"), "members")
-    parts = F.ceil(F.col("size") / BLOCK_DOCS).cast("int")
-    own = F.pmod(F.xxhash64("key", F.lit(1)), parts).cast("int")
-    blocks = members.select("token", "key", parts.alias("parts"), own.alias("own")).withColumn(
-        "other", F.explode(F.when(F.col("parts") == 1, F.array(F.lit(0))).otherwise(
-            F.array_remove(F.sequence(F.lit(0), F.col("parts") - 1), F.col("own"))))).select(
-        F.xxhash64("token", F.least("own", "other"), F.greatest("own", "other")).alias("block"), "key")
-    signed = blocks.join(sketches.select("key", "n", "bits"), "key").select("block", "key", "n", "bits")
-    hopeful = tables.stored(signed.repartition("block").sortWithinPartitions("block").mapInArrow(
-        _hopeful(percent), "block long, key long").distinct(), "hopeful")
-
-    kept = hopeful.join(_distinct_groups(hopeful, "block").select("block"), "block")
+    members = tokens.join(groups, "token")
+    signed = _blocks(members, "token").join(sketches.select("key", "n", "bits"), "key").select("block", "key", "n", "bits")
+    families = components(signed.repartition("block").sortWithinPartitions("block").mapInArrow(_related(percent), "a long, b long"))
+    families = families.select(F.col("root").alias("family"), F.col("node").alias("key")).union(
+        families.select(F.col("root").alias("family"), F.col("root").alias("key"))).distinct()
+    families = tables.stored(families.join(families.groupBy("family").agg(F.count("*").alias("size")), "family"), "families")
+
     texts = docs.select(F.xxhash64(docs[id_col], docs[text_col]).alias("key"), docs[text_col].alias("text"))
-    sets = texts.join(hopeful.select("key").distinct(), "key", "left_semi").mapInArrow(_sets(size), "key long, tokens binary")
-    links = kept.join(sets, "key").select("block", "key", "tokens").repartition("block").sortWithinPartitions("block").mapInArrow(
-        _linked(percent), "a long, b long")
+    sets = texts.join(families.select("key"), "key", "left_semi").mapInArrow(_sets(size), "key long, tokens binary")
+    links = _blocks(families, "family").join(sets, "key").select("block", "key", "tokens").repartition("block").sortWithinPartitions(
+        "block").mapInArrow(_linked(percent), "a long, b long")
     roots = components(links)
 
     labels = classes.join(roots, classes.key == roots.node, "left").select(

@@ -3,6 +3,7 @@
 import random
 import re
 
+import pyarrow as pa
 import pytest
 
 from metricwatch.llm import near_duplicates as nd
@@ -62,3 +63,10 @@ def test_one_document_of_each_component_stays(spark):
 
 def test_no_documents(spark):
     assert nd.near_duplicates(spark.createDataFrame([], "doc_id long, text string")).collect() == []
+
+
+def test_sets_too_many_for_a_matrix_give_the_same_links(monkeypatch):
+    sets = [s for _, t in make_rows(7) if t for s in nd.shingle_sets(pa.array([t]), 4)]
+    links = nd.exact_links(sets, 85)
+    monkeypatch.setattr(nd, "MATRIX_BITS", 0)
+    assert nd.exact_links(sets, 85).tolist() == links.tolist()
