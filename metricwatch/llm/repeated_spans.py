@@ -22,6 +22,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from metricwatch.functions.joins import bounded_broadcast
 from metricwatch.llm import hashing, tables
 
 WINDOW_WORDS = 35
@@ -99,6 +100,8 @@ def _cut(size: int):
             np.add.at(change, at, 1)
             np.add.at(change, at + size, -1)
             covered = np.cumsum(change[:-1]) > 0
+            length = np.diff(words.first)
+            covered |= np.repeat(np.asarray(batch.column(3)) & (length >= size), length)
             raw = words.data.tobytes()
             texts, spans, n_words, n_removed = [], [], [], []
             for a, b in zip(words.first[:-1].tolist(), words.first[1:].tolist()):
@@ -129,16 +132,23 @@ def remove_repeated_spans(docs: DataFrame, id_col: str = "doc_id", text_col: str
     repeated passage goes, the first one too.
     """
     short = min(ANCHOR_WORDS, size)
-    base = tables.keyed(docs, id_col, text_col)
+    base = tables.keyed(docs, id_col, text_col).withColumn("copy_of", F.xxhash64("text", F.lit(1)))
+    # all windows of a text that is there twice are repeated: one copy is enough to compare with other texts
+    copies = base.groupBy("copy_of").agg(F.min("key").alias("chosen"), F.count("*").alias("n")).where("n > 1").drop("n")
+    copied = tables.stored(base.select("key", "copy_of").join(tables.stored(copies, "copied-texts"), "copy_of").select(
+        "key", (F.col("key") != F.col("chosen")).alias("extra")).distinct(), "copies")
     texts = base.select("key", "text")
-    anchors = tables.stored(texts.mapInArrow(_anchor_rows(size, short), "key long, anchor long, at int"), "anchors")
-    shared = anchors.groupBy("anchor").agg(F.count("*").alias("n")).where("n > 1").select("anchor")
+    anchors = texts.mapInArrow(_anchor_rows(size, short), "key long, anchor long, at int").join(
+        bounded_broadcast(copied.where("extra")), "key", "left_anti")
+    anchors = tables.stored(anchors, "anchors")
+    shared = tables.stored(anchors.groupBy("anchor").agg(F.count("*").alias("n")).where("n > 1").select("anchor"), "shared-anchors")
     marks = anchors.join(shared, "anchor").groupBy("key").agg(F.collect_set("at").alias("marks"))
     suspects = texts.join(marks, "key").select("key", "text", "marks")
     found = tables.stored(suspects.mapInArrow(_window_rows(size, short), "key long, window long, at int"), "windows")
-    repeated = found.groupBy("window").agg(F.count("*").alias("n")).where("n > 1").select("window")
+    repeated = tables.stored(found.groupBy("window").agg(F.count("*").alias("n")).where("n > 1").select("window"), "repeated-windows")
     starts = found.join(repeated, "window").groupBy("key").agg(F.collect_set("at").alias("starts"))
-    cut = base.join(starts, "key", "left").select("id", "text", "starts")
+    cut = base.join(starts, "key", "left").join(bounded_broadcast(copied), "key", "left").select(
+        "id", "text", "starts", F.col("extra").isNotNull().alias("copied"))
     id_type = docs.schema[id_col].dataType.simpleString()
     return cut.mapInArrow(_cut(size), f"id {id_type}, n_words long, n_removed long, kept_text string, "
                           "removed array<struct<first_word: int, end_word: int>>").withColumnRenamed("id", id_col)
