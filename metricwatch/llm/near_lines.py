@@ -4,14 +4,11 @@ Equal lines are found by hash.  For lines within ``edits`` edits the join is
 partition-based: a line of some length is split into ``edits + 1`` segments, of
 which at least one stays whole, so it occurs in the other line near its place.
 An index holds each line's segments under its length; other lines probe it with
-the few substrings that can match.  Candidates whose letter counts differ too
-much are dropped in the join, and a banded edit distance decides.
+the few substrings that can match.  A banded edit distance decides.
 """
 
 from __future__ import annotations
 
-from functools import reduce
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -21,7 +18,6 @@ from metricwatch.llm import tables
 EDITS = 1
 LEAST_CHARS = 20
 LEAST_CHARS_PER_EDIT = 40
-COUNTED_LETTERS = "enatiors"
 
 
 def _segment(length: Column, i: int, edits: int) -> tuple[Column, Column]:
@@ -30,16 +26,15 @@ def _segment(length: Column, i: int, edits: int) -> tuple[Column, Column]:
     return begin, F.floor(length * (i + 1) / (edits + 1)).cast("int") - begin
 
 
-def _index_keys(line: Column, edits: int) -> Column:
-    length = F.length(line)
+def _index_keys(line: Column, length: Column, edits: int) -> list[Column]:
     keys = []
     for i in range(edits + 1):
         begin, size = _segment(length, i, edits)
         keys.append(F.xxhash64(length, F.lit(i), F.substring(line, begin + 1, size)))
-    return F.array(*keys)
+    return keys
 
 
-def _probe_keys(line: Column, edits: int) -> Column:
+def _probe_keys(line: Column, whole: Column, edits: int) -> list[Column]:
     """Substrings that may equal a segment of an equally long or shorter line.
 
     With ``i`` segments to its left and ``edits - i`` to its right, a whole
@@ -47,44 +42,48 @@ def _probe_keys(line: Column, edits: int) -> Column:
     """
     keys = []
     for shorter in range(edits + 1):
-        length = F.length(line) - shorter
+        length = whole - shorter
         for i in range(edits + 1):
             begin, size = _segment(length, i, edits)
             for moved in range(max(-i, shorter - (edits - i)), min(i, shorter + edits - i) + 1):
                 keys.append(F.xxhash64(length, F.lit(i), F.substring(line, begin + moved + 1, size)))
-    return F.array(*keys)
+    return keys
 
 
-def _letter_counts(line: Column) -> Column:
-    """How often some letters occur, up to 127 times, as the bytes of one number."""
-    count = [F.least(F.length(line) - F.length(F.replace(line, F.lit(c))), F.lit(127)).cast("long") for c in COUNTED_LETTERS]
-    return reduce(Column.bitwiseOR, [F.shiftleft(n, 8 * i) for i, n in enumerate(count)])
+def _lines(docs: DataFrame, id_col: str, text_col: str, least: int) -> DataFrame:
+    rows = tables.keyed(docs, id_col, text_col).select("key", "id", F.posexplode(F.split("text", "\n")).alias("at", "line"))
+    return rows.withColumn("length", F.length("line")).where(F.col("length") >= least).withColumn("hash", F.xxhash64("line"))
 
 
-def _count_difference(a: Column, b: Column) -> Column:
-    part = lambda x, i: F.shiftright(x, 8 * i).bitwiseAND(F.lit(127))
-    return reduce(Column.__add__, [F.abs(part(a, i) - part(b, i)) for i in range(len(COUNTED_LETTERS))])
+def _candidates(lines: DataFrame, edits: int) -> DataFrame:
+    """Hashes of the lines that share a segment with a different line."""
+    marked = lambda keys, role: [F.struct(k.alias("segment"), F.lit(role).alias("role")) for k in keys]
+    line, length = F.col("line"), F.col("length")
+    keys = F.array(*marked(_index_keys(line, length, edits), 1), *marked(_probe_keys(line, length, edits), 2))
+    parts = lines.select("hash", F.explode(keys).alias("part")).select("hash", "part.segment", "part.role")
+    shared = parts.groupBy("segment").agg(F.min("hash").alias("least"), F.max("hash").alias("most"), F.bit_or("role").alias("roles"))
+    shared = tables.stored(shared.where("least < most AND roles = 3").select("segment"), "shared-segments")
+    return parts.join(shared, "segment", "left_semi").select("hash").distinct()
 
 
-def _lines(docs: DataFrame, id_col: str, text_col: str, least: int) -> DataFrame:
-    rows = tables.keyed(docs, id_col, text_col).select("key", "id", F.posexplode(F.split("text", "\n")).alias("at", "line"))
-    return rows.where(F.length("line") >= least).withColumn("hash", F.xxhash64("line"))
-
+def later_of_near_lines(lines: DataFrame, firsts: DataFrame, edits: int) -> DataFrame:
+    """Hashes of the lines that have a different line within ``edits`` edits before them.
 
-def near_pairs(lines: DataFrame, edits: int) -> DataFrame:
-    """``a`` and ``b``: hashes of different lines of the column ``line`` that are within ``edits`` edits."""
-    long = lines.where(F.length("line") >= LEAST_CHARS_PER_EDIT * edits).select("hash", "line")
-    counts = _letter_counts(F.col("line")).alias("letters")
-    # copies of a line leave one row for each key before the join
-    index = long.select(F.explode(_index_keys(F.col("line"), edits)).alias("segment"), F.col("hash").alias("a"), counts).distinct()
-    probe = long.select(F.explode(_probe_keys(F.col("line"), edits)).alias("part"), F.col("hash").alias("b"), counts.alias("others")).distinct()
-    alike = (F.col("segment") == F.col("part")) & (F.col("a") != F.col("b")) & (_count_difference(F.col("letters"), F.col("others")) <= 2 * edits)
-    found = tables.stored(index.join(probe, alike).select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct(), "line-pairs")
-    wanted = tables.stored(found.select(F.col("a").alias("hash")).union(found.select("b")).distinct(), "line-candidates")
-    texts = tables.stored(long.join(bounded_broadcast(wanted), "hash").groupBy("hash").agg(F.min("line").alias("line")), "candidate-lines")
-    told = found.join(texts.select(F.col("hash").alias("a"), F.col("line").alias("one")), "a").join(
-        texts.select(F.col("hash").alias("b"), F.col("line").alias("other")), "b")
-    return told.where(F.levenshtein("one", "other", edits) >= 0).select("a", "b")
+    ``firsts`` has the place ``first`` where each ``hash`` stands first.
+    """
+    long = lines.where(F.col("length") >= LEAST_CHARS_PER_EDIT * edits).select("hash", "line", "length")
+    wanted = tables.stored(_candidates(long, edits), "line-candidates")
+    texts = long.join(bounded_broadcast(wanted), "hash").groupBy("hash", "length").agg(F.min("line").alias("line"))
+    texts = tables.stored(texts.join(firsts, "hash"), "candidate-lines")
+    line, length = F.col("line"), F.col("length")
+    index, probe = (texts.select(F.explode(F.array(*keys(line, length, edits))).alias(f"part_{name}"), F.col("hash").alias(name),
+                                 line.alias(f"line_{name}"), F.col("first").alias(f"first_{name}"))
+                    for name, keys in (("a", _index_keys), ("b", _probe_keys)))
+    # semi-joins: a line with thousands of near copies still gives one row
+    near = lambda one, other: (F.col("part_a") == F.col("part_b")) & (F.col(f"first_{other}") < F.col(f"first_{one}")) & (
+        F.levenshtein("line_a", "line_b", edits) > 0)
+    return index.join(probe, near("a", "b"), "left_semi").select(F.col("a").alias("hash")).union(
+        probe.join(index, near("b", "a"), "left_semi").select("b")).distinct()
 
 
 def drop_near_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", edits: int = EDITS) -> DataFrame:
@@ -100,10 +99,8 @@ def drop_near_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     """
     lines = _lines(docs, id_col, text_col, LEAST_CHARS)
     firsts = tables.stored(lines.groupBy("hash").agg(F.min(F.struct("id", "key", "at")).alias("first")), "first-lines")
-    pairs = near_pairs(lines, edits)
-    one, other = (firsts.select(F.col("hash").alias(name), F.col("first").alias(f"first_{name}")) for name in "ab")
-    later = pairs.join(one, "a").join(other, "b").select(F.when(F.col("first_a") < F.col("first_b"), F.col("b")).otherwise(F.col("a")).alias("hash"))
-    stay = firsts.join(later.distinct(), "hash", "left_anti").select(F.col("first.key").alias("_of"), F.col("first.at").alias("at"))
+    stay = firsts.join(later_of_near_lines(lines, firsts, edits), "hash", "left_anti").select(
+        F.col("first.key").alias("_of"), F.col("first.at").alias("at"))
     places = stay.groupBy("_of").agg(F.sort_array(F.collect_list("at")).alias("_at"))
     # the sorted places become one flag per line
     before = lambda i: F.coalesce(F.get("_at", i - 1), F.lit(-1))
