@@ -28,8 +28,9 @@ PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?
 RANKS_FILE = "byte_bpe_50k.tiktoken"
 
 LONGEST_ROW = 128  # bytes; a matrix would take quadratic time for longer pieces
-PIECES_KEPT = 1 << 20  # pieces whose ids a task remembers
-ROWS_AT_ONCE = 1024
+PIECES_KEPT = 1 << 18  # pieces whose ids a task remembers
+ROWS_AT_ONCE = 256
+MATRIX_CELLS = 1 << 19
 NONE = np.int32(2**31 - 1)
 
 
@@ -152,8 +153,9 @@ class ByteBpe:
         width = 4
         while width <= LONGEST_ROW:
             rows = np.flatnonzero((length <= width) & (length > (width // 2 if width > 4 else 0)))
-            for at in range(0, len(rows), 1 << 16):
-                some = rows[at:at + (1 << 16)]
+            step = MATRIX_CELLS // width
+            for at in range(0, len(rows), step):
+                some = rows[at:at + step]
                 raw = np.frombuffer(b"".join([pieces[i].ljust(width, b"\0") for i in some.tolist()]), np.uint8).reshape(-1, width)
                 ids = np.where(np.arange(width) < length[some][:, None], self.byte_ids[raw], np.int32(-1))
                 for row, merged in self._merge_rows(ids):
