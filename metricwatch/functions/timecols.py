@@ -70,13 +70,17 @@ def bucket_start(col: str | Column, seconds: int = BUCKET_SECONDS) -> Column:
     """Start of the bucket holding ``col``: floor of epoch microseconds."""
     c = F.col(col) if isinstance(col, str) else col
     step = seconds * 1_000_000
-    return F.timestamp_micros(F.floor(F.unix_micros(c) / step) * step)
+    micros = F.unix_micros(c)
+    return F.timestamp_micros(micros - F.pmod(micros, F.lit(step)))
 
 
 def utc_day(col: str | Column) -> Column:
     """UTC calendar date of a timestamp."""
     c = F.col(col) if isinstance(col, str) else col
-    return F.date_from_unix_date(F.floor(F.unix_micros(c) / (_DAY_SECONDS * 1_000_000)).cast("int"))
+    day = _DAY_SECONDS * 1_000_000
+    micros = F.unix_micros(c)
+    # a whole number of days divides exactly; other far-future times would round
+    return F.date_from_unix_date(((micros - F.pmod(micros, F.lit(day))) / day).cast("int"))
 
 
 def day_start(col: str | Column) -> Column:

@@ -139,10 +139,9 @@ def daily_ctr_history(spark: SparkSession, tables_dir: str, start_day=START_DAY,
     store = _store(spark, "daily_ctr_history", store_dir)
     daily = history.daily_ctr_range(Tables(spark, tables_dir).feed, start_day, end_day)
     path = store.path("daily_ctr")
-    overwrite_partitions(daily, path, ["day"], cluster=True)
-    s, e = as_day(start_day), as_day(end_day)
-    return (spark.read.parquet(path).where((F.col("day") >= F.lit(s)) & (F.col("day") <= F.lit(e)))
-            .select("day", "views", "likes", "ctr"))
+    overwrite_partitions(history.with_day_markers(daily, start_day, end_day), path, ["day"], cluster=True)
+    stored = spark.read.schema(daily.schema).parquet(path).where(F.col("views").isNotNull())
+    return stored.where(F.col("day").between(as_day(start_day), as_day(end_day))).select("day", "views", "likes", "ctr")
 
 
 def series_gap_report(spark: SparkSession, tables_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
@@ -190,9 +189,10 @@ def series_bands(spark: SparkSession, tables_dir: str, as_of=DEFAULT_AS_OF, stor
     t = Tables(spark, tables_dir)
     bands = monitors.series_bands_at(t.feed, t.message, t.slices, as_of)
     path = _store(spark, "series_bands", store_dir).path("bands")
-    overwrite_partitions(bands.withColumn("as_of", F.lit(as_utc(as_of).strftime("%Y-%m-%dT%H:%M:%S"))), path,
-                         ["as_of"], cluster=True)
-    return spark.read.parquet(path).select(*bands.columns)
+    label = as_utc(as_of).strftime("%Y-%m-%dT%H:%M:%S")
+    tagged = bands.withColumn("as_of", F.lit(label))
+    overwrite_partitions(tagged, path, ["as_of"], cluster=True)
+    return spark.read.schema(tagged.schema).parquet(path).where(F.col("as_of") == label).select(*bands.columns)
 
 
 def deviation_from_previous(spark: SparkSession, tables_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
@@ -345,8 +345,11 @@ def alert_replay(spark: SparkSession, tables_dir: str, start_day=START_DAY, end_
     store = _store(spark, "alert_replay", store_dir)
     replay = history.alert_replay(t.feed, t.message, t.slices, start_day, end_day)
     path = store.path("replay_verdicts")
-    overwrite_partitions(history.with_day(replay), path, ["day"], cluster=True)
-    return spark.read.parquet(path).select(*band.VERDICT_COLUMNS)
+    dated = history.with_day_markers(replay, start_day, end_day)
+    overwrite_partitions(dated, path, ["day"], cluster=True)
+    lo, hi = day_range(start_day, end_day)
+    stored = history.without_markers(spark.read.schema(dated.schema).parquet(path))
+    return stored.where(in_range("bucket", lo, hi)).select(*band.VERDICT_COLUMNS)
 
 
 def alert_episodes(spark: SparkSession, tables_dir: str, start_day=START_DAY, end_day=END_DAY) -> DataFrame:
@@ -372,7 +375,8 @@ def day_ago_alerts(spark: SparkSession, tables_dir: str, as_of=DEFAULT_AS_OF,
     the same bucket a day earlier."""
     t = Tables(spark, tables_dir)
     b = floor_bucket(as_utc(as_of)) - timedelta(minutes=15)
-    hist = history.series_history(t.feed, t.message, t.slices, b.date() - timedelta(days=1), b.date())
+    pair = in_range("time", b, b + timedelta(minutes=15)) | in_range("time", b - timedelta(days=1), b - timedelta(hours=23, minutes=45))
+    hist = series.feed_series(t.feed.where(pair), t.slices).unionByName(series.message_series(t.message.where(pair), t.slices))
     dev = history.day_ago_deviation(hist, b.date(), b.date()).where(
         (F.col("bucket") == F.lit(b)) & F.col("day_ago_value").isNotNull())
     alert = F.when(F.abs(F.col("deviation")) > F.lit(float(threshold)), 1).otherwise(0).cast("int")
@@ -416,4 +420,4 @@ def event_quality_report(spark: SparkSession, tables_dir: str, valid_from=VALID_
     tables = {name: read_table(spark, tables_dir, name) for name in ("feed_actions", "message_actions")}
     for name, events in tables.items():
         ingest.quarantine_failures(events, name, store.path("quarantine"), valid_from, valid_to)
-    return ingest.report_from_quarantine(spark, tables, spark.read.parquet(store.path("quarantine")))
+    return ingest.report_from_quarantine(spark, tables, spark.read.schema(ingest.QUARANTINE_COUNTS).parquet(store.path("quarantine")))

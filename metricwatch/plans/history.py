@@ -44,9 +44,9 @@ def with_day_markers(points: DataFrame, start_day: date | str, end_day: date | s
     point; readers drop them with ``without_markers``."""
     spark = points.sparkSession
     s, e = as_day(start_day), as_day(end_day)
-    days = spark.range((e - s).days + 1).select(F.date_add(F.lit(s), F.col("id").cast("int")).alias("day"))
-    markers = days.select(*[F.lit(None).cast(points.schema[c].dataType).alias(c) for c in points.columns], "day")
-    return with_day(points).unionByName(markers)
+    days = spark.range(max(0, (e - s).days + 1)).select(F.date_add(F.lit(s), F.col("id").cast("int")).alias("day"))
+    markers = days.select(*[F.lit(None).cast(points.schema[c].dataType).alias(c) for c in points.columns if c != "day"], "day")
+    return (points if "day" in points.columns else with_day(points)).unionByName(markers)
 
 
 def without_markers(stored: DataFrame) -> DataFrame:
@@ -131,7 +131,7 @@ def day_ago_deviation(history: DataFrame, start_day: date | str, end_day: date |
     slot = F.pmod(F.unix_seconds("bucket"), F.lit(86400))
     w = Window.partitionBy(*KEY, slot).orderBy("bucket")
     prev_bucket = F.lag("bucket").over(w)
-    day_ago = F.when(prev_bucket == F.col("bucket") - F.expr("INTERVAL 1 DAY"), F.lag("value").over(w))
+    day_ago = F.when(F.unix_seconds(prev_bucket) == F.unix_seconds("bucket") - 86400, F.lag("value").over(w))
     out = history.select(*KEY, "bucket", "value", day_ago.alias("day_ago_value"))
     return (out.where(in_range("bucket", lo, hi))
             .withColumn("deviation", band.deviation(F.col("value"), F.col("day_ago_value"))))

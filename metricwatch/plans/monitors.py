@@ -38,31 +38,14 @@ def daily_ctr_at(feed: DataFrame, as_of: datetime | str, days: int = CTR_LOOKBAC
     return series.daily_ctr(feed.select("time", "action").where(in_range("time", lo, hi)))
 
 
-def ctr_monitored(slices: DataFrame | None) -> bool:
-    """Whether the slice table lists the daily CTR series; looked up once per
-    table object (a configuration lookup, not a data pass)."""
-    if slices is None:
-        return True
-    found = getattr(slices, "_metricwatch_has_ctr", None)
-    if found is None:
-        found = slices.where((F.col("dataset") == "feed") & (F.col("metric") == "ctr")).limit(1).count() > 0
-        try:
-            slices._metricwatch_has_ctr = found
-        except AttributeError:
-            pass
-    return found
-
-
 def ctr_series_at(feed: DataFrame, as_of: datetime | str) -> DataFrame:
     return series.ctr_series(daily_ctr_at(feed, as_of))
 
 
 def snapshot(feed: DataFrame, message: DataFrame, slices: DataFrame, as_of: datetime | str,
              params: BandParams = DEFAULT_BAND) -> DataFrame:
-    """Verdict of every monitored series at as_of, alerting or not."""
-    all_series = intraday_series_at(feed, message, slices, as_of)
-    if ctr_monitored(slices):
-        all_series = all_series.unionByName(ctr_series_at(feed, as_of))
+    """Verdict of every monitored series and of the daily CTR at as_of, alerting or not."""
+    all_series = intraday_series_at(feed, message, slices, as_of).unionByName(ctr_series_at(feed, as_of))
     return band.detect(all_series, params)
 
 

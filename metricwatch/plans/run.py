@@ -13,7 +13,7 @@ from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame
 
-from metricwatch.config import DEFAULT_BAND, BandParams
+from metricwatch.config import CTR_LOOKBACK_DAYS, DEFAULT_BAND, BandParams
 from metricwatch.functions.timecols import as_utc
 from metricwatch.operators import band
 from metricwatch.plans import monitors, report
@@ -40,7 +40,7 @@ def judged_series(tables: Tables, as_of: datetime | str, checks: Sequence[str] =
         parts.append(monitors.feed_series_at(tables.feed, tables.slices, as_of))
     if "message" in checks:
         parts.append(monitors.message_series_at(tables.message, tables.slices, as_of, distinct_senders))
-    if "ctr" in checks and monitors.ctr_monitored(tables.slices):
+    if "ctr" in checks:
         parts.append(monitors.ctr_series_at(tables.feed, as_of))
     out = None
     for p in parts:
@@ -63,6 +63,7 @@ def run_checks(tables: Tables, as_of: datetime | str, checks: Sequence[str] = AL
     if store is not None:
         if write_snapshot:
             store.write_snapshot(verdicts, as_utc(as_of).strftime("%Y-%m-%dT%H:%M:%S"))
+        # the newest daily point may be as old as the daily series reaches back
         today = as_utc(as_of).date()
-        delivered = store.deliver(records, days=[today, today - timedelta(days=1)])
+        delivered = store.deliver(records, days=[today - timedelta(days=d) for d in range(CTR_LOOKBACK_DAYS + 1)])
     return RunResult(banded, verdicts, alerts, records, delivered)

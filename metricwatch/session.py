@@ -15,6 +15,8 @@ RECOMMENDED_CONF = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.sources.partitionOverwriteMode": "dynamic",
     "spark.sql.parquet.filterPushdown": "true",
+    # drop checkpoints that nothing refers to any more
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # streaming state (distinct users per open window) lives off-heap in
     # RocksDB and is checkpointed incrementally
     "spark.sql.streaming.stateStore.providerClass":

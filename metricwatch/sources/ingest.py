@@ -36,9 +36,13 @@ def ingest_events(spark: SparkSession, events: DataFrame, clean_path: str, quara
     clean, rejected = split_by_time(events, valid_from, valid_to)
     overwrite_partitions(clean, clean_path, ["day"])
     overwrite_partitions(rejected.withColumn("reason", F.lit("time_out_of_range")), quarantine_path, ["reason"])
-    return spark.read.parquet(clean_path).select(*clean.columns)
+    stored = spark.read.schema(clean.schema).parquet(clean_path).select(*clean.columns)
+    return stored.where(in_range("time", as_utc(valid_from), as_utc(valid_to)))
 
 
+# what the quality report needs of the quarantine
+QUARANTINE_COUNTS = "failing_rows long, table_name string, check string"
+
 STANDARD_OS = ("Android", "iOS")
 STANDARD_SOURCE = ("ads", "organic")
 STANDARD_ACTION = ("view", "like")
@@ -100,5 +104,8 @@ def quarantine_failures(events: DataFrame, table: str, path: str, valid_from: da
     groups = events.groupBy(*events.columns).agg(F.count(F.lit(1)).alias("copies")).where(F.col("copies") > 1)
     extra = groups.select(*events.columns, F.lit("repeated_row").alias("check"),
                           (F.col("copies") - 1).alias("failing_rows"))
-    overwrite_partitions(rows.unionByName(extra).withColumn("table_name", F.lit(table)), path,
+    # an empty entry for every check replaces its partition when nothing fails it any more
+    names = events.sparkSession.createDataFrame([(n, 0) for n in check_names(table)[1:]], "check string, failing_rows long")
+    none = names.select(*[F.lit(None).cast(f.dataType).alias(f.name) for f in events.schema], "check", "failing_rows")
+    overwrite_partitions(rows.unionByName(extra).unionByName(none).withColumn("table_name", F.lit(table)), path,
                          ["table_name", "check"])
