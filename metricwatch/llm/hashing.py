@@ -10,6 +10,7 @@ hash with a probability of about 2**-60.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from functools import lru_cache
 from typing import NamedTuple
 
@@ -19,6 +20,8 @@ import pyarrow.compute as pc
 
 BLOCK = 1 << 21  # bytes hashed at once: bounds memory for any length of text
 
+PORTION = 1 << 22  # bytes of text that a task works on at once
+
 _RNG = np.random.Generator(np.random.PCG64(20240607))
 _BYTE_VALUES = _RNG.integers(1, 2**63, 256, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 _BASE = 0x9E3779B97F4A7C15 | 5
@@ -67,6 +70,18 @@ def mix(x: np.ndarray) -> np.ndarray:
     return x ^ (x >> np.uint64(31))
 
 
+def portions(batches: Iterator[pa.RecordBatch], column: int) -> Iterator[pa.RecordBatch]:
+    """The same rows in batches whose texts in ``column`` have about ``PORTION`` bytes together; a longer text comes alone."""
+    for batch in batches:
+        end = np.cumsum(np.asarray(pc.fill_null(pc.binary_length(batch.column(column)), 0)), dtype=np.int64)
+        at = 0
+        while at < len(batch):
+            before = end[at - 1] if at else 0
+            stop = max(at + 1, int(np.searchsorted(end, before + PORTION, "right")))
+            yield batch.slice(at, stop - at)
+            at = stop
+
+
 def text_bytes(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The UTF-8 bytes of all texts, joined, and where each text begins; a null is an empty text."""
     column = pc.fill_null(column, "").cast(pa.large_string())

@@ -12,9 +12,11 @@ when ``100 * intersection >= percent * union``.
    drops node pairs whose largest possible overlap is too small.  What is left
    joins documents into families, as edges that connect, not as all pairs.
    Large groups are split into parts, and each two parts are traversed.
-4. Each document of a family fetches its whole set once, and the family runs the
+4. Short bitmaps can't tell long documents apart, so each family is traversed
+   again with longer ones and falls into smaller families.
+5. Each document of a family fetches its whole set once, and the family runs the
    same traversal with exact intersections.
-5. Connected components over links and classes give the result.
+6. Connected components over links and classes give the result.
 """
 
 from __future__ import annotations
@@ -31,11 +33,14 @@ from metricwatch.llm.groups import components
 
 WORDS = 5
 PERCENT = 80
-BITMAP_BITS = 1024
-BLOCK_DOCS = 4096
+BITMAP_BITS = 1 << 10  # in groups, which a document may share thousands of
+WIDE_BITS = 1 << 14  # in families, of which each document has one
+BLOCK_DOCS = 2048
 FAN_OUT = 8
-PAIRS_AT_ONCE = 1 << 13
-MATRIX_BITS = 1 << 30
+PAIRS_AT_ONCE = 1 << 12
+MATRIX_BITS = 1 << 29
+TOKENS_AT_ONCE = 1 << 20
+PAIR_WORDS = 1 << 20
 EDGES = pa.schema([("a", pa.int64()), ("b", pa.int64())])
 
 
@@ -51,39 +56,38 @@ def shingle_sets(texts: pa.Array, size: int) -> Iterator[np.ndarray]:
         yield np.unique(by_size[n][a:b - n + 1]) if n else np.zeros(0, np.uint64)
 
 
-def _bitmaps(sets: list[np.ndarray]) -> np.ndarray:
-    bits = np.zeros((len(sets), BITMAP_BITS), bool)
-    row = np.repeat(np.arange(len(sets)), [len(s) for s in sets])
-    if len(row):
-        bits[row, (np.concatenate(sets) >> np.uint64(20)).astype(np.int64) % BITMAP_BITS] = True
-    return np.packbits(bits, axis=1)
+def _bitmaps(sets: list[np.ndarray], width: int = BITMAP_BITS) -> np.ndarray:
+    out = np.zeros((len(sets), width // 8), np.uint8)
+    for row, tokens in zip(out, sets):
+        bits = np.zeros(width, bool)
+        bits[(tokens >> np.uint64(20)) % np.uint64(width)] = True
+        row[:] = np.packbits(bits)
+    return out
 
 
 def _sketches(size: int, percent: int):
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for at in range(0, len(batch), 1024):
-                part = batch.slice(at, 1024)
-                sets = list(shingle_sets(part.column(2), size))
-                n = np.array([len(s) for s in sets], np.int64)
-                prefixes = [s[:len(s) - -(-percent * len(s) // 100) + 1] for s in sets]
-                yield pa.RecordBatch.from_arrays([
-                    part.column(0), part.column(1), pa.array(n),
-                    pa.array([int(s.sum().view(np.int64)) for s in sets], pa.int64()),
-                    pa.array([int(hashing.mix(s).sum().view(np.int64)) for s in sets], pa.int64()),
-                    pa.array([p.view(np.int64) for p in prefixes], pa.list_(pa.int64())),
-                    pa.array([b.tobytes() for b in _bitmaps(sets)], pa.binary()),
-                ], ["key", "id", "n", "sum1", "sum2", "prefix", "bits"])
+        for part in hashing.portions(batches, 2):
+            sets = list(shingle_sets(part.column(2), size))
+            n = np.array([len(s) for s in sets], np.int64)
+            prefixes = [s[:len(s) - -(-percent * len(s) // 100) + 1] for s in sets]
+            yield pa.RecordBatch.from_arrays([
+                part.column(0), part.column(1), pa.array(n),
+                pa.array([int(s.sum().view(np.int64)) for s in sets], pa.int64()),
+                pa.array([int(hashing.mix(s).sum().view(np.int64)) for s in sets], pa.int64()),
+                pa.array([p.view(np.int64) for p in prefixes], pa.list_(pa.int64())),
+                pa.array([b.tobytes() for b in _bitmaps(sets)], pa.binary()),
+            ], ["key", "id", "n", "sum1", "sum2", "prefix", "bits"])
     return rows
 
 
-def _sets(size: int):
+def _of_sets(size: int, name: str, value: Callable[[np.ndarray], bytes]):
+    """``key``, size and a value of the n-gram set of each text."""
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for at in range(0, len(batch), 1024):
-                part = batch.slice(at, 1024)
-                yield pa.RecordBatch.from_arrays(
-                    [part.column(0), pa.array([s.tobytes() for s in shingle_sets(part.column(1), size)], pa.binary())], ["key", "tokens"])
+        for part in hashing.portions(batches, 1):
+            sets = list(shingle_sets(part.column(1), size))
+            yield pa.RecordBatch.from_arrays(
+                [part.column(0), pa.array([len(s) for s in sets], pa.int64()), pa.array([value(s) for s in sets], pa.binary())], ["key", "n", name])
     return rows
 
 
@@ -194,20 +198,35 @@ def _related(percent: int):
     return lambda batches: _by_group(batches, work, EDGES)
 
 
+def _shared_tokens(sets: list[np.ndarray]) -> np.ndarray:
+    """The tokens that stand in several of the sorted sets, sorted; found by ranges of tokens to bound memory."""
+    parts = 1 + sum(map(len, sets)) // TOKENS_AT_ONCE
+    edges = np.array([2**64 * i // parts for i in range(1, parts)], np.uint64)
+    cuts = [[0, *np.searchsorted(s, edges).tolist(), len(s)] for s in sets]
+    shared = []
+    for i in range(parts):
+        tokens = np.sort(np.concatenate([s[c[i]:c[i + 1]] for s, c in zip(sets, cuts)]))
+        shared.append(np.unique(tokens[1:][tokens[1:] == tokens[:-1]]))
+    return np.concatenate(shared)
+
+
 def _overlaps(sets: list[np.ndarray]) -> Callable[[np.ndarray, np.ndarray], np.ndarray]:
     """A function that gives the size of the intersection for pairs of sets."""
-    _, at, count = np.unique(np.concatenate(sets), return_inverse=True, return_counts=True)
     # only n-grams that several members have can count
-    use = count[at] > 1
-    width = -(-max(1, int((count > 1).sum())) // 64) * 64
+    shared = _shared_tokens(sets)
+    width = -(-max(1, len(shared)) // 64) * 64
     if len(sets) * width > MATRIX_BITS:
         return lambda a, b: np.array([len(np.intersect1d(sets[i], sets[j], assume_unique=True)) for i, j in zip(a.tolist(), b.tolist())], np.int64)
-    row = np.repeat(np.arange(len(sets)), [len(s) for s in sets])[use]
-    bit = (np.cumsum(count > 1) - 1)[at[use]]
     member = np.zeros((len(sets), width // 8), np.uint8)
-    np.bitwise_or.at(member, (row, bit >> 3), (1 << (bit & 7)).astype(np.uint8))
+    for row, tokens in zip(member, sets if len(shared) else ()):
+        at = np.minimum(np.searchsorted(shared, tokens), len(shared) - 1)
+        bits = np.zeros(width, bool)
+        bits[at[shared[at] == tokens]] = True
+        row[:] = np.packbits(bits)
     member = member.view(np.uint64)
-    return lambda a, b: np.bitwise_count(member[a] & member[b]).sum(1).astype(np.int64)
+    step = max(1, PAIR_WORDS // member.shape[1])
+    return lambda a, b: np.concatenate([np.zeros(0, np.int64), *(
+        np.bitwise_count(member[a[i:i + step]] & member[b[i:i + step]]).sum(1).astype(np.int64) for i in range(0, len(a), step))])
 
 
 def exact_links(sets: list[np.ndarray], percent: int) -> np.ndarray:
@@ -217,7 +236,7 @@ def exact_links(sets: list[np.ndarray], percent: int) -> np.ndarray:
     n, sets = n[order], [sets[i] for i in order]
     overlap = _overlaps(sets)
     root = np.arange(len(sets))
-    for a, b in possible_pairs(n, _bitmaps(sets).view(np.uint64), percent):
+    for a, b in possible_pairs(n, _bitmaps(sets, WIDE_BITS).view(np.uint64), percent):
         for i in range(0, len(a), 1024):
             x, y = a[i:i + 1024], b[i:i + 1024]
             apart = root[x] != root[y]  # pairs already connected need no check
@@ -235,7 +254,8 @@ def _linked(percent: int):
         if len(group) < 2:
             return None
         keys = np.asarray(group["key"])
-        root = exact_links([np.frombuffer(t, np.uint64) for t in group["tokens"].to_pylist()], percent)
+        sets = [np.frombuffer(t.as_buffer(), np.uint64) for chunk in group["tokens"].chunks for t in chunk]
+        root = exact_links(sets, percent)
         joined = np.flatnonzero(root != np.arange(len(keys)))
         return pa.table({"a": keys[joined], "b": keys[root[joined]]}, EDGES) if len(joined) else None
 
@@ -258,6 +278,19 @@ def _blocks(members: DataFrame, group: str) -> DataFrame:
     return dealt.select(F.xxhash64(group, F.least("own", "other"), F.greatest("own", "other")).alias("block"), "key")
 
 
+def _families(related: DataFrame) -> DataFrame:
+    """``family``, ``key`` and the family's ``size`` for every document that an edge joins to another."""
+    found = components(related)
+    members = found.select(F.col("root").alias("family"), F.col("node").alias("key")).union(
+        found.select(F.col("root").alias("family"), F.col("root").alias("key"))).distinct()
+    return tables.stored(members.join(members.groupBy("family").agg(F.count("*").alias("size")), "family"), "families")
+
+
+def _within_blocks(rows: DataFrame, work) -> DataFrame:
+    """The edges that ``work`` finds in each block of ``rows``."""
+    return rows.repartition("block").sortWithinPartitions("block").mapInArrow(work, "a long, b long")
+
+
 def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", size: int = WORDS,
                     percent: int = PERCENT) -> DataFrame:
     """The near-duplicate component of every document.
@@ -280,15 +313,15 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     groups = _distinct_groups(tokens, "token")
     members = tokens.join(groups, "token")
     signed = _blocks(members, "token").join(sketches.select("key", "n", "bits"), "key").select("block", "key", "n", "bits")
-    families = components(signed.repartition("block").sortWithinPartitions("block").mapInArrow(_related(percent), "a long, b long"))
-    families = families.select(F.col("root").alias("family"), F.col("node").alias("key")).union(
-        families.select(F.col("root").alias("family"), F.col("root").alias("key"))).distinct()
-    families = tables.stored(families.join(families.groupBy("family").agg(F.count("*").alias("size")), "family"), "families")
+    families = _families(_within_blocks(signed, _related(percent)))
 
     texts = docs.select(F.xxhash64(docs[id_col], docs[text_col]).alias("key"), docs[text_col].alias("text"))
-    sets = texts.join(families.select("key"), "key", "left_semi").mapInArrow(_sets(size), "key long, tokens binary")
-    links = _blocks(families, "family").join(sets, "key").select("block", "key", "tokens").repartition("block").sortWithinPartitions(
-        "block").mapInArrow(_linked(percent), "a long, b long")
+    wide = texts.join(families.select("key"), "key", "left_semi").mapInArrow(
+        _of_sets(size, "bits", lambda s: _bitmaps([s], WIDE_BITS).tobytes()), "key long, n long, bits binary")
+    families = _families(_within_blocks(_blocks(families, "family").join(wide, "key").select("block", "key", "n", "bits"), _related(percent)))
+    sets = texts.join(families.select("key"), "key", "left_semi").mapInArrow(
+        _of_sets(size, "tokens", lambda s: s.tobytes()), "key long, n long, tokens binary")
+    links = _within_blocks(_blocks(families, "family").join(sets, "key").select("block", "key", "tokens"), _linked(percent))
     roots = components(links)
 
     labels = classes.join(roots, classes.key == roots.node, "left").select(
