@@ -24,7 +24,6 @@ PROBE_CHARS = 100
 LEAST_CHARS = 40
 EDIT_PERCENT = 5
 ITEM_CHARS_AT_ONCE = 1 << 20
-ROWS_AT_ONCE = 512
 NO_CHAR = 0x110000  # greater than any character
 FILTER_BITS = 22
 
@@ -136,13 +135,10 @@ def _merged(found: list[dict]) -> list[dict]:
 def _search(shared):
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         probes = shared.value
-        for batch in batches:
-            kind = batch.schema.field(3).type
-            for at in range(0, len(batch), ROWS_AT_ONCE):
-                part = batch.slice(at, ROWS_AT_ONCE)
-                found = probes.find([t or "" for t in part.column(2).to_pylist()])
-                leaks = [(old or []) + new for old, new in zip(part.column(3).to_pylist(), found)]
-                yield pa.RecordBatch.from_arrays([part.column(0), part.column(1), part.column(2), pa.array(leaks, kind)], part.schema.names)
+        for part in hashing.portions(batches, 2):
+            found = probes.find([t or "" for t in part.column(2).to_pylist()])
+            leaks = [(old or []) + new for old, new in zip(part.column(3).to_pylist(), found)]
+            yield pa.RecordBatch.from_arrays([part.column(0), part.column(1), part.column(2), pa.array(leaks, part.schema.field(3).type)], part.schema.names)
     return rows
 
 

@@ -47,7 +47,7 @@ def _anchors(words: hashing.Words, size: int, short: int) -> tuple[np.ndarray, n
 
 def _anchor_rows(size: int, short: int):
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in hashing.portions(batches, 1):
             words = hashing.words(batch.column(1))
             if len(words.hash) < size:
                 continue
@@ -66,7 +66,7 @@ def _anchor_rows(size: int, short: int):
 
 def _window_rows(size: int, short: int):
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in hashing.portions(batches, 1):
             words = hashing.words(batch.column(1))
             if len(words.hash) < size:
                 continue
@@ -91,7 +91,7 @@ def _window_rows(size: int, short: int):
 
 def _cut(size: int):
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in hashing.portions(batches, 1):
             words = hashing.words(batch.column(1))
             starts = batch.column(2).fill_null(pa.scalar([], batch.schema.field(2).type))
             per_doc = np.diff(np.asarray(starts.offsets))
