@@ -25,6 +25,14 @@ def intraday_alert_text(metric: Column, dimension: Column, slice_: Column, value
     return F.when(mention.isNull(), body).otherwise(F.concat(body, F.lit(" "), mention))
 
 
+def day_ago_alert_text(metric: Column, dimension: Column, slice_: Column, value: Column,
+                       deviation: Column, mention: Column) -> Column:
+    """'M by D=S: value V, deviation from a day ago P%' plus ' mention'."""
+    body = F.concat(metric, F.lit(" by "), dimension, F.lit("="), slice_, F.lit(": value "),
+                    two_decimals(value), F.lit(", deviation from a day ago "), percent(deviation), F.lit("%"))
+    return F.when(mention.isNull(), body).otherwise(F.concat(body, F.lit(" "), mention))
+
+
 def daily_alert_text(metric: Column, value: Column, deviation: Column) -> Column:
     """'ctr: value V, deviation from previous P%' (the daily form has no slice)."""
     return F.concat(metric, F.lit(": value "), two_decimals(value),

@@ -383,6 +383,21 @@ def day_ago_alerts(spark: SparkSession, tables_dir: str, as_of=DEFAULT_AS_OF,
     return dev.select(*KEY, "bucket", "value", "day_ago_value", "deviation", alert.alias("is_alert"))
 
 
+def day_ago_monitor(spark: SparkSession, tables_dir: str, as_of=DEFAULT_AS_OF, threshold: float = DEFAULT_DAY_AGO_THRESHOLD,
+                    store_dir: str | None = None) -> DataFrame:
+    """Outbox records of the day-ago alerts at as_of (new ones are appended)."""
+    store = _store(spark, "day_ago_monitor", store_dir)
+    alerts = monitors.alerts_only(materialize(day_ago_alerts(spark, tables_dir, as_of, threshold)))
+    records = report.day_ago_records(alerts, Tables(spark, tables_dir).routes)
+    store.deliver(records, days=[(floor_bucket(as_utc(as_of)) - timedelta(minutes=15)).date()])
+    return records
+
+
+def day_ago_threshold_levels(spark: SparkSession, tables_dir: str, start_day=START_DAY, end_day=END_DAY) -> DataFrame:
+    """Usual size of each series' day-over-day deviation, to agree on a threshold."""
+    return history.deviation_levels(day_ago_deviation(spark, tables_dir, start_day, end_day))
+
+
 def band_parameter_sweep(spark: SparkSession, tables_dir: str, start_day=START_DAY, end_day=END_DAY) -> DataFrame:
     t = Tables(spark, tables_dir)
     hist = materialize(history.series_history(t.feed, t.message, t.slices, start_day, end_day))
@@ -395,6 +410,13 @@ def monitor_backfill(spark: SparkSession, tables_dir: str, start_day=START_DAY,
     return backfill.run_backfill(Tables(spark, tables_dir), store, start_day, end_day)
 
 
+def alert_ack_state(spark: SparkSession, tables_dir: str, start_day=START_DAY, end_day=END_DAY,
+                    store_dir: str | None = None) -> DataFrame:
+    """Open and acknowledged alerts per series among all that the range's runs deliver."""
+    records = monitor_backfill(spark, tables_dir, start_day, end_day, store_dir)
+    return report.acknowledgement_state(records, read_table(spark, tables_dir, "alert_acks"))
+
+
 # ------------------------------------------------------ ingest, quality ----
 def _ingest(spark: SparkSession, tables_dir: str, name: str, valid_from, valid_to, store_dir) -> DataFrame:
     store = _store(spark, f"{name}_ingest", store_dir)

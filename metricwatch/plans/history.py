@@ -137,6 +137,16 @@ def day_ago_deviation(history: DataFrame, start_day: date | str, end_day: date |
             .withColumn("deviation", band.deviation(F.col("value"), F.col("day_ago_value"))))
 
 
+def deviation_levels(deviations: DataFrame) -> DataFrame:
+    """How large each series' day-over-day deviations are: exact quantiles of
+    their absolute values, to choose an alert threshold from."""
+    size = F.abs("deviation")
+    levels = {"p50": 0.5, "p90": 0.9, "p95": 0.95, "p99": 0.99}
+    found = deviations.where(F.col("deviation").isNotNull()).groupBy(*KEY).agg(
+        F.count(F.lit(1)).alias("points"), F.percentile(size, F.array(*map(F.lit, levels.values()))).alias("q"))
+    return found.select(*KEY, "points", *[F.col("q")[i].alias(name) for i, name in enumerate(levels)])
+
+
 def parameter_sweep(history: DataFrame, windows: Sequence[int], widths: Sequence[float]) -> DataFrame:
     """Replay alert counts for every (n, a) of a grid.
 

@@ -12,14 +12,13 @@ from pyspark.sql import functions as F
 
 from metricwatch.config import KEY
 from metricwatch.functions.joins import bounded_broadcast
-from metricwatch.functions.text import daily_alert_text, intraday_alert_text, markdown_link
+from metricwatch.functions.text import daily_alert_text, day_ago_alert_text, intraday_alert_text, markdown_link
 from metricwatch.functions.timecols import chart_label
 
 OUTBOX_COLUMNS = [*KEY, "bucket", "seq", "channel", "chat_ref", "kind", "parse_mode", "body"]
 OUTBOX_KEY = [*KEY, "bucket", "seq"]
 
 
-
 def _is_daily() -> F.Column:
     """The daily CTR series is the only one with metric 'ctr'."""
     return F.col("metric") == "ctr"
@@ -33,20 +32,30 @@ def _route(alerts: DataFrame, routes: DataFrame) -> DataFrame:
     return keyed.join(r, "route", "left").drop("route")
 
 
-def alert_text(alerts: DataFrame, routes: DataFrame) -> DataFrame:
-    """One message per alert: intraday form with the dataset's mention, or
+def _text() -> F.Column:
+    """Message of a routed alert: intraday form with the dataset's mention, or
     the daily CTR form without a slice and without a mention."""
-    routed = _route(alerts, routes)
-    text = F.when(_is_daily(), daily_alert_text(F.col("metric"), F.col("value"), F.col("deviation"))).otherwise(
+    return F.when(_is_daily(), daily_alert_text(F.col("metric"), F.col("value"), F.col("deviation"))).otherwise(
         intraday_alert_text(F.col("metric"), F.col("dimension"), F.col("slice"), F.col("value"),
                             F.col("deviation"), F.col("mention")))
-    return routed.select(*KEY, "bucket", text.alias("text"))
+
+
+def _link() -> F.Column:
+    return markdown_link(F.col("dashboard_caption"), F.col("dashboard_url"))
+
+
+def _record(seq: int, kind: str, body: F.Column) -> F.Column:
+    parse_mode = F.lit("MarkdownV2") if kind == "link" else F.lit(None).cast("string")
+    return F.struct(F.lit(seq).alias("seq"), F.lit(kind).alias("kind"), parse_mode.alias("parse_mode"), body.alias("body"))
+
+
+def alert_text(alerts: DataFrame, routes: DataFrame) -> DataFrame:
+    """One message per alert."""
+    return _route(alerts, routes).select(*KEY, "bucket", _text().alias("text"))
 
 
 def dashboard_link(alerts: DataFrame, routes: DataFrame) -> DataFrame:
-    routed = _route(alerts, routes)
-    return routed.select(*KEY, "bucket", markdown_link(F.col("dashboard_caption"), F.col("dashboard_url")).alias("link"),
-                         F.lit("MarkdownV2").alias("parse_mode"))
+    return _route(alerts, routes).select(*KEY, "bucket", _link().alias("link"), F.lit("MarkdownV2").alias("parse_mode"))
 
 
 def chart_title() -> F.Column:
@@ -70,24 +79,35 @@ def intraday_outbox_records(alerts: DataFrame, charts: DataFrame, routes: DataFr
 
     ``charts`` holds ``points`` per ``chart_keys``: per series for a run, per
     (series, bucket) for a backfill where each alert has its own chart."""
-    intraday = alerts.where(~_is_daily())
-    text = alert_text(intraday, routes)
-    link = dashboard_link(intraday, routes)
     chart = charts.select(*chart_keys, F.to_json("points", {"ignoreNullFields": "false"}).alias("chart"))
-    parts = (_route(intraday, routes).select(*KEY, "bucket", "channel", "chat_ref")
-             .join(text, [*KEY, "bucket"]).join(link.drop("parse_mode"), [*KEY, "bucket"])
-             .join(chart, list(chart_keys), "left"))
-    recs = F.array(
-        F.struct(F.lit(1).alias("seq"), F.lit("text").alias("kind"), F.lit(None).cast("string").alias("parse_mode"),
-                 F.col("text").alias("body")),
-        F.struct(F.lit(2).alias("seq"), F.lit("link").alias("kind"), F.lit("MarkdownV2").alias("parse_mode"),
-                 F.col("link").alias("body")),
-        F.struct(F.lit(3).alias("seq"), F.lit("chart").alias("kind"), F.lit(None).cast("string").alias("parse_mode"),
-                 F.col("chart").alias("body")),
-    )
+    parts = _route(alerts.where(~_is_daily()), routes).join(chart, list(chart_keys), "left")
+    recs = F.array(_record(1, "text", _text()), _record(2, "link", _link()), _record(3, "chart", F.col("chart")))
     return parts.select(*KEY, "bucket", "channel", "chat_ref", F.inline(recs)).select(*OUTBOX_COLUMNS)
 
 
+def day_ago_records(alerts: DataFrame, routes: DataFrame) -> DataFrame:
+    """Two records per day-ago alert, text and link.  They are numbered after
+    the three of a band alert, which the same point may have as well."""
+    text = day_ago_alert_text(F.col("metric"), F.col("dimension"), F.col("slice"), F.col("value"), F.col("deviation"), F.col("mention"))
+    recs = F.array(_record(4, "text", text), _record(5, "link", _link()))
+    return _route(alerts, routes).select(*KEY, "bucket", "channel", "chat_ref", F.inline(recs)).select(*OUTBOX_COLUMNS)
+
+
+def acknowledgement_state(records: DataFrame, acks: DataFrame) -> DataFrame:
+    """Open and acknowledged alerts of every series with outbox records.
+
+    An alert is a series and a bucket, whatever its number of records; one
+    acknowledgement or more of exactly that alert settles it."""
+    alert = [*KEY, "bucket"]
+    settled = acks.select(*alert).distinct().withColumn("settled", F.lit(True))
+    state = records.select(*alert).distinct().join(settled, alert, "left")
+    is_open = F.col("settled").isNull()
+    return state.groupBy(*KEY).agg(
+        F.count(F.lit(1)).alias("alerts"), F.count_if(~is_open).alias("acknowledged"), F.count_if(is_open).alias("open"),
+        F.min(F.when(is_open, F.col("bucket"))).alias("first_open_bucket"),
+        F.max(F.when(is_open, F.col("bucket"))).alias("last_open_bucket"))
+
+
 def ctr_log_records(alerts: DataFrame, routes: DataFrame) -> DataFrame:
     """One log record per daily CTR alert."""
     daily = alerts.where(_is_daily())

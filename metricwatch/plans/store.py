@@ -36,9 +36,9 @@ def overwrite_partitions(df: DataFrame, path: str, partition_cols: Sequence[str]
     ``cluster`` gathers each partition value into one task first, giving one
     file per partition; use it only for aggregated outputs (series, verdicts),
     whose partitions are small whatever the event volume.  Event-level tables
-    are written as they are partitioned, capped in rows per file."""
-    if cluster:
-        df = df.repartition(*partition_cols)
+    are rebalanced: small partitions get one file, large ones are split over
+    several tasks."""
+    df = df.repartition(*partition_cols) if cluster else df.hint("rebalance", *partition_cols)
     (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .option("maxRecordsPerFile", 5_000_000).partitionBy(*partition_cols).parquet(path))
 

@@ -48,11 +48,23 @@ ROUTES_SCHEMA = T.StructType([
     T.StructField("dashboard_url", T.StringType()),
 ])
 
+ACKS_SCHEMA = T.StructType([
+    T.StructField("ack_id", T.LongType()),
+    T.StructField("dataset", T.StringType()),
+    T.StructField("metric", T.StringType()),
+    T.StructField("dimension", T.StringType()),
+    T.StructField("slice", T.StringType()),
+    T.StructField("bucket", T.TimestampType()),
+    T.StructField("acked_at", T.TimestampType()),
+    T.StructField("acked_by", T.StringType()),
+])
+
 SCHEMAS = {
     "feed_actions": FEED_SCHEMA,
     "message_actions": MESSAGE_SCHEMA,
     "monitor_slices": SLICES_SCHEMA,
     "alert_routes": ROUTES_SCHEMA,
+    "alert_acks": ACKS_SCHEMA,
 }
 
 
