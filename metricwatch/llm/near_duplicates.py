@@ -310,6 +310,9 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     chosen = classes.select("key").join(filled.select("key", "n", "prefix"), "key")
 
     tokens = chosen.select(F.explode("prefix").alias("token"), "key")
+    # most n-grams stand in one document only: a bare count drops them before anything wider is shuffled
+    shared = tokens.groupBy("token").agg(F.count("*").alias("n")).where("n > 1").select("token")
+    tokens = tables.stored(tokens.join(shared, "token"), "shared-tokens")
     groups = _distinct_groups(tokens, "token")
     members = tokens.join(groups, "token")
     signed = _blocks(members, "token").join(sketches.select("key", "n", "bits"), "key").select("block", "key", "n", "bits")
