@@ -1,6 +1,8 @@
 """Finds passages of benchmark items in documents, with a few edits allowed.
 
-Items are cut into overlapping probes.  A probe of m characters that occurs in
+Items are cut into overlapping probes: long ones, which leave room for more
+edits in one place, and short ones close together, so that short passages hold
+one too.  A probe of m characters that occurs in
 a text with at most k edits shares at least ``m + 1 - q * (k + 1)`` q-grams with
 it, on diagonals (text position minus probe position) no more than k apart.  So
 shared q-grams are counted in overlapping bands of diagonals, bands that reach
@@ -21,9 +23,10 @@ from metricwatch.llm import hashing, tables
 
 GRAM = 12
 PROBE_CHARS = 100
+PROBES = ((PROBE_CHARS, 50), (50, 10))  # characters of a probe, and how far apart they begin
 LEAST_CHARS = 40
 EDIT_PERCENT = 5
-ITEM_CHARS_AT_ONCE = 1 << 20
+ITEM_CHARS_AT_ONCE = 1 << 19
 NO_CHAR = 0x110000  # greater than any character
 FILTER_BITS = 22
 
@@ -47,15 +50,18 @@ class Probes:
     def __init__(self, items: list[tuple[object, str]]):
         self.item, texts = [], []
         for item, text in items:
-            last = max(0, len(text) - PROBE_CHARS)
-            for at in sorted({*range(0, last, PROBE_CHARS // 2), last}):
+            parts = set()
+            for chars, stride in PROBES:
+                last = max(0, len(text) - chars)
+                parts |= {(at, min(len(text), at + chars)) for at in (*range(0, last, stride), last)}
+            for begin, end in sorted(parts):
                 self.item.append(item)
-                texts.append(text[at:at + PROBE_CHARS])
+                texts.append(text[begin:end])
         codes, first = _characters(texts)
         self.length = np.diff(first) - 1
         self.edits = np.minimum(self.length * EDIT_PERCENT // 100, self.length // GRAM - 1)
         self.least = self.length + 1 - GRAM * (self.edits + 1)
-        self.codes = np.full((len(texts), PROBE_CHARS), NO_CHAR + 1)
+        self.codes = np.full((len(texts), PROBE_CHARS), NO_CHAR + 1, np.int32)
         self.codes[np.arange(PROBE_CHARS) < self.length[:, None]] = codes[codes != NO_CHAR]
         grams = _grams(codes)
         at = np.arange(len(grams))
@@ -148,9 +154,10 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id", te
 
     Returns one row per row of ``docs``: the id, ``row_key`` (a hash of id and
     text) and ``leaks``, an array of ``item_id``, ``start`` and ``end`` (character
-    positions, exact up to the edits).  A document leaks an item that it holds
-    whole or in a stretch of 100 characters or more (150 for certain), with edits
-    to at most 5 % of the characters; A-Z and a-z count as equal.  Null texts
+    positions, exact up to the edits).  A document leaks an item of which it holds
+    a probe of 100 or 50 characters (the whole item, if that is shorter), with edits
+    to at most 5 % of the probe; A-Z and a-z count as equal.  Every unedited
+    stretch of 59 characters or more holds a probe, wherever it begins.  Null texts
     have no leaks; items that are null or shorter than 40 characters are too
     common to prove anything and aren't searched.  Other columns are ignored.
 

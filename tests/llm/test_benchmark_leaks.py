@@ -56,6 +56,14 @@ def test_finds_what_the_edit_distance_allows(spark, monkeypatch, at_once):
     assert left == {i for i, found in expected.items() if not found}
 
 
+def test_finds_short_passages_wherever_they_begin():
+    rng = random.Random(5)
+    item = "".join(rng.choice("abcdefgh ijklmno") for _ in range(400))
+    probes = bl.Probes([(1, item)])
+    texts = ["before it " + item[at:at + 59] + " after it" for at in range(len(item) - 58)]
+    assert all(probes.find(texts))
+
+
 def test_empty_tables(spark):
     none = spark.createDataFrame([], "doc_id long, text string")
     items = spark.createDataFrame([], "item_id long, text string")
