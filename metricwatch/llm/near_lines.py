@@ -1,10 +1,14 @@
-"""Removal of lines that repeat an earlier line of the corpus, give or take an edit.
+"""Removal of lines that repeat an earlier line of the corpus, give or take an edit or a few words.
 
 Equal lines are found by hash.  For lines within ``edits`` edits the join is
 partition-based: a line of some length is split into ``edits + 1`` segments, of
 which at least one stays whole, so it occurs in the other line near its place.
 An index holds each line's segments under its length; other lines probe it with
 the few substrings that can match.  A banded edit distance decides.
+
+One other word costs several edits of characters, so lines are also compared word
+by word, in the same way.  Longer lines may differ in more words: one more each
+time the number of words doubles, as the keys to probe grow with its cube.
 """
 
 from __future__ import annotations
@@ -18,6 +22,7 @@ from metricwatch.llm import tables
 EDITS = 1
 LEAST_CHARS = 20
 LEAST_CHARS_PER_EDIT = 40
+LEAST_WORDS = (5, 40, 80, 160)  # words that a line needs to differ in one word, two, three and four
 
 
 def _segment(length: Column, i: int, edits: int) -> tuple[Column, Column]:
@@ -34,54 +39,95 @@ def _index_keys(line: Column, length: Column, edits: int) -> list[Column]:
     return keys
 
 
-def _probe_keys(line: Column, whole: Column, edits: int) -> list[Column]:
-    """Substrings that may equal a segment of an equally long or shorter line.
+def _moves(edits: int) -> list[tuple[int, int, int]]:
+    """How much shorter the other line is, the number of its segment, and how far that may have moved.
 
     With ``i`` segments to its left and ``edits - i`` to its right, a whole
     segment can't have moved further than the edits left for either side allow.
     """
+    return [(shorter, i, moved) for shorter in range(edits + 1) for i in range(edits + 1)
+            for moved in range(max(-i, shorter - (edits - i)), min(i, shorter + edits - i) + 1)]
+
+
+def _probe_keys(line: Column, whole: Column, edits: int) -> list[Column]:
+    """Substrings that may equal a segment of an equally long or shorter line."""
     keys = []
-    for shorter in range(edits + 1):
-        length = whole - shorter
-        for i in range(edits + 1):
-            begin, size = _segment(length, i, edits)
-            for moved in range(max(-i, shorter - (edits - i)), min(i, shorter + edits - i) + 1):
-                keys.append(F.xxhash64(length, F.lit(i), F.substring(line, begin + moved + 1, size)))
+    for shorter, i, moved in _moves(edits):
+        begin, size = _segment(whole - shorter, i, edits)
+        keys.append(F.xxhash64(whole - shorter, F.lit(i), F.substring(line, begin + moved + 1, size)))
     return keys
 
 
+def _words_allowed(n: Column) -> Column:
+    """In how many words a line of ``n`` words may differ from one that isn't shorter."""
+    return sum(F.when(n >= least, 1).otherwise(0) for least in LEAST_WORDS)
+
+
+def _word_keys(words: Column, n: Column, role: int) -> Column:
+    """Runs of words that are segments of the line (role 1) or may equal one of an equally long or shorter line (role 2)."""
+    none = F.array().cast("array<struct<edits: int, shorter: int, i: int, moved: int>>")
+    found = none
+    for edits, least in enumerate(LEAST_WORDS, 1):
+        moves = _moves(edits) if role == 2 else [(0, i, 0) for i in range(edits + 1)]
+        wanted = F.array(*[F.struct(*[F.lit(x).alias(c) for c, x in zip(("edits", "shorter", "i", "moved"), (edits, *m))]) for m in moves])
+        # a line a little above the range of this budget may have a shorter partner in it
+        above = LEAST_WORDS[edits] + (edits if role == 2 else 0) if edits < len(LEAST_WORDS) else None
+        inside = (n >= least) if above is None else (n >= least) & (n < above)
+        found = F.concat(found, F.when(inside, wanted).otherwise(none))
+
+    def key(x: Column) -> Column:
+        begin, size = _segment(n - x.shorter, x.i, x.edits)
+        return F.xxhash64(F.lit("words"), x.edits, n - x.shorter, x.i, F.slice(words, begin + x.moved + 1, size))
+
+    return F.transform(found, key)
+
+
+def _word_codes(words: Column) -> Column:
+    """The line with one character for each word, by hash; two words share one with a probability of 2**-20."""
+    code = lambda word: F.lpad(F.hex(F.pmod(F.xxhash64(word), F.lit(1 << 20)) + 0x10000), 8, "0")
+    return F.decode(F.unhex(F.array_join(F.transform(words, code), "")), "UTF-32")
+
+
 def _lines(docs: DataFrame, id_col: str, text_col: str, least: int) -> DataFrame:
     rows = tables.keyed(docs, id_col, text_col).select("key", "id", F.posexplode(F.split("text", "\n")).alias("at", "line"))
     return rows.withColumn("length", F.length("line")).where(F.col("length") >= least).withColumn("hash", F.xxhash64("line"))
 
 
 def _candidates(lines: DataFrame, edits: int) -> DataFrame:
-    """Hashes of the lines that share a segment with a different line."""
-    marked = lambda keys, role: [F.struct(k.alias("segment"), F.lit(role).alias("role")) for k in keys]
-    line, length = F.col("line"), F.col("length")
-    keys = F.array(*marked(_index_keys(line, length, edits), 1), *marked(_probe_keys(line, length, edits), 2))
-    parts = lines.select("hash", F.explode(keys).alias("part")).select("hash", "part.segment", "part.role")
+    """``hash``, ``segment`` and ``role`` for each segment that a line shares with a different line."""
+    line, length, words = F.col("line"), F.col("length"), F.col("words")
+    none = F.array().cast("array<long>")
+    long = length >= LEAST_CHARS_PER_EDIT * edits
+
+    def marked(of_chars, role: int) -> Column:
+        keys = F.concat(F.when(long, F.array(*of_chars(line, length, edits))).otherwise(none), _word_keys(words, F.size(words), role))
+        return F.transform(keys, lambda x: F.struct(x.alias("segment"), F.lit(role).alias("role")))
+
+    both = F.concat(marked(_index_keys, 1), marked(_probe_keys, 2))
+    parts = lines.withColumn("words", F.split("line", " ")).select("hash", F.explode(both).alias("part")).select("hash", "part.segment", "part.role")
     shared = parts.groupBy("segment").agg(F.min("hash").alias("least"), F.max("hash").alias("most"), F.bit_or("role").alias("roles"))
     shared = tables.stored(shared.where("least < most AND roles = 3").select("segment"), "shared-segments")
-    return parts.join(shared, "segment", "left_semi").select("hash").distinct()
+    return parts.join(shared, "segment", "left_semi").select("hash", "segment", "role").distinct()
 
 
 def later_of_near_lines(lines: DataFrame, firsts: DataFrame, edits: int) -> DataFrame:
-    """Hashes of the lines that have a different line within ``edits`` edits before them.
+    """Hashes of the lines that have a different line before them within ``edits`` edits, or within the words allowed.
 
     ``firsts`` has the place ``first`` where each ``hash`` stands first.
     """
-    long = lines.where(F.col("length") >= LEAST_CHARS_PER_EDIT * edits).select("hash", "line", "length")
-    wanted = tables.stored(_candidates(long, edits), "line-candidates")
-    texts = long.join(bounded_broadcast(wanted), "hash").groupBy("hash", "length").agg(F.min("line").alias("line"))
-    texts = tables.stored(texts.join(firsts, "hash"), "candidate-lines")
-    line, length = F.col("line"), F.col("length")
-    index, probe = (texts.select(F.explode(F.array(*keys(line, length, edits))).alias(f"part_{name}"), F.col("hash").alias(name),
-                                 line.alias(f"line_{name}"), F.col("first").alias(f"first_{name}"))
-                    for name, keys in (("a", _index_keys), ("b", _probe_keys)))
+    long = lines.where(F.col("length") >= LEAST_CHARS_PER_EDIT).select("hash", "line", "length")
+    parts = tables.stored(_candidates(long, edits), "line-candidates")
+    texts = long.join(bounded_broadcast(parts.select("hash").distinct()), "hash").groupBy("hash", "length").agg(F.min("line").alias("line"))
+    words = F.split("line", " ")
+    texts = tables.stored(texts.join(firsts, "hash").select("*", _word_codes(words).alias("codes"), _words_allowed(F.size(words)).alias("allowed")), "candidate-lines")
+    index, probe = (parts.where(F.col("role") == role).join(texts, "hash").select(
+        F.col("segment").alias(f"part_{name}"), F.col("hash").alias(name), *[F.col(c).alias(f"{c}_{name}") for c in ("line", "length", "first", "codes", "allowed")])
+        for name, role in (("a", 1), ("b", 2)))
+    chars = (F.least("length_a", "length_b") >= LEAST_CHARS_PER_EDIT * edits) & (F.levenshtein("line_a", "line_b", edits) > 0)
+    # different lines whose words have the same codes are as good as equal
+    alike = (F.col("a") != F.col("b")) & F.expr("least(allowed_a, allowed_b) > 0 AND levenshtein(codes_a, codes_b, least(allowed_a, allowed_b)) >= 0")
     # semi-joins: a line with thousands of near copies still gives one row
-    near = lambda one, other: (F.col("part_a") == F.col("part_b")) & (F.col(f"first_{other}") < F.col(f"first_{one}")) & (
-        F.levenshtein("line_a", "line_b", edits) > 0)
+    near = lambda one, other: (F.col("part_a") == F.col("part_b")) & (F.col(f"first_{other}") < F.col(f"first_{one}")) & (alike | chars)
     return index.join(probe, near("a", "b"), "left_semi").select(F.col("a").alias("hash")).union(
         probe.join(index, near("b", "a"), "left_semi").select("b")).distinct()
 
@@ -92,7 +138,10 @@ def drop_near_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     Lines are parted by a line feed.  A line of 20 characters or more goes if an
     equal one stands earlier in the corpus; one of 40 characters or more for each
     allowed edit also goes if a different line within ``edits`` edits first stands
-    earlier, whether or not that one stays.  Earlier means a smaller id (null is
+    earlier, whether or not that one stays.  So does one of 40 characters or more
+    if one stands earlier that differs, by words put in, left out or replaced, in
+    one word (both have 5 words or more), two (40), three (80) or four (160);
+    words are parted by single blanks.  Earlier means a smaller id (null is
     the smallest) or higher up in the same text.  Shorter lines always stay.
     Rows with the same id and text count as one and keep the same lines; null
     texts stay null and have no lines.
@@ -116,6 +165,6 @@ def drop_near_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
 
 
 def deduplicated_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Every document without lines that stand earlier in the corpus, give or take an edit."""
+    """Every document without lines that stand earlier in the corpus, give or take an edit or a few words."""
     docs = tables.read(spark, tables_dir, "documents").select("doc_id", "text")
     return drop_near_lines(docs)

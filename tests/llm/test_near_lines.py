@@ -4,7 +4,7 @@ import random
 
 import pytest
 
-from metricwatch.llm.near_lines import LEAST_CHARS, LEAST_CHARS_PER_EDIT, drop_near_lines
+from metricwatch.llm.near_lines import LEAST_CHARS, LEAST_CHARS_PER_EDIT, LEAST_WORDS, drop_near_lines
 
 
 def within(a, b, edits):
@@ -16,6 +16,12 @@ def within(a, b, edits):
     return row[-1] <= edits
 
 
+def within_words(a, b):
+    a, b = a.split(" "), b.split(" ")
+    allowed = sum(min(len(a), len(b)) >= least for least in LEAST_WORDS)
+    return allowed > 0 and abs(len(a) - len(b)) <= allowed and within(a, b, allowed)
+
+
 def expected(rows, edits):
     rank = lambda i: -1 if i is None else i
     first = {}
@@ -24,6 +30,8 @@ def expected(rows, edits):
             first.setdefault(line, (rank(doc_id), at))
     long = [x for x in first if len(x) >= LEAST_CHARS_PER_EDIT * edits]
     gone = {x for x in long if any(first[y] < first[x] and abs(len(x) - len(y)) <= edits and within(x, y, edits) for y in long)}
+    worded = [x for x in first if len(x) >= LEAST_CHARS_PER_EDIT]
+    gone |= {x for x in worded if any(first[y] < first[x] and within_words(x, y) for y in worded)}
     out = []
     for doc_id, text in rows:
         lines = [] if text is None else text.split("\n")
@@ -52,5 +60,23 @@ def test_matches_all_pairs_of_lines(spark, edits):
     assert sorted(((r.doc_id, r.text, r.n_lines, r.n_lines_removed) for r in got.collect()), key=repr) == expected(rows, edits)
 
 
+def test_longer_lines_may_differ_in_more_words(spark):
+    rng = random.Random(3)
+    word = lambda: "".join(rng.choice("abcdefgh") for _ in range(rng.randrange(3, 12)))
+    rows = []
+    for n in (8, 38, 39, 40, 41, 79, 80, 81, 82, 158, 160, 163, 200):
+        base = [word() for _ in range(n)]
+        rows.append((len(rows), " ".join(base)))
+        for changed in range(1, 6):
+            for _ in range(3):
+                words = list(base)
+                for at in sorted(rng.sample(range(n), changed), reverse=True):
+                    words[at:at + 1] = rng.choice([[], [word()], [words[at], word()]])
+                # first, so that only the unchanged line can go for it, or last
+                rows.append((rng.choice([-1, 1]) * (1000 + len(rows)), " ".join(words)))
+    got = drop_near_lines(spark.createDataFrame(rows, "doc_id long, text string"))
+    assert sorted(((r.doc_id, r.text, r.n_lines, r.n_lines_removed) for r in got.collect()), key=repr) == expected(rows, 1)
+
+
 def test_no_documents(spark):
     assert drop_near_lines(spark.createDataFrame([], "doc_id long, text string")).collect() == []
