@@ -1,10 +1,10 @@
 """Finds licence notices in documents by a positional index of rare words.
 
-Which licence words are rare is counted over all documents.  Each document
-looks up its rarest licence words; the postings of the templates that hold them
-are intersected by relative position (place in the document minus place in the
-template), and the best alignment is accepted if the template's mandatory
-phrase stands there.
+Which licence words are rare is counted over all documents.  For every template
+whose mandatory phrase stands in a document, the rarest of its words there are
+looked up; their postings are intersected by relative position (place in the
+document minus place in the template), and the best alignment is accepted if the
+mandatory phrase stands there.
 """
 
 from __future__ import annotations
@@ -48,10 +48,10 @@ class Index:
         order = np.argsort(hashes)
         self.vocabulary, self.hashes = [vocabulary[i] for i in order], hashes[order]
         number = {w: i for i, w in enumerate(self.vocabulary)}
-        self.postings = defaultdict(list)
-        for t, (_, _, text) in enumerate(split):
+        self.postings = [defaultdict(list) for _ in split]
+        for postings, (_, _, text) in zip(self.postings, split):
             for at, w in enumerate(text):
-                self.postings[number[w]].append((t, at))
+                postings[number[w]].append(at)
         self.labels = [label for label, _, _ in split]
         self.phrases = [(label, split_words(phrase)) for phrase, label in phrases.items()]
         self.mandatory = [phrase for _, phrase, _ in split]
@@ -89,33 +89,54 @@ def _frequencies(shared):
     return rows
 
 
-def _align(index: Index, idf: np.ndarray, number: np.ndarray, standing: dict[int, np.ndarray]) -> tuple[int, int, float] | None:
-    """Best template for one document: its number, where it begins, and the share of rare-word weight that fits.
+def _standing(index: Index, words: hashing.Words) -> dict[int, dict[int, np.ndarray]]:
+    """For each text, the templates whose mandatory phrases stand there, and where; of phrases that begin at one word the longest counts."""
+    standing: dict[int, dict[int, np.ndarray]] = defaultdict(dict)
+    taken = np.zeros(0, np.int64)
+    by_length = defaultdict(list)
+    for t, phrase in enumerate(index.mandatory):
+        by_length[len(phrase)].append(t)
+    for length in sorted(by_length, reverse=True):
+        found = {t: places(words, index.mandatory[t]) for t in by_length[length]}
+        for t, at in found.items():
+            at = at[~np.isin(at, taken)]
+            doc = np.searchsorted(words.first, at, "right") - 1
+            for d in np.unique(doc).tolist():
+                standing[d][t] = at[doc == d] - words.first[d]
+        taken = np.concatenate([taken, *found.values()])
+    return standing
+
+
+def _align(index: Index, idf: np.ndarray, number: np.ndarray, standing: dict[int, np.ndarray]) -> list[tuple[int, int, float]]:
+    """Templates found in one document, the best first: number, where it begins, and the share of rare-word weight that fits.
 
     ``number`` has the vocabulary number of each of the document's words,
     ``standing`` where the mandatory phrases of templates stand.
     """
     known = np.flatnonzero(number >= 0)
     present = np.unique(number[known])
-    rare = present[np.argsort(-idf[present], kind="stable")[:RARE_WORDS]]
-    votes: dict[tuple[int, int], set[int]] = defaultdict(set)
-    for at in known[np.isin(number[known], rare)].tolist():
-        for t, place in index.postings[int(number[at])]:
-            if t in standing:
+    matches = []
+    for t, inside in sorted(standing.items()):
+        postings = index.postings[t]
+        own = present[np.isin(present, list(postings))]
+        rare = own[np.argsort(-idf[own], kind="stable")[:RARE_WORDS]]
+        votes: dict[int, set[int]] = defaultdict(set)
+        for at in known[np.isin(number[known], rare)].tolist():
+            for place in postings[int(number[at])]:
                 for cell in {(at - place) // (SLACK + 1), (at - place + SLACK) // (SLACK + 1)}:
-                    votes[t, cell].add(int(number[at]))
-    best = None
-    for (t, cell), found in sorted(votes.items()):
-        begin = cell * (SLACK + 1)
-        inside = standing[t]
-        length = max(place for w in found for u, place in index.postings[w] if u == t) + 1
-        if not ((inside >= begin - SLACK) & (inside < begin + length + SLACK)).any():
-            continue
-        own = [w for w in rare.tolist() if any(u == t for u, _ in index.postings[w])]
-        score = float(idf[list(found)].sum() / idf[own].sum())
-        if len(found) > 1 and (best is None or (score, len(found)) > best[2:]):
-            best = (t, max(0, begin), score, len(found))
-    return best[:3] if best and best[2] >= LEAST_SCORE else None
+                    votes[cell].add(int(number[at]))
+        best = None
+        for cell, found in sorted(votes.items()):
+            begin = cell * (SLACK + 1)
+            length = max(place for w in found for place in postings[w]) + 1
+            if len(found) < 2 or not ((inside >= begin - SLACK) & (inside < begin + length + SLACK)).any():
+                continue
+            score = float(idf[list(found)].sum() / idf[rare].sum())
+            if best is None or (score, len(found)) > best[2:]:
+                best = (t, max(0, begin), score, len(found))
+        if best and best[2] >= LEAST_SCORE:
+            matches.append(best)
+    return [m[:3] for m in sorted(matches, key=lambda m: m[2:], reverse=True)]
 
 
 def _scan(shared):
@@ -128,24 +149,20 @@ def _scan(shared):
                 at = places(words, phrase)
                 for d, x in zip((np.searchsorted(words.first, at, "right") - 1).tolist(), at.tolist()):
                     base[d].append((x - int(words.first[d]), label))
-            standing: dict[int, dict[int, np.ndarray]] = defaultdict(dict)
-            for t, phrase in enumerate(index.mandatory):
-                at = places(words, phrase)
-                doc = np.searchsorted(words.first, at, "right") - 1
-                for d in np.unique(doc).tolist():
-                    standing[d][t] = at[doc == d] - words.first[d]
+            standing = _standing(index, words)
             number = index.of_words(words) if standing else None
             out = []
             for d in range(len(part)):
                 a, b = int(words.first[d]), int(words.first[d + 1])
                 # a template without its mandatory phrase can't match, so only documents with one are aligned
-                match = _align(index, idf, number[a:b], standing[d]) if d in standing else None
-                named = {label for _, label in base.get(d, ())}
+                matches = _align(index, idf, number[a:b], standing[d]) if d in standing else []
+                match = matches[0] if matches else None
+                named = {label for _, label in base.get(d, ())} | {index.labels[t] for t, _, _ in matches}
                 out.append({
                     "n_words": b - a, "places": [{"word": x, "label": label} for x, label in sorted(base.get(d, ()))],
                     "notice": index.labels[match[0]] if match else None, "notice_word": match[1] if match else None,
                     "score": min(1.0, match[2]) if match else 0.0,
-                    "labels": sorted(named | ({index.labels[match[0]]} if match else set()))})
+                    "labels": sorted(named)})
             found = pa.array(out, FOUND)
             yield pa.RecordBatch.from_arrays([part.column(0), *found.flatten()], ["id", *[f.name for f in found.type]])
     return rows
@@ -160,7 +177,7 @@ def scan_licenses(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
     and the label), ``notice`` (label of the best template, or null),
     ``notice_word`` (about where it begins), ``score`` (share of the looked-up
     words' weight that fits the alignment; 0 without a notice) and ``labels``
-    (all of these labels, sorted).  Words are runs of letters A-Z, taken in lower
+    (those of all places and of every template found, sorted).  Words are runs of letters A-Z, taken in lower
     case, digits and non-ASCII characters.  Null texts are empty.  Other columns
     are ignored.
     """

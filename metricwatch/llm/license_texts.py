@@ -7,6 +7,30 @@ PHRASES = {
     "general public license": "gpl",
 }
 
+# Creative Commons licences: the code in their short names and links, and their full names.
+CREATIVE_COMMONS = {
+    "by": "Attribution",
+    "by-sa": "Attribution-ShareAlike",
+    "by-nd": "Attribution-NoDerivatives",
+    "by-nc": "Attribution-NonCommercial",
+    "by-nc-sa": "Attribution-NonCommercial-ShareAlike",
+    "by-nc-nd": "Attribution-NonCommercial-NoDerivatives",
+}
+
+
+def _creative_commons():
+    for code, name in CREATIVE_COMMONS.items():
+        words = code.replace("-", " ")
+        # "cc by" alone may be about a letter's copies
+        for after in (" 4 0", " 3 0", " 2 5", " 2 0", " 1 0", " license") if code == "by" else ("",):
+            yield f"cc-{code}", f"cc {words}{after}", f"Licensed under CC {code}{after or ' 4.0'}."
+        yield (f"cc-{code}", f"creative commons {name.replace('-', ' ').lower()}",
+               f"This work is licensed under a Creative Commons {name} 4.0 International License.")
+        yield f"cc-{code}", f"creativecommons org licenses {words}", f"https://creativecommons.org/licenses/{code}/4.0/"
+    yield "cc0", "cc0 1 0", "Licensed under CC0 1.0 Universal."
+    yield "cc0", "creativecommons org publicdomain zero", "https://creativecommons.org/publicdomain/zero/1.0/"
+
+
 # label, phrase that must be there, and the wording that files usually quote
 TEMPLATES = (
     ("apache-2.0", "apache license version 2 0", "Licensed under the Apache License, Version 2.0 (the License); you may not use this file "
@@ -25,4 +49,5 @@ TEMPLATES = (
     ("isc", "permission to use copy modify and", "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee "
      "is hereby granted, provided that the above copyright notice and this permission notice appear in all copies."),
     ("all-rights-reserved", "all rights reserved", "Copyright. All rights reserved."),
+    *_creative_commons(),
 )

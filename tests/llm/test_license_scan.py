@@ -36,5 +36,16 @@ def test_places_and_notices(spark):
     assert all(got[i].notice is None for i in (400, 401, 402, None))
 
 
+def test_every_notice_of_a_document_has_its_label(spark):
+    text = {label: text for label, _, text in TEMPLATES}
+    rows = [(1, "\n\n".join(text[x] for x in ("bsd", "isc", "mpl-2.0")), "bsd isc mpl-2.0"),
+            (2, "Some words.\nLicensed under CC BY-NC 4.0.", "cc-by-nc"), (3, "Text under CC BY 3.0", "cc-by"), (4, "I sent it to you and cc by mail", ""),
+            (5, "This work is licensed under a Creative Commons Attribution-ShareAlike 3.0 Unported License.", "cc-by-sa"),
+            (6, "See https://creativecommons.org/licenses/by-nc-nd/4.0/ and CC-BY-SA", "cc-by-nc-nd cc-by-sa")]
+    rows += [(10 + i, notice, label) for i, (label, _, notice) in enumerate(TEMPLATES) if label.startswith("cc")]
+    got = {r.doc_id: r.labels for r in scan_licenses(spark.createDataFrame([r[:2] for r in rows], "doc_id long, text string")).collect()}
+    assert got == {i: labels.split() for i, _, labels in rows}
+
+
 def test_no_documents(spark):
     assert scan_licenses(spark.createDataFrame([], "doc_id long, text string")).collect() == []
