@@ -106,7 +106,7 @@ def prove(rows: DataFrame, published: list[Column], received: list[Column], tree
     digests = rows.select(tree.alias("tree"), F.col(order_by).alias("id"), leaf_digest(published).alias("digest"), leaf_digest(received).alias("received"))
     leaves = tables.stored(numbered(digests, "tree", ["id", "digest", "received"]), "manifest-leaves")
     tops, levels = _climbed(leaves)
-    proved = _joined(leaves, levels, _roots(tops))
+    proved = _joined(leaves, levels, tables.stored(_roots(tops), "manifest-roots"))
     folded = F.aggregate("steps", F.col("received"), lambda digest, step: F.sha2(F.concat(step.before, digest, step.after), 256))
     siblings = F.array_join(F.transform("steps", lambda step: F.concat(step.before, step.after)), "")
     return proved.select(F.col("id").alias(order_by), F.col("digest").alias("leaf"), F.col("top").alias("subroot"), "root",
