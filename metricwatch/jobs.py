@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from metricwatch.config import DEFAULT_BAND, END_DAY, FEED_DIMENSIONS, KEY, START_DAY, VALID_FROM, VALID_TO, BandParams
 from metricwatch.functions.timecols import as_day, as_utc, day_range, floor_bucket, in_range
 from metricwatch.operators import band, scan, series
-from metricwatch.plans import backfill, coverage, drilldown, history, monitors, report
+from metricwatch.plans import backfill, coverage, drilldown, history, late, monitors, report
 from metricwatch.plans.run import run_checks
 from metricwatch.plans.store import MonitorStore, overwrite_partitions, path_exists
 from metricwatch.session import materialize, run_dir
@@ -352,6 +352,13 @@ def alert_replay(spark: SparkSession, tables_dir: str, start_day=START_DAY, end_
     return stored.where(in_range("bucket", lo, hi)).select(*band.VERDICT_COLUMNS)
 
 
+def late_alert_audit(spark: SparkSession, tables_dir: str, start_day=START_DAY, end_day=END_DAY) -> DataFrame:
+    """Alerts that the runs missed or raised wrongly because events came after their bucket had closed."""
+    t = Tables(spark, tables_dir)
+    late_feed, late_message = (read_table(spark, tables_dir, f"{name}_late_arrivals") for name in ("feed", "message"))
+    return late.late_alert_audit(t.feed, t.message, late_feed, late_message, t.slices, start_day, end_day)
+
+
 def alert_episodes(spark: SparkSession, tables_dir: str, start_day=START_DAY, end_day=END_DAY) -> DataFrame:
     t = Tables(spark, tables_dir)
     return history.alert_episodes(history.alert_replay(t.feed, t.message, t.slices, start_day, end_day))

@@ -59,12 +59,17 @@ ACKS_SCHEMA = T.StructType([
     T.StructField("acked_by", T.StringType()),
 ])
 
+# An event row with the time when the event store received it.
+RECEIVED_AT = T.StructField("received_at", T.TimestampType())
+
 SCHEMAS = {
     "feed_actions": FEED_SCHEMA,
     "message_actions": MESSAGE_SCHEMA,
     "monitor_slices": SLICES_SCHEMA,
     "alert_routes": ROUTES_SCHEMA,
     "alert_acks": ACKS_SCHEMA,
+    "feed_late_arrivals": T.StructType([RECEIVED_AT, *FEED_SCHEMA]),
+    "message_late_arrivals": T.StructType([RECEIVED_AT, *MESSAGE_SCHEMA]),
 }
 
 
