@@ -85,12 +85,11 @@ def run_backfill(tables: Tables, store: MonitorStore, start_day: date | str, end
         last = min(e, day + timedelta(days=chunk_days - 1))
         while last > day and any(day + timedelta(days=i) in done for i in range(1, (last - day).days + 1)):
             last -= timedelta(days=1)
-        store.deliver(backfill_records(tables, day, last, params))
+        chunk = [day + timedelta(days=i) for i in range((last - day).days + 1)]
+        store.deliver(backfill_records(tables, day, last, params), days=chunk)
         run_id = uuid.uuid4().hex
-        days = [(day + timedelta(days=i), run_id) for i in range((last - day).days + 1)]
-        tables.spark.createDataFrame(days, PROGRESS_SCHEMA).write.mode("append").parquet(progress_path)
+        tables.spark.createDataFrame([(d, run_id) for d in chunk], PROGRESS_SCHEMA).write.mode("append").parquet(progress_path)
         day = last + timedelta(days=1)
-    lo = F.lit(s)
-    hi = F.lit(e)
-    return (store.outbox().where((F.col("day") >= lo) & (F.col("day") <= hi))
+    # other jobs deliver to the same outbox under higher numbers
+    return (store.outbox().where(F.col("day").between(s, e) & (F.col("seq") <= report.LAST_BAND_SEQ))
             .select(*report.OUTBOX_COLUMNS))

@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from metricwatch.config import DEFAULT_BAND, KEY, BandParams
 from metricwatch.functions.timecols import as_day, day_range, in_range, utc_day
 from metricwatch.operators import band, series
+from metricwatch.plans.store import with_day_markers
 
 DAY_KEY = [*KEY, "day"]
 
@@ -35,20 +36,6 @@ def with_day(points: DataFrame) -> DataFrame:
     return points.withColumn("day", utc_day("bucket"))
 
 
-def with_day_markers(points: DataFrame, start_day: date | str, end_day: date | str) -> DataFrame:
-    """Day-tagged points plus one marker row (NULL series, NULL bucket) for
-    every day of the range.
-
-    Written with dynamic partition overwrite, the markers make every day of
-    the range replace its stored partition, also a day that no longer has any
-    point; readers drop them with ``without_markers``."""
-    spark = points.sparkSession
-    s, e = as_day(start_day), as_day(end_day)
-    days = spark.range(max(0, (e - s).days + 1)).select(F.date_add(F.lit(s), F.col("id").cast("int")).alias("day"))
-    markers = days.select(*[F.lit(None).cast(points.schema[c].dataType).alias(c) for c in points.columns if c != "day"], "day")
-    return (points if "day" in points.columns else with_day(points)).unionByName(markers)
-
-
 def without_markers(stored: DataFrame) -> DataFrame:
     return stored.where(F.col("bucket").isNotNull())
 

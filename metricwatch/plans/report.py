@@ -17,6 +17,7 @@ from metricwatch.functions.timecols import chart_label
 
 OUTBOX_COLUMNS = [*KEY, "bucket", "seq", "channel", "chat_ref", "kind", "parse_mode", "body"]
 OUTBOX_KEY = [*KEY, "bucket", "seq"]
+LAST_BAND_SEQ = 3  # text, link and chart of a band alert; other kinds of alert follow
 
 
 def _is_daily() -> F.Column:

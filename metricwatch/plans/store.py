@@ -10,11 +10,12 @@ from __future__ import annotations
 
 import uuid
 from collections.abc import Sequence
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from metricwatch.functions.timecols import utc_day
+from metricwatch.functions.timecols import as_day, utc_day
 from metricwatch.plans.report import OUTBOX_COLUMNS, OUTBOX_KEY
 from metricwatch.session import materialize
 
@@ -43,6 +44,18 @@ def overwrite_partitions(df: DataFrame, path: str, partition_cols: Sequence[str]
      .option("maxRecordsPerFile", 5_000_000).partitionBy(*partition_cols).parquet(path))
 
 
+def with_day_markers(rows: DataFrame, start_day: date | str, end_day: date | str, time_col: str = "bucket") -> DataFrame:
+    """Day-tagged rows plus one marker row (all NULL but the day) for every day of the range.
+
+    Written with dynamic partition overwrite, the markers make every day of
+    the range replace its stored partition, also a day that no longer has any
+    row; readers drop them by their missing time."""
+    s, e = as_day(start_day), as_day(end_day)
+    days = rows.sparkSession.range(max(0, (e - s).days + 1)).select(F.date_add(F.lit(s), F.col("id").cast("int")).alias("day"))
+    markers = days.select(*[F.lit(None).cast(rows.schema[c].dataType).alias(c) for c in rows.columns if c != "day"], "day")
+    return (rows if "day" in rows.columns else rows.withColumn("day", utc_day(time_col))).unionByName(markers)
+
+
 class MonitorStore:
     """Folder layout of the monitor's state tables."""
 

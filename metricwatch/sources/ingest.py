@@ -9,14 +9,15 @@ UTC day so later time filters prune whole partitions.
 
 from __future__ import annotations
 
-from datetime import datetime
+from datetime import datetime, time, timedelta
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from metricwatch.config import VALID_FROM, VALID_TO
 from metricwatch.functions.timecols import as_utc, in_range, utc_day
-from metricwatch.plans.store import overwrite_partitions
+from metricwatch.plans.store import overwrite_partitions, path_exists, with_day_markers
+from metricwatch.session import materialize
 
 
 def split_by_time(events: DataFrame, valid_from: datetime | str = VALID_FROM,
@@ -32,9 +33,22 @@ def split_by_time(events: DataFrame, valid_from: datetime | str = VALID_FROM,
 def ingest_events(spark: SparkSession, events: DataFrame, clean_path: str, quarantine_path: str,
                   valid_from: datetime | str = VALID_FROM, valid_to: datetime | str = VALID_TO) -> DataFrame:
     """Write the clean day-partitioned table and the quarantine; return the
-    clean table as stored.  A rerun replaces the same day partitions."""
+    clean table as stored.
+
+    A rerun replaces exactly the rows of its time range: a marker row without a
+    time makes each day of the range replace its partition, also a day that
+    lost all its rows, and the rest of a day that the range cuts is kept.
+    Readers drop the markers by their filter on ``time``.
+    """
     clean, rejected = split_by_time(events, valid_from, valid_to)
-    overwrite_partitions(clean, clean_path, ["day"])
+    lo, hi = as_utc(valid_from), as_utc(valid_to)
+    last = (hi - timedelta(microseconds=1)).date()
+    cut = {day for day, at in ((lo.date(), lo), (last, hi)) if at.time() != time(0)}
+    fresh = with_day_markers(clean, lo.date(), last, time_col="time")
+    if cut and path_exists(spark, clean_path):
+        rest = spark.read.schema(clean.schema).parquet(clean_path).where(F.col("day").isin(sorted(cut)) & ~in_range("time", lo, hi))
+        fresh = fresh.unionByName(materialize(rest))
+    overwrite_partitions(fresh, clean_path, ["day"])
     overwrite_partitions(rejected.withColumn("reason", F.lit("time_out_of_range")), quarantine_path, ["reason"])
     stored = spark.read.schema(clean.schema).parquet(clean_path).select(*clean.columns)
     return stored.where(in_range("time", as_utc(valid_from), as_utc(valid_to)))

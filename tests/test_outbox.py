@@ -56,6 +56,15 @@ def test_backfill_resumes_without_duplicates(spark, sf001, tmp_path):
     assert fresh.select(*OUTBOX_KEY).distinct().count() == fresh.count()
 
 
+def test_backfill_leaves_out_what_other_jobs_delivered(spark, sf001, tmp_path):
+    store = str(tmp_path / "store")
+    day = jobs.DEFAULT_AS_OF.date()
+    assert jobs.day_ago_monitor(spark, sf001, store_dir=store).count() > 0
+    shared = jobs.monitor_backfill(spark, sf001, day, day, store_dir=store).collect()
+    fresh = jobs.monitor_backfill(spark, sf001, day, day, store_dir=str(tmp_path / "fresh")).collect()
+    assert sorted(map(tuple, shared)) == sorted(map(tuple, fresh))
+
+
 @pytest.mark.parametrize("job", ["feed_event_ingest", "message_event_ingest"])
 def test_ingest_rerun_replaces_days(spark, sf0001, tmp_path, job):
     store = str(tmp_path / "store")

@@ -58,6 +58,20 @@ def test_a_reused_store_answers_for_the_asked_days(spark, tables, tmp_path):
     assert jobs.daily_ctr_history(spark, folder, "2026-11-10", "2026-11-12", store).count() == 1
 
 
+def test_ingest_replaces_exactly_its_time_range(spark, tables, tmp_path):
+    store = f"{tmp_path}/store"
+    feed = [(f"2026-11-{d:02d}T{h:02d}:00:00", "view") for d in (10, 11) for h in (6, 18)]
+    ingest = lambda rows, *span: sorted(r.time.strftime("%d %H") for r in jobs.feed_event_ingest(spark, tables(rows), *map(at, span), store_dir=store).collect())
+    month = ("2026-11-02T00:00:00", "2026-11-30T00:00:00")
+    assert ingest(feed, *month) == ["10 06", "10 18", "11 06", "11 18"]
+    # the 10th has lost its rows
+    assert ingest(feed[2:], *month) == ["11 06", "11 18"]
+    # only rows from noon to noon are replaced
+    assert ingest(feed[:2], "2026-11-10T12:00:00", "2026-11-11T12:00:00") == ["10 18"]
+    kept = spark.read.parquet(f"{store}/clean/feed_actions").where("time IS NOT NULL").collect()
+    assert sorted(r.time.strftime("%d %H") for r in kept) == ["10 18", "11 18"]
+
+
 def test_no_events(spark, tables, tmp_path):
     folder = tables([])
     assert jobs.series_bands(spark, folder, at("2026-11-12T00:05:00")).collect() == []
