@@ -42,3 +42,10 @@ def daily_alert_text(metric: Column, value: Column, deviation: Column) -> Column
 def markdown_link(caption: Column, url: Column) -> Column:
     """'[caption](url)', both inserted unchanged."""
     return F.concat(F.lit("["), caption, F.lit("]("), url, F.lit(")"))
+
+
+def silence_text(metric: Column, dimension: Column, slice_: Column, since: Column, last_value: Column, mention: Column) -> Column:
+    """'M by D=S: no events since dd-MM, HH:mm, last value V' plus ' mention'."""
+    body = F.concat(metric, F.lit(" by "), dimension, F.lit("="), slice_, F.lit(": no events since "), since,
+                    F.lit(", last value "), two_decimals(last_value))
+    return F.when(mention.isNull(), body).otherwise(F.concat(body, F.lit(" "), mention))

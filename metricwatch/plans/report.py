@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from metricwatch.config import KEY
 from metricwatch.functions.joins import bounded_broadcast
-from metricwatch.functions.text import daily_alert_text, day_ago_alert_text, intraday_alert_text, markdown_link
+from metricwatch.functions.text import daily_alert_text, day_ago_alert_text, intraday_alert_text, markdown_link, silence_text
 from metricwatch.functions.timecols import chart_label
 
 OUTBOX_COLUMNS = [*KEY, "bucket", "seq", "channel", "chat_ref", "kind", "parse_mode", "body"]
@@ -94,6 +94,13 @@ def day_ago_records(alerts: DataFrame, routes: DataFrame) -> DataFrame:
     return _route(alerts, routes).select(*KEY, "bucket", "channel", "chat_ref", F.inline(recs)).select(*OUTBOX_COLUMNS)
 
 
+def silence_records(alarms: DataFrame, routes: DataFrame) -> DataFrame:
+    """One text per silence, under the bucket it begins with."""
+    text = silence_text(F.col("metric"), F.col("dimension"), F.col("slice"), chart_label("silent_from", False), F.col("last_value"), F.col("mention"))
+    return _route(alarms, routes).select(*KEY, F.col("silent_from").alias("bucket"), "channel", "chat_ref",
+                                         F.inline(F.array(_record(6, "text", text)))).select(*OUTBOX_COLUMNS)
+
+
 def acknowledgement_state(records: DataFrame, acks: DataFrame) -> DataFrame:
     """Open and acknowledged alerts of every series with outbox records.
 

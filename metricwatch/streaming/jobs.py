@@ -18,7 +18,7 @@ from metricwatch.config import STREAM_DELAY, VALID_FROM, VALID_TO
 from metricwatch.plans.store import MonitorStore
 from metricwatch.session import run_dir
 from metricwatch.sources.tables import Tables, read_stream
-from metricwatch.streaming import alert_stream
+from metricwatch.streaming import alert_stream, quiet_stream
 from metricwatch.streaming import series_stream as ss
 
 
@@ -89,3 +89,16 @@ def stream_alerts(spark: SparkSession, tables_dir: str, valid_from=VALID_FROM, v
         t.slices, t.routes, store, valid_from, valid_to, delay, _clock(spark, clock_dir), _clock(spark, clock_dir))
     q.awaitTermination()
     return alert_stream.stream_verdicts(spark, store)
+
+
+def stream_quiet_series(spark: SparkSession, tables_dir: str, valid_from=VALID_FROM, valid_to=VALID_TO,
+                        delay: str = STREAM_DELAY, quiet: int = quiet_stream.QUIET_BUCKETS, store_dir: str | None = None,
+                        clock_dir: str | None = None) -> DataFrame:
+    """Every silence of a monitored series; its alarm is delivered to the outbox once."""
+    t = Tables(spark, tables_dir)
+    store = _store(spark, "stream_quiet_series", store_dir)
+    q = quiet_stream.start_quiet_stream(
+        read_stream(spark, tables_dir, "feed_actions"), read_stream(spark, tables_dir, "message_actions"), t.slices, t.routes,
+        store, valid_from, valid_to, delay, quiet, _clock(spark, clock_dir), _clock(spark, clock_dir))
+    q.awaitTermination()
+    return quiet_stream.stored_silences(spark, store)
