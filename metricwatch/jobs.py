@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from metricwatch.config import DEFAULT_BAND, END_DAY, FEED_DIMENSIONS, KEY, START_DAY, VALID_FROM, VALID_TO, BandParams
 from metricwatch.functions.timecols import as_day, as_utc, day_range, floor_bucket, in_range
 from metricwatch.operators import band, scan, series
-from metricwatch.plans import backfill, coverage, drilldown, history, late, monitors, report
+from metricwatch.plans import audience, backfill, coverage, drilldown, history, late, monitors, report
 from metricwatch.plans.run import run_checks
 from metricwatch.plans.store import MonitorStore, overwrite_partitions, path_exists
 from metricwatch.session import materialize, run_dir
@@ -364,6 +364,13 @@ def alert_episodes(spark: SparkSession, tables_dir: str, start_day=START_DAY, en
     return history.alert_episodes(history.alert_replay(t.feed, t.message, t.slices, start_day, end_day))
 
 
+def alert_incidents(spark: SparkSession, tables_dir: str, start_day=START_DAY, end_day=END_DAY) -> DataFrame:
+    """Alerts of all intraday series that overlap in time, joined into incidents."""
+    t = Tables(spark, tables_dir)
+    replay = materialize(history.alert_replay(t.feed, t.message, t.slices, start_day, end_day, with_ctr=False))
+    return history.alert_incidents(history.alert_episodes(replay), replay, read_table(spark, tables_dir, "alert_acks"))
+
+
 def alert_daily_summary(spark: SparkSession, tables_dir: str, start_day=START_DAY, end_day=END_DAY) -> DataFrame:
     t = Tables(spark, tables_dir)
     return history.alert_daily_summary(history.alert_replay(t.feed, t.message, t.slices, start_day, end_day))
@@ -424,6 +431,27 @@ def alert_ack_state(spark: SparkSession, tables_dir: str, start_day=START_DAY, e
     return report.acknowledgement_state(records, read_table(spark, tables_dir, "alert_acks"))
 
 
+# ------------------------------------------------------------- audience ----
+def user_sessions(spark: SparkSession, tables_dir: str, valid_from=VALID_FROM, valid_to=VALID_TO) -> DataFrame:
+    """Sessions that start in each bucket and slice, with their events and length."""
+    t = Tables(spark, tables_dir)
+    return audience.user_sessions(t.feed, t.message, t.slices, valid_from, valid_to)
+
+
+def rolling_hour_users(spark: SparkSession, tables_dir: str, start_day=START_DAY, end_day=END_DAY) -> DataFrame:
+    t = Tables(spark, tables_dir)
+    return audience.rolling_hour_users(t.feed, t.slices, start_day, end_day)
+
+
+def trending_posts(spark: SparkSession, tables_dir: str, start_day=START_DAY, end_day=END_DAY, k: int = 10) -> DataFrame:
+    return audience.trending_posts(Tables(spark, tables_dir).feed, start_day, end_day, k)
+
+
+def message_after_view(spark: SparkSession, tables_dir: str, valid_from=VALID_FROM, valid_to=VALID_TO) -> DataFrame:
+    t = Tables(spark, tables_dir)
+    return audience.message_after_view(t.message, t.feed, valid_from, valid_to)
+
+
 # ------------------------------------------------------ ingest, quality ----
 def _ingest(spark: SparkSession, tables_dir: str, name: str, valid_from, valid_to, store_dir) -> DataFrame:
     store = _store(spark, f"{name}_ingest", store_dir)

@@ -156,3 +156,25 @@ def parameter_sweep(history: DataFrame, windows: Sequence[int], widths: Sequence
         counts = counts.select("dataset", "metric", F.lit(n).cast("int").alias("n"), "a", "judged", "alerts")
         out = counts if out is None else out.unionByName(counts)
     return out
+
+
+def alert_incidents(episodes: DataFrame, replay: DataFrame, acks: DataFrame) -> DataFrame:
+    """Episodes of any intraday series that share a bucket, directly or through others, as one incident each.
+
+    An intraday episode lies within one day, so days are judged apart: an
+    incident ends where no episode that began before is still running.
+    """
+    by_start = Window.partitionBy("day").orderBy("start_bucket", "end_bucket")
+    running_to = F.max("end_bucket").over(by_start.rowsBetween(Window.unboundedPreceding, -1))
+    opens = F.when(F.col("start_bucket") <= running_to, 0).otherwise(1)
+    rows = episodes.where(F.col("metric") != "ctr").withColumn("day", utc_day("start_bucket")).withColumn("opens", opens)
+    numbered = rows.withColumn("incident", F.sum("opens").over(by_start.rowsBetween(Window.unboundedPreceding, 0)))
+    incidents = numbered.groupBy("day", "incident").agg(
+        F.min("start_bucket").alias("start_bucket"), F.max("end_bucket").alias("end_bucket"), F.count(F.lit(1)).alias("episodes"),
+        F.count_distinct(F.struct(*KEY)).alias("series"), F.sum("points").alias("alerts"))
+    alerts = replay.where((F.col("is_alert") == 1) & (F.col("metric") != "ctr")).select(*KEY, "bucket")
+    acked = acks.groupBy(*KEY, "bucket").agg(F.min("acked_at").alias("acked_at")).join(alerts, [*KEY, "bucket"], "left_semi")
+    acked = acked.groupBy("bucket").agg(F.min("acked_at").alias("acked_at")).withColumn("day", utc_day("bucket"))
+    within = F.col("bucket").between(F.col("start_bucket"), F.col("end_bucket"))
+    return (incidents.join(acked, (incidents["day"] == acked["day"]) & within, "left")
+            .groupBy("start_bucket", "end_bucket", "episodes", "series", "alerts").agg(F.min("acked_at").alias("first_acked_at")))

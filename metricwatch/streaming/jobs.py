@@ -15,10 +15,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from metricwatch.config import STREAM_DELAY, VALID_FROM, VALID_TO
+from metricwatch.plans import audience
 from metricwatch.plans.store import MonitorStore
 from metricwatch.session import run_dir
 from metricwatch.sources.tables import Tables, read_stream
-from metricwatch.streaming import alert_stream, quiet_stream
+from metricwatch.streaming import alert_stream, quiet_stream, session_stream
 from metricwatch.streaming import series_stream as ss
 
 
@@ -102,3 +103,12 @@ def stream_quiet_series(spark: SparkSession, tables_dir: str, valid_from=VALID_F
         store, valid_from, valid_to, delay, quiet, _clock(spark, clock_dir), _clock(spark, clock_dir))
     q.awaitTermination()
     return quiet_stream.stored_silences(spark, store)
+
+
+def stream_user_sessions(spark: SparkSession, tables_dir: str, valid_from=VALID_FROM, valid_to=VALID_TO,
+                         delay: str = STREAM_DELAY, store_dir: str | None = None, clock_dir: str | None = None) -> DataFrame:
+    """Sessions as they end, summed per slice and bucket in which they started."""
+    store = _store(spark, "stream_user_sessions", store_dir)
+    feed, message = (read_stream(spark, tables_dir, name) for name in ("feed_actions", "message_actions"))
+    sessions = session_stream.sessions_stream(feed, message, Tables(spark, tables_dir).slices, valid_from, valid_to, delay, _clock(spark, clock_dir))
+    return audience.sessions_by_start(_run(spark, sessions, store, "sessions"))

@@ -22,7 +22,7 @@ HEAVY = ["monitor_snapshot", "alert_replay", "alert_text", "series_bands", "day_
 def duck(tables_dir: str):
     con = duckdb.connect()
     con.execute("SET TimeZone='UTC'")
-    for t in ("feed_actions", "message_actions", "monitor_slices", "alert_routes"):
+    for t in ("feed_actions", "message_actions", "monitor_slices", "alert_routes", "alert_acks"):
         con.execute(f"CREATE VIEW {t} AS SELECT * FROM '{tables_dir}/{t}.parquet'")
     return con
 
