@@ -9,6 +9,11 @@ the few substrings that can match.  A banded edit distance decides.
 One other word costs several edits of characters, so lines are also compared word
 by word, in the same way.  Longer lines may differ in more words: one more each
 time the number of words doubles, as the keys to probe grow with its cube.
+
+Most lines resemble no other, and a few keys tell: lines that differ in ``d``
+words or fewer share two of their ``d + 2`` first words, in whatever order words are
+ranked.  The longest rank first here, as they are rare.  Only lines that share such
+a pair of words with a different line get segments.
 """
 
 from __future__ import annotations
@@ -22,6 +27,7 @@ from metricwatch.llm import tables
 EDITS = 1
 LEAST_CHARS = 20
 LEAST_CHARS_PER_EDIT = 40
+MOST_BROADCAST = 1 << 20  # hashes of lines sent to every task; more are shuffled
 LEAST_WORDS = (5, 40, 80, 160)  # words that a line needs to differ in one word, two, three and four
 
 
@@ -93,6 +99,33 @@ def _lines(docs: DataFrame, id_col: str, text_col: str, least: int) -> DataFrame
     return rows.withColumn("length", F.length("line")).where(F.col("length") >= least).withColumn("hash", F.xxhash64("line"))
 
 
+def _rare_pairs(line: Column, edits: int) -> Column:
+    """Hashes of pairs among the line's longest words, of which lines within the budgets share one.
+
+    Null for a line with too few different words to tell, which may resemble any line.
+    """
+    words = F.split(line, " ")
+    # longest first, then by hash, as one number for each word
+    rank = lambda word: F.shiftleft(-F.least(F.length(word), F.lit(1 << 14)).cast("long"), 48) + F.xxhash64(word).bitwiseAND((1 << 48) - 1)
+    ranked = F.sort_array(F.array_distinct(F.transform(words, rank)))
+    # an edit of a character changes one word, or parts or joins two
+    differ = F.greatest(_words_allowed(F.size(words)), F.lit(2 * edits))
+    top = F.slice(ranked, 1, differ + 2)
+    pairs = F.flatten(F.transform(top, lambda a, i: F.transform(F.slice(top, i + 2, differ + 2), lambda b: F.xxhash64(a, b))))
+    return F.when(F.size(ranked) >= 2 * differ + 2, pairs)
+
+
+def _similar_somewhere(lines: DataFrame, edits: int) -> DataFrame:
+    """``hash`` of the lines that may have a partner."""
+    pairs = tables.stored(lines.select("hash", _rare_pairs(F.col("line"), edits).alias("pairs")), "line-word-pairs")
+    each = pairs.select("hash", F.explode("pairs").alias("pair"))
+    shared = each.groupBy("pair").agg(F.min("hash").alias("least"), F.max("hash").alias("most")).where("least < most").select("pair")
+    found = each.join(shared, "pair", "left_semi").select("hash").union(pairs.where("pairs IS NULL").select("hash"))
+    found = tables.stored(found.distinct(), "paired-lines")
+    tables.discard(pairs)
+    return found
+
+
 def _candidates(lines: DataFrame, edits: int) -> DataFrame:
     """``hash``, ``segment`` and ``role`` for each segment that a line shares with a different line."""
     line, length, words = F.col("line"), F.col("length"), F.col("words")
@@ -106,8 +139,7 @@ def _candidates(lines: DataFrame, edits: int) -> DataFrame:
     both = F.concat(marked(_index_keys, 1), marked(_probe_keys, 2))
     parts = lines.withColumn("words", F.split("line", " ")).select("hash", F.explode(both).alias("part")).select("hash", "part.segment", "part.role")
     shared = parts.groupBy("segment").agg(F.min("hash").alias("least"), F.max("hash").alias("most"), F.bit_or("role").alias("roles"))
-    shared = tables.stored(shared.where("least < most AND roles = 3").select("segment"), "shared-segments")
-    return parts.join(shared, "segment", "left_semi").select("hash", "segment", "role").distinct()
+    return parts.join(shared.where("least < most AND roles = 3").select("segment"), "segment", "left_semi").distinct()
 
 
 def later_of_near_lines(lines: DataFrame, firsts: DataFrame, edits: int) -> DataFrame:
@@ -116,10 +148,11 @@ def later_of_near_lines(lines: DataFrame, firsts: DataFrame, edits: int) -> Data
     ``firsts`` has the place ``first`` where each ``hash`` stands first.
     """
     long = lines.where(F.col("length") >= LEAST_CHARS_PER_EDIT).select("hash", "line", "length")
-    parts = tables.stored(_candidates(long, edits), "line-candidates")
-    texts = long.join(bounded_broadcast(parts.select("hash").distinct()), "hash").groupBy("hash", "length").agg(F.min("line").alias("line"))
+    paired = _similar_somewhere(long, edits)
+    texts = long.join(bounded_broadcast(paired, MOST_BROADCAST), "hash", "left_semi").groupBy("hash", "length").agg(F.min("line").alias("line"))
     words = F.split("line", " ")
     texts = tables.stored(texts.join(firsts, "hash").select("*", _word_codes(words).alias("codes"), _words_allowed(F.size(words)).alias("allowed")), "candidate-lines")
+    parts = tables.stored(_candidates(texts.select("hash", "line", "length"), edits), "line-candidates")
     index, probe = (parts.where(F.col("role") == role).join(texts, "hash").select(
         F.col("segment").alias(f"part_{name}"), F.col("hash").alias(name), *[F.col(c).alias(f"{c}_{name}") for c in ("line", "length", "first", "codes", "allowed")])
         for name, role in (("a", 1), ("b", 2)))
@@ -128,8 +161,12 @@ def later_of_near_lines(lines: DataFrame, firsts: DataFrame, edits: int) -> Data
     alike = (F.col("a") != F.col("b")) & F.expr("least(allowed_a, allowed_b) > 0 AND levenshtein(codes_a, codes_b, least(allowed_a, allowed_b)) >= 0")
     # semi-joins: a line with thousands of near copies still gives one row
     near = lambda one, other: (F.col("part_a") == F.col("part_b")) & (F.col(f"first_{other}") < F.col(f"first_{one}")) & (alike | chars)
-    return index.join(probe, near("a", "b"), "left_semi").select(F.col("a").alias("hash")).union(
+    later = index.join(probe, near("a", "b"), "left_semi").select(F.col("a").alias("hash")).union(
         probe.join(index, near("b", "a"), "left_semi").select("b")).distinct()
+    later = tables.stored(later, "later-lines")
+    for done in (paired, texts, parts):
+        tables.discard(done)
+    return later
 
 
 def drop_near_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", edits: int = EDITS) -> DataFrame:

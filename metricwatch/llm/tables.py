@@ -20,7 +20,16 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     """
     path = run_dir(df.sparkSession, name)
     df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+    found = df.sparkSession.read.schema(df.schema).parquet(path)
+    found._stored_in = path
+    return found
+
+
+def discard(stored_table: DataFrame) -> None:
+    """Delete the files of a table that ``stored`` has returned, once everything made from it is stored as well."""
+    spark = stored_table.sparkSession
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(stored_table._stored_in)
+    path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(path, True)
 
 
 def keyed(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
