@@ -99,25 +99,26 @@ def _lines(docs: DataFrame, id_col: str, text_col: str, least: int) -> DataFrame
     return rows.withColumn("length", F.length("line")).where(F.col("length") >= least).withColumn("hash", F.xxhash64("line"))
 
 
-def _rare_pairs(line: Column, edits: int) -> Column:
-    """Hashes of pairs among the line's longest words, of which lines within the budgets share one.
+def _with_rare_pairs(lines: DataFrame, edits: int) -> DataFrame:
+    """``hash`` and ``pairs``: hashes of pairs among the line's longest words, of which lines within the budgets share one.
 
     Null for a line with too few different words to tell, which may resemble any line.
     """
-    words = F.split(line, " ")
     # longest first, then by hash, as one number for each word
     rank = lambda word: F.shiftleft(-F.least(F.length(word), F.lit(1 << 14)).cast("long"), 48) + F.xxhash64(word).bitwiseAND((1 << 48) - 1)
-    ranked = F.sort_array(F.array_distinct(F.transform(words, rank)))
+    words = lines.select("hash", F.split("line", " ").alias("words"))
     # an edit of a character changes one word, or parts or joins two
-    differ = F.greatest(_words_allowed(F.size(words)), F.lit(2 * edits))
-    top = F.slice(ranked, 1, differ + 2)
-    pairs = F.flatten(F.transform(top, lambda a, i: F.transform(F.slice(top, i + 2, differ + 2), lambda b: F.xxhash64(a, b))))
-    return F.when(F.size(ranked) >= 2 * differ + 2, pairs)
+    differ = F.greatest(_words_allowed(F.size("words")), F.lit(2 * edits))
+    # each step is used several times in the next, so Spark computes it once
+    ranked = words.select("hash", differ.alias("differ"), F.sort_array(F.array_distinct(F.transform("words", rank))).alias("ranked"))
+    most = max(len(LEAST_WORDS), 2 * edits) + 2
+    pairs = [F.when(F.col("differ") + 2 > j, F.xxhash64(F.get("ranked", F.lit(i)), F.get("ranked", F.lit(j)))) for j in range(most) for i in range(j)]
+    return ranked.select("hash", F.when(F.size("ranked") >= 2 * F.col("differ") + 2, F.array_compact(F.array(*pairs))).alias("pairs"))
 
 
 def _similar_somewhere(lines: DataFrame, edits: int) -> DataFrame:
     """``hash`` of the lines that may have a partner."""
-    pairs = tables.stored(lines.select("hash", _rare_pairs(F.col("line"), edits).alias("pairs")), "line-word-pairs")
+    pairs = tables.stored(_with_rare_pairs(lines, edits), "line-word-pairs")
     each = pairs.select("hash", F.explode("pairs").alias("pair"))
     shared = each.groupBy("pair").agg(F.min("hash").alias("least"), F.max("hash").alias("most")).where("least < most").select("pair")
     found = each.join(shared, "pair", "left_semi").select("hash").union(pairs.where("pairs IS NULL").select("hash"))
@@ -137,7 +138,8 @@ def _candidates(lines: DataFrame, edits: int) -> DataFrame:
         return F.transform(keys, lambda x: F.struct(x.alias("segment"), F.lit(role).alias("role")))
 
     both = F.concat(marked(_index_keys, 1), marked(_probe_keys, 2))
-    parts = lines.withColumn("words", F.split("line", " ")).select("hash", F.explode(both).alias("part")).select("hash", "part.segment", "part.role")
+    # runs of words are compared by the hashes of their words, each computed once
+    parts = lines.withColumn("words", F.transform(F.split("line", " "), lambda word: F.xxhash64(word))).select("hash", F.explode(both).alias("part")).select("hash", "part.segment", "part.role")
     shared = parts.groupBy("segment").agg(F.min("hash").alias("least"), F.max("hash").alias("most"), F.bit_or("role").alias("roles"))
     return parts.join(shared.where("least < most AND roles = 3").select("segment"), "segment", "left_semi").distinct()
 
