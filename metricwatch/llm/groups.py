@@ -30,13 +30,16 @@ def components(edges: DataFrame) -> DataFrame:
 
     ``edges`` has two bigint columns ``a`` and ``b``; edges may repeat or point
     to their own node.  The number of passes grows with the logarithm of the
-    longest chain.  Each pass is written to the shared folder.
+    longest chain.  Each pass is written to the shared folder, and all but the
+    last two are deleted again.
     """
     edges = tables.stored(edges.where("a <> b").select("a", "b").distinct(), "links")
-    before = None
+    before, last = None, None
     while True:
         state = edges.agg(F.count("*"), F.bit_xor(F.xxhash64("a", "b"))).first()
         if state == before or state[0] == 0:
             return edges.select(F.col("a").alias("node"), F.col("b").alias("root"))
-        before = state
+        if last is not None:
+            tables.discard(last)
+        before, last = state, edges
         edges = tables.stored(_star(_star(edges, large=True), large=False), "links")

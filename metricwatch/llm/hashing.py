@@ -18,7 +18,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-BLOCK = 1 << 21  # bytes hashed at once: bounds memory for any length of text
+BLOCK = 1 << 18  # bytes or words hashed at once: bounds memory for any length of text
 
 PORTION = 1 << 22  # bytes of text that a task works on at once
 
@@ -51,16 +51,20 @@ class Words(NamedTuple):
     hash: np.ndarray
 
 
-@lru_cache(maxsize=8)
 def _powers(base: int, n: int) -> np.ndarray:
     out = np.full(n, base, np.uint64)
     out[0] = 1
     return np.cumprod(out, dtype=np.uint64)
 
 
+@lru_cache(maxsize=4)  # one table for each base
+def _known_powers(base: int) -> np.ndarray:
+    return _powers(base, BLOCK + 1024)
+
+
 def powers(base: int, n: int) -> np.ndarray:
     """base**0 .. base**(n - 1) modulo 2**64."""
-    return _powers(base, 1 << max(10, int(n).bit_length()))[:n]
+    return _known_powers(base)[:n] if n <= BLOCK + 1024 else _powers(base, n)
 
 
 def mix(x: np.ndarray) -> np.ndarray:

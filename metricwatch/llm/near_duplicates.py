@@ -307,7 +307,8 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
         _sketches(size, percent), f"key long, id {id_type}, n long, sum1 long, sum2 long, prefix array<long>, bits binary"), "sketches")
     filled = sketches.where("n > 0")
     classes = filled.groupBy("n", "sum1", "sum2").agg(F.min("key").alias("key"))
-    chosen = classes.select("key").join(filled.select("key", "n", "prefix"), "key")
+    # a row that is there twice would count as two members of a group
+    chosen = classes.select("key").join(filled.select("key", "n", "prefix"), "key").dropDuplicates(["key"])
 
     tokens = chosen.select(F.explode("prefix").alias("token"), "key")
     # most n-grams stand in one document only: a bare count drops them before anything wider is shuffled
@@ -317,6 +318,7 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     members = tokens.join(groups, "token")
     signed = _blocks(members, "token").join(sketches.select("key", "n", "bits"), "key").select("block", "key", "n", "bits")
     families = _families(_within_blocks(signed, _related(percent)))
+    tables.discard(tokens)
 
     texts = docs.select(F.xxhash64(docs[id_col], docs[text_col]).alias("key"), docs[text_col].alias("text"))
     wide = texts.join(families.select("key"), "key", "left_semi").mapInArrow(

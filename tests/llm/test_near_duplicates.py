@@ -54,6 +54,15 @@ def test_matches_all_pairs(spark, monkeypatch, block):
         assert sorted(map(tuple, got), key=repr) == expected(rows, size, percent)
 
 
+def test_rows_that_are_there_twice(spark):
+    rng = random.Random(11)
+    bases = [[f"w{rng.randrange(60)}" for _ in range(rng.randrange(8, 13))] for _ in range(60)]
+    rows = [(i, " ".join(w for w in rng.choice(bases) if rng.random() > 0.03)) for i in range(400)]
+    docs = spark.createDataFrame(rows + rows, "doc_id long, text string")
+    got = nd.near_duplicates(docs, size=1, percent=80).select("doc_id", "n_shingles", "component_id").collect()
+    assert sorted(map(tuple, got), key=repr) == sorted(2 * expected(rows, 1, 80), key=repr)
+
+
 def test_one_document_of_each_component_stays(spark):
     words = " ".join(f"w{i}" for i in range(100))
     rows = [(3, words), (1, words + " end"), (2, words), (4, "something else"), (5, None), (6, None)]
