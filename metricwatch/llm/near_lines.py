@@ -134,14 +134,18 @@ def _candidates(lines: DataFrame, edits: int) -> DataFrame:
     long = length >= LEAST_CHARS_PER_EDIT * edits
 
     def marked(of_chars, role: int) -> Column:
-        keys = F.concat(F.when(long, F.array(*of_chars(line, length, edits))).otherwise(none), _word_keys(words, F.size(words), role))
-        return F.transform(keys, lambda x: F.struct(x.alias("segment"), F.lit(role).alias("role")))
+        return F.concat(F.when(long, F.array(*of_chars(line, length, edits))).otherwise(none), _word_keys(words, F.size(words), role))
 
-    both = F.concat(marked(_index_keys, 1), marked(_probe_keys, 2))
     # runs of words are compared by the hashes of their words, each computed once
-    parts = lines.withColumn("words", F.transform(F.split("line", " "), lambda word: F.xxhash64(word))).select("hash", F.explode(both).alias("part")).select("hash", "part.segment", "part.role")
-    shared = parts.groupBy("segment").agg(F.min("hash").alias("least"), F.max("hash").alias("most"), F.bit_or("role").alias("roles"))
-    return parts.join(shared.where("least < most AND roles = 3").select("segment"), "segment", "left_semi").distinct()
+    worded = lines.withColumn("words", F.transform(F.split("line", " "), lambda word: F.xxhash64(word)))
+    parts = lambda of_chars, role: worded.select("hash", F.explode(marked(of_chars, role)).alias("segment"))
+    index = parts(_index_keys, 1)
+    held = index.groupBy("segment").agg(F.min("hash").alias("least"), F.max("hash").alias("most"))
+    # every line finds its own segments, so another line must have one too
+    probe = parts(_probe_keys, 2).join(held, "segment").where("hash <> least OR hash <> most").select("hash", "segment").distinct()
+    probe = tables.stored(probe, "line-probes")
+    index = index.join(probe.select("segment").distinct(), "segment", "left_semi").select("hash", "segment").distinct()
+    return probe.withColumn("role", F.lit(2)).union(index.withColumn("role", F.lit(1)))
 
 
 def later_of_near_lines(lines: DataFrame, firsts: DataFrame, edits: int) -> DataFrame:
