@@ -371,6 +371,12 @@ def alert_incidents(spark: SparkSession, tables_dir: str, start_day=START_DAY, e
     return history.alert_incidents(history.alert_episodes(replay), replay, read_table(spark, tables_dir, "alert_acks"))
 
 
+def detection_drill(spark: SparkSession, tables_dir: str, start_day=START_DAY, end_day=END_DAY, factors=(0.5, 2.0)) -> DataFrame:
+    """How often the monitor would notice a sudden halving or doubling, per series and hour of day."""
+    t = Tables(spark, tables_dir)
+    return history.detection_drill(history.alert_replay(t.feed, t.message, t.slices, start_day, end_day, with_ctr=False), factors)
+
+
 def alert_daily_summary(spark: SparkSession, tables_dir: str, start_day=START_DAY, end_day=END_DAY) -> DataFrame:
     t = Tables(spark, tables_dir)
     return history.alert_daily_summary(history.alert_replay(t.feed, t.message, t.slices, start_day, end_day))

@@ -178,3 +178,15 @@ def alert_incidents(episodes: DataFrame, replay: DataFrame, acks: DataFrame) ->
     within = F.col("bucket").between(F.col("start_bucket"), F.col("end_bucket"))
     return (incidents.join(acked, (incidents["day"] == acked["day"]) & within, "left")
             .groupBy("start_bucket", "end_bucket", "episodes", "series", "alerts").agg(F.min("acked_at").alias("first_acked_at")))
+
+
+def detection_drill(replay: DataFrame, factors: Sequence[float]) -> DataFrame:
+    """How often each series would alert, per UTC hour, if a single calm point had been ``factor`` times as high.
+
+    Bands depend on earlier points only, so the changed value meets the band that the point had."""
+    calm = replay.where(F.col("low").isNotNull() & F.col("up").isNotNull() & (F.col("is_alert") == 0))
+    hour = F.floor(F.pmod(F.unix_seconds("bucket"), F.lit(86400)) / 3600).cast("int").alias("hour")
+    supposed = calm.select(*KEY, hour, "value", "low", "up", F.explode(F.array(*[F.lit(float(f)) for f in factors])).alias("factor"))
+    changed = F.col("factor") * F.col("value")
+    return supposed.groupBy(*KEY, "hour", "factor").agg(
+        F.count(F.lit(1)).alias("points"), F.count_if((changed < F.col("low")) | (changed > F.col("up"))).alias("noticed"))
