@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from metricwatch.config import DEFAULT_BAND, END_DAY, FEED_DIMENSIONS, KEY, START_DAY, VALID_FROM, VALID_TO, BandParams
 from metricwatch.functions.timecols import as_day, as_utc, day_range, floor_bucket, in_range
 from metricwatch.operators import band, scan, series
-from metricwatch.plans import audience, backfill, coverage, drilldown, history, late, monitors, report
+from metricwatch.plans import audience, backfill, coverage, drilldown, history, late, levels, monitors, report
 from metricwatch.plans.run import run_checks
 from metricwatch.plans.store import MonitorStore, overwrite_partitions, path_exists
 from metricwatch.session import materialize, run_dir
@@ -371,6 +371,21 @@ def alert_incidents(spark: SparkSession, tables_dir: str, start_day=START_DAY, e
     return history.alert_incidents(history.alert_episodes(replay), replay, read_table(spark, tables_dir, "alert_acks"))
 
 
+def crossed_slice_search(spark: SparkSession, tables_dir: str, start_day=START_DAY, end_day=END_DAY, min_share: float = 0.8) -> DataFrame:
+    """Where to look for the cause of each past alert: the narrowest slices that explain its change."""
+    t = Tables(spark, tables_dir)
+    replay = history.alert_replay(t.feed, t.message, t.slices, start_day, end_day, with_ctr=False)
+    return drilldown.crossed_slice_search(t.feed, t.message, replay, start_day, end_day, min_share)
+
+
+def level_shifts(spark: SparkSession, tables_dir: str, start_day=START_DAY, end_day=END_DAY) -> DataFrame:
+    """Days on which a monitored series moved to a lasting new level."""
+    t = Tables(spark, tables_dir)
+    points = history.series_history(t.feed, t.message, t.slices, start_day, end_day)
+    ctr = history.daily_ctr_range(t.feed, start_day, end_day)
+    return levels.level_shifts(levels.daily_levels(points, ctr, start_day, end_day))
+
+
 def detection_drill(spark: SparkSession, tables_dir: str, start_day=START_DAY, end_day=END_DAY, factors=(0.5, 2.0)) -> DataFrame:
     """How often the monitor would notice a sudden halving or doubling, per series and hour of day."""
     t = Tables(spark, tables_dir)
@@ -449,6 +464,12 @@ def rolling_hour_users(spark: SparkSession, tables_dir: str, start_day=START_DAY
     return audience.rolling_hour_users(t.feed, t.slices, start_day, end_day)
 
 
+def user_retention(spark: SparkSession, tables_dir: str, start_day=START_DAY, end_day=END_DAY) -> DataFrame:
+    """How many of a day's users come back on each later day, per monitored slice."""
+    t = Tables(spark, tables_dir)
+    return audience.user_retention(t.feed, t.slices, start_day, end_day)
+
+
 def trending_posts(spark: SparkSession, tables_dir: str, start_day=START_DAY, end_day=END_DAY, k: int = 10) -> DataFrame:
     return audience.trending_posts(Tables(spark, tables_dir).feed, start_day, end_day, k)
 

@@ -1,4 +1,4 @@
-"""How the audience behaves: sessions, rolling reach, trending posts, and what people did before they wrote."""
+"""How the audience behaves: sessions, rolling reach, return visits, trending posts, and what people did before they wrote."""
 
 from __future__ import annotations
 
@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from metricwatch.config import BUCKET_SECONDS, FEED_DIMENSIONS
-from metricwatch.functions.timecols import as_utc, bucket_start, day_range, in_range
+from metricwatch.functions.timecols import as_day, as_utc, bucket_start, day_range, in_range, utc_day
 from metricwatch.operators import series
 from metricwatch.operators.asof import last_before
 
@@ -70,6 +70,29 @@ def rolling_hour_users(feed: DataFrame, slices: DataFrame, start_day: date | str
     return merged.groupBy("dimension", "slice", "bucket").agg(F.hll_sketch_estimate(F.hll_union_agg("users")).alias("users_approx"))
 
 
+def user_retention(feed: DataFrame, slices: DataFrame, start_day: date | str, end_day: date | str) -> DataFrame:
+    """How many users of a slice and day are active again, in whatever slice, on each later day of the range.
+
+    Repeated visits are combined before any shuffle, so a user has one row per
+    slice and day there, and meets one list of all days on which they came.
+    """
+    lo, hi = day_range(start_day, end_day)
+    rows = feed.where(in_range("time", lo, hi) & F.col("user_id").isNotNull()).withColumn("day", utc_day("time"))
+    visits = sliced_rows(rows, slices, ["user_id", "day"]).distinct()
+    came = rows.select("user_id", "day").distinct().groupBy("user_id").agg(F.collect_list("day").alias("days"))
+    # the day itself counts as 0 days later, which gives the number of its users
+    seen = F.explode(F.filter(F.transform("days", lambda day: F.date_diff(day, F.col("day"))), lambda later: later >= 0))
+    counts = visits.join(came, "user_id").select("dimension", "slice", "day", seen.alias("days_later")).groupBy(
+        "dimension", "slice", "day", "days_later").agg(F.count(F.lit(1)).alias("users"))
+    by_day = counts.groupBy("dimension", "slice", "day").agg(
+        F.map_from_entries(F.collect_list(F.struct("days_later", "users"))).alias("users"))
+    users = lambda later: F.coalesce(F.try_element_at("users", later), F.lit(0).cast("long"))
+    last = F.lit(as_day(end_day))
+    return by_day.where(F.col("day") < last).select(
+        "*", F.explode(F.sequence(F.lit(1), F.date_diff(last, F.col("day")))).alias("days_later")).select(
+        "dimension", "slice", "day", "days_later", users(F.lit(0)).alias("users"), users(F.col("days_later")).alias("returned"))
+
+
 def trending_posts(feed: DataFrame, start_day: date | str, end_day: date | str, k: int) -> DataFrame:
     """The posts with the most users in each bucket, and how many ranks they rose since the bucket before.
 

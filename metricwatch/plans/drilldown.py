@@ -20,14 +20,15 @@ meet the alert table a second time.
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
-from datetime import datetime, timedelta
+from datetime import date, datetime, timedelta
+from itertools import combinations
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from metricwatch.config import BUCKET_SECONDS, DEFAULT_BAND, FEED_DIMENSIONS, KEY, MESSAGE_DIMENSIONS, BandParams
 from metricwatch.functions.joins import bounded_broadcast
-from metricwatch.functions.timecols import bucket_start, in_range
+from metricwatch.functions.timecols import bucket_start, day_range, in_range, utc_day
 from metricwatch.operators import band, scan, series
 from metricwatch.session import materialize
 
@@ -60,6 +61,23 @@ def alerts_with_previous_bucket(series_today: DataFrame, params: BandParams = DE
             .select(*KEY, "bucket", "prev_bucket", "value", "prev_value"))
 
 
+def _at_both_buckets(parts: DataFrame, alerts: DataFrame, measures: Mapping[str, Column], part: Sequence[str],
+                     source: DataFrame | None = None) -> DataFrame:
+    """``part_value`` and ``part_prev_value``: the alert's metric over each part
+    of its slice, in its own bucket and in that of the point before."""
+    picked = F.lit(None).cast("double")
+    for name in measures:
+        picked = F.when(F.col("metric") == name, F.col(f"m_{name}").cast("double")).otherwise(picked)
+    roles = alerts.select("*", F.explode(F.array(
+        F.struct(F.col("bucket").alias("at"), F.lit(True).alias("is_current")),
+        F.struct(F.col("prev_bucket").alias("at"), F.lit(False).alias("is_current")))).alias("r"))
+    roles = bounded_broadcast(roles.select("*", "r.*").drop("r"), source=source)
+    joined = parts.withColumnRenamed("bucket", "at").join(roles, ["dimension", "slice", "at"])
+    return joined.groupBy(*KEY, "bucket", "prev_bucket", "value", "prev_value", *part).agg(
+        F.coalesce(F.sum(F.when(F.col("is_current"), picked)), F.lit(0.0)).alias("part_value"),
+        F.coalesce(F.sum(F.when(~F.col("is_current"), picked)), F.lit(0.0)).alias("part_prev_value"))
+
+
 def contribution(rows: DataFrame, alerts: DataFrame, slices: DataFrame, dataset: str,
                  dimensions: Sequence[str], measures: Mapping[str, Column]) -> DataFrame:
     """Split each alert of ``dataset`` by the other dimensions' values.
@@ -87,18 +105,7 @@ def contribution(rows: DataFrame, alerts: DataFrame, slices: DataFrame, dataset:
     parts = fanned.groupBy("dimension", "slice", "bucket", "other_dimension", "other_value").agg(
         *[m.alias(f"m_{name}") for name, m in measures.items()])
 
-    picked = F.lit(None).cast("double")
-    for name in measures:
-        picked = F.when(F.col("metric") == name, F.col(f"m_{name}").cast("double")).otherwise(picked)
-    roles = alerts.select("*", F.explode(F.array(
-        F.struct(F.col("bucket").alias("at"), F.lit(True).alias("is_current")),
-        F.struct(F.col("prev_bucket").alias("at"), F.lit(False).alias("is_current")))).alias("r"))
-    roles = bounded_broadcast(roles.select("*", "r.*").drop("r"), source=slices)
-    joined = parts.withColumnRenamed("bucket", "at").join(roles, ["dimension", "slice", "at"])
-    keys = [*KEY, "bucket", "prev_bucket", "value", "prev_value", "other_dimension", "other_value"]
-    out = joined.groupBy(*keys).agg(
-        F.coalesce(F.sum(F.when(F.col("is_current"), picked)), F.lit(0.0)).alias("part_value"),
-        F.coalesce(F.sum(F.when(~F.col("is_current"), picked)), F.lit(0.0)).alias("part_prev_value"))
+    out = _at_both_buckets(parts, alerts, measures, ["other_dimension", "other_value"], source=slices)
     out = out.where((F.col("part_value") != 0) | (F.col("part_prev_value") != 0))
     change = F.col("value") - F.col("prev_value")
     return out.withColumns({
@@ -132,3 +139,56 @@ def slice_contribution_at(feed: DataFrame, message: DataFrame, slices: DataFrame
                         _feed_measures()).unionByName(
         contribution(alert_rows(message_today), alerts, slices, "message", MESSAGE_DIMENSIONS,
                      _message_measures()))
+
+
+def _crossed_values(dimensions: Sequence[str]) -> Column:
+    """Every choice of a row's values that holds its own slice: the chosen
+    values, NULL for the others, and how many they are.  NULL is no value."""
+    choices = []
+    for n in range(1, len(dimensions) + 1):
+        for chosen in combinations(dimensions, n):
+            values = [(F.col(d) if d in chosen else F.lit(None)).cast("string").alias(d) for d in dimensions]
+            known = F.col("dimension").isin(*chosen)
+            for d in chosen:
+                known &= F.col(d).isNotNull()
+            choices.append(F.when(known, F.struct(*values, F.lit(n).alias("n_values"))))
+    return F.inline(F.array_compact(F.array(*choices)))
+
+
+def _explaining_slices(events: DataFrame, alerts: DataFrame, dataset: str, measures: Mapping[str, Column], min_share: float) -> DataFrame:
+    alerts = alerts.where(F.col("dataset") == dataset)
+    needed = bounded_broadcast(alerts.select(
+        "dimension", "slice", F.explode(F.array("bucket", "prev_bucket")).alias("bucket")).distinct())
+    pairs = F.array(*[F.struct(F.lit(d).alias("dimension"), F.col(d).alias("slice")) for d in FEED_DIMENSIONS])
+    counted = ["user_id", *[c for c in ("action", "reciever_id") if c in events.columns]]
+    rows = events.select(bucket_start("time").alias("bucket"), *counted, *FEED_DIMENSIONS, F.inline(pairs)).join(
+        needed, ["dimension", "slice", "bucket"], "left_semi")
+    crossed = rows.select("dimension", "slice", "bucket", *counted, _crossed_values(FEED_DIMENSIONS))
+    parts = crossed.groupBy("dimension", "slice", "bucket", *FEED_DIMENSIONS).agg(
+        *[m.alias(f"m_{name}") for name, m in measures.items()])
+    change = (F.col("part_value") - F.col("part_prev_value")) / (F.col("value") - F.col("prev_value"))
+    found = _at_both_buckets(parts, alerts, measures, FEED_DIMENSIONS).withColumn("share", change)
+    return found.where(F.col("share") >= min_share).select(*KEY, "bucket", *FEED_DIMENSIONS, "share")
+
+
+def crossed_slice_search(feed: DataFrame, message: DataFrame, replay: DataFrame, start_day: date | str, end_day: date | str,
+                         min_share: float) -> DataFrame:
+    """For every intraday alert of a replay, the narrowest combinations of os,
+    country and source that account for at least ``min_share`` of its change.
+
+    Only events of the alerts' slices and buckets are crossed.  A combination
+    goes if it is part of a longer one that explains the alert as well: each
+    found one also names all its parts, and what is named so is not the narrowest.
+    """
+    by_day = Window.partitionBy(*KEY, utc_day("bucket")).orderBy("bucket")
+    moved = (F.col("is_alert") == 1) & (F.col("value") != F.col("prev_value")) & (F.col("metric") != "ctr")
+    alerts = materialize(replay.withColumn("prev_bucket", F.lag("bucket").over(by_day)).where(moved).select(
+        *KEY, "bucket", "prev_bucket", "value", "prev_value"))
+    within = in_range("time", *day_range(start_day, end_day))
+    found = _explaining_slices(feed.where(within), alerts, "feed", _feed_measures(), min_share).unionByName(
+        _explaining_slices(message.where(within), alerts, "message", _message_measures(), min_share))
+    n_values = sum(F.col(d).isNotNull().cast("int") for d in FEED_DIMENSIONS)
+    named = found.withColumn("n_found", n_values).select(*KEY, "bucket", "share", "n_found", _crossed_values(FEED_DIMENSIONS))
+    itself = F.col("n_values") == F.col("n_found")
+    return named.groupBy(*KEY, "bucket", *FEED_DIMENSIONS).agg(
+        F.max(F.when(itself, F.col("share"))).alias("share"), F.every(itself).alias("narrowest")).where("narrowest").drop("narrowest")
