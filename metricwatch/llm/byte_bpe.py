@@ -13,6 +13,7 @@ import base64
 import heapq
 import os
 from collections.abc import Iterator
+from itertools import islice
 
 import numpy as np
 import pyarrow as pa
@@ -22,14 +23,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType, StructField, StructType
 
 from metricwatch.llm import tables
-from metricwatch.llm.hashing import ranges
+from metricwatch.llm.hashing import portions, ranges
 
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 RANKS_FILE = "byte_bpe_50k.tiktoken"
 
 LONGEST_ROW = 128  # bytes; a matrix would take quadratic time for longer pieces
 PIECES_KEPT = 1 << 18  # pieces whose ids a task remembers
-ROWS_AT_ONCE = 256
 MATRIX_CELLS = 1 << 19
 NONE = np.int32(2**31 - 1)
 
@@ -175,7 +175,7 @@ class ByteBpe:
             found = self.split(text)
             counts.append(len(found))
             pieces.append(np.fromiter((number.setdefault(p, len(number)) for p in found), np.int64, len(found)))
-        if new := [p.encode() for p in list(number)[known:]]:
+        if new := [p.encode() for p in islice(number, known, None)]:
             made = self.encode_pieces(new)
             self.ids = np.concatenate([self.ids, *made])
             self.first = np.concatenate([self.first, self.first[-1] + np.cumsum([len(x) for x in made])])
@@ -188,23 +188,19 @@ class ByteBpe:
 def _encode(tables_shared):
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         bpe = ByteBpe(*tables_shared.value)
-        for batch in batches:
-            for at in range(0, len(batch), ROWS_AT_ONCE):
-                part = batch.slice(at, ROWS_AT_ONCE)
-                ids, first = bpe.encode([t or "" for t in part.column(1).to_pylist()])
-                packed = [ids[a:b].astype("<u4").tobytes() for a, b in zip(first[:-1], first[1:])]
-                yield pa.RecordBatch.from_arrays([part.column(0), pa.array(np.diff(first)), pa.array(packed, pa.binary())], ["id", "n_tokens", "ids"])
+        for part in portions(batches, 1):
+            ids, first = bpe.encode([t or "" for t in part.column(1).to_pylist()])
+            packed = [ids[a:b].astype("<u4").tobytes() for a, b in zip(first[:-1], first[1:])]
+            yield pa.RecordBatch.from_arrays([part.column(0), pa.array(np.diff(first)), pa.array(packed, pa.binary())], ["id", "n_tokens", "ids"])
     return rows
 
 
 def _decode(tokens_shared):
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         token = tokens_shared.value.__getitem__
-        for batch in batches:
-            for at in range(0, len(batch), ROWS_AT_ONCE):
-                part = batch.slice(at, ROWS_AT_ONCE)
-                texts = [b"".join(map(token, np.frombuffer(ids or b"", "<u4").tolist())) for ids in part.column(part.num_columns - 1).to_pylist()]
-                yield pa.RecordBatch.from_arrays([*part.columns, pa.array(texts, pa.binary())], [*part.schema.names, "decoded"])
+        for part in portions(batches, -1):
+            texts = [b"".join(map(token, np.frombuffer(ids or b"", "<u4").tolist())) for ids in part.column(part.num_columns - 1).to_pylist()]
+            yield pa.RecordBatch.from_arrays([*part.columns, pa.array(texts, pa.binary())], [*part.schema.names, "decoded"])
     return rows
 
 

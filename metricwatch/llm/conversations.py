@@ -29,7 +29,7 @@ def maximal_conversations(turns: DataFrame) -> DataFrame:
     """``conv`` of the conversations that are no prefix of another; of equal ones, the smallest."""
     hashed = tables.stored(_hashed_turns(turns).select("conv", "place", "h1", "h2"), "prefixes")
     whole = hashed.groupBy("conv").agg(F.max(F.struct("place", "h1", "h2")).alias("end")).select("conv", "end.*")
-    prefixes = hashed.join(whole.select(F.col("conv").alias("of"), F.col("place").alias("length")), F.col("conv").eqNullSafe(F.col("of")))
+    prefixes = hashed.join(whole.select(F.col("conv").alias("of"), F.col("place").alias("length")), F.col("conv") == F.col("of"))
     shorter = prefixes.where("place < length").select("place", "h1", "h2").distinct()
     return whole.join(shorter, ["place", "h1", "h2"], "left_anti").groupBy("place", "h1", "h2").agg(F.min("conv").alias("conv")).select("conv")
 
@@ -42,18 +42,22 @@ def render_conversations(turns: DataFrame, conv_col: str = "conv_id", turn_col:
     role in markers, the text and an end marker.  Markers inside a text are split
     by a space, so that a text can't pretend to be a turn.  Turns are ordered by
     number, then role and text; a turn that is there twice counts once.  A null
-    role is rendered as ``unknown`` and a null text as empty.  Turns without a
-    conversation id count as one conversation; if it equals another, the other
-    stays.  Other columns are ignored.
+    role is rendered as ``unknown`` and a null text as empty.  A turn without a
+    conversation id is a conversation of its own; it goes if one with an id
+    begins with it.  Other columns are ignored.
     """
-    rows = turns.select(turns[conv_col].alias("conv"), turns[turn_col].alias("turn"), turns[role_col].alias("role"), turns[text_col].alias("text"))
+    conv, turn, role, text = turns[conv_col], turns[turn_col], turns[role_col], turns[text_col]
+    alone = F.when(conv.isNull(), F.xxhash64(turn.isNull(), turn, role.isNull(), role, text))  # a hash leaves out nulls
+    # conversations with an id are the smaller ones
+    named = F.struct(conv.isNull().alias("no_id"), conv.alias("id"), alone.alias("alone"))
+    rows = turns.select(named.alias("conv"), turn.alias("turn"), role.alias("role"), text.alias("text"))
     kept = maximal_conversations(rows).select(F.col("conv").alias("of"))
     safe = F.replace(F.replace(F.coalesce("text", F.lit("")), F.lit(OPEN), F.lit("< |")), F.lit(CLOSE), F.lit("| >"))
     line = F.concat(F.lit(OPEN), F.coalesce("role", F.lit("unknown")), F.lit(f"{CLOSE}\n"), safe, F.lit(f"\n{OPEN}end{CLOSE}\n"))
     number = F.coalesce(F.col("turn"), F.lit(2**63 - 1)).alias("turn")
-    own = rows.distinct().join(kept, F.col("conv").eqNullSafe(F.col("of")), "left_semi")
+    own = rows.distinct().join(kept, F.col("conv") == F.col("of"), "left_semi")
     told = own.groupBy("conv").agg(F.array_sort(F.collect_list(F.struct(number, "role", "text", line.alias("line")))).alias("turns"))
-    return told.select(F.col("conv").alias(conv_col), F.size("turns").cast("long").alias("n_turns"),
+    return told.select(F.col("conv.id").alias(conv_col), F.size("turns").cast("long").alias("n_turns"),
                        F.array_join(F.transform("turns", lambda t: t.line), "").alias("rendered"))
 
 

@@ -197,14 +197,16 @@ def drop_near_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     # the sorted places become one flag per line
     before = lambda i: F.coalesce(F.get("_at", i - 1), F.lit(-1))
     flags = F.flatten(F.transform("_at", lambda at, i: F.concat(F.array_repeat(F.lit(False), at - before(i) - 1), F.array(F.lit(True)))))
-    marked = places.select("_of", flags.alias("_stays"))
-    text = F.col(text_col)
-    joined = docs.join(marked, F.xxhash64(docs[id_col], docs[text_col]) == marked["_of"], "left").withColumn("_lines", F.split(text, "\n"))
-    kept = F.filter("_lines", lambda line, i: (F.length(line) < LEAST_CHARS) | F.coalesce(F.get("_stays", i), F.lit(False)))
+    marked = places.select("_of", flags.alias("stays"))
+    # a row is kept as one value, so that its columns may have any name
+    rows = docs.select(F.struct(*[docs[c] for c in docs.columns]).alias("row"), F.xxhash64(docs[id_col], docs[text_col]).alias("key"))
+    text = F.col("row")[text_col]
+    joined = rows.join(marked, F.col("key") == F.col("_of"), "left").withColumn("lines", F.split(text, "\n"))
+    kept = F.filter("lines", lambda line, i: (F.length(line) < LEAST_CHARS) | F.coalesce(F.get("stays", i), F.lit(False)))
     count = lambda lines: F.when(text.isNull(), 0).otherwise(F.size(lines)).cast("long")
-    done = joined.withColumn("_kept", kept)
-    others = [F.array_join("_kept", "\n").alias(c) if c == text_col else F.col(c) for c in docs.columns if c not in ("n_lines", "n_lines_removed")]
-    return done.select(*others, count("_lines").alias("n_lines"), (count("_lines") - count("_kept")).alias("n_lines_removed"))
+    done = joined.withColumn("kept", kept)
+    others = [(F.array_join("kept", "\n") if c == text_col else F.col("row")[c]).alias(c) for c in docs.columns if c not in ("n_lines", "n_lines_removed")]
+    return done.select(*others, count("lines").alias("n_lines"), (count("lines") - count("kept")).alias("n_lines_removed"))
 
 
 def deduplicated_lines(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -26,3 +26,9 @@ def test_keeps_what_no_longer_conversation_begins_with(spark):
 
 def test_no_turns(spark):
     assert render_conversations(spark.createDataFrame([], "conv_id long, turn long, role string, text string")).collect() == []
+
+
+def test_turns_without_an_id_stand_alone(spark):
+    turns = [(None, 0, "user", "hi"), (None, 0, "user", "hi"), (None, 5, "user", "bye"), (None, 7, "user", "bye"), (None, None, None, None), (1, 0, "user", "hi"), (1, 1, "user", "so")]
+    got = render_conversations(spark.createDataFrame(turns, "conv_id long, turn long, role string, text string")).collect()
+    assert sorted((r.conv_id or 0, r.n_turns, r.rendered.split("\n")[1]) for r in got) == [(0, 1, ""), (0, 1, "bye"), (1, 2, "hi")]

@@ -54,9 +54,10 @@ def test_matches_all_pairs_of_lines(spark, edits):
 
     rows = [(i, "\n".join(line() for _ in range(rng.randrange(1, 8)))) for i in range(60)]
     rows += [(70, None), (71, ""), (72, "\n\n"), (None, rows[4][1]), rows[5]]
-    docs = spark.createDataFrame(rows, "doc_id long, text string").selectExpr("*", "'x' AS hash", "0 AS at", "7 AS line")
+    docs = spark.createDataFrame(rows, "doc_id long, text string").selectExpr("*", "'x' AS hash", "0 AS at", "7 AS line", "8 AS lines", "9 AS stays", "1 AS row", "2 AS `key`")
     got = drop_near_lines(docs, edits=edits)
-    assert got.columns == ["doc_id", "text", "hash", "at", "line", "n_lines", "n_lines_removed"]
+    assert got.columns == [*docs.columns, "n_lines", "n_lines_removed"]
+    assert {tuple(r[2:9]) for r in got.collect()} == {("x", 0, 7, 8, 9, 1, 2)}
     assert sorted(((r.doc_id, r.text, r.n_lines, r.n_lines_removed) for r in got.collect()), key=repr) == expected(rows, edits)
 
 
