@@ -69,6 +69,11 @@ def _words_allowed(n: Column) -> Column:
     return sum(F.when(n >= least, 1).otherwise(0) for least in LEAST_WORDS)
 
 
+def _told_by_words(n: Column, edits: int) -> Column:
+    """Whether lines within ``edits`` edits of a line of ``n`` words are within its budget of words as well: each edit changes two words at most."""
+    return _words_allowed(n - edits) >= 2 * edits
+
+
 def _word_keys(words: Column, n: Column, role: int) -> Column:
     """Runs of words that are segments of the line (role 1) or may equal one of an equally long or shorter line (role 2)."""
     none = F.array().cast("array<struct<edits: int, shorter: int, i: int, moved: int>>")
@@ -131,7 +136,7 @@ def _candidates(lines: DataFrame, edits: int) -> DataFrame:
     """``hash``, ``segment`` and ``role`` for each segment that a line shares with a different line."""
     line, length, words = F.col("line"), F.col("length"), F.col("words")
     none = F.array().cast("array<long>")
-    long = length >= LEAST_CHARS_PER_EDIT * edits
+    long = (length >= LEAST_CHARS_PER_EDIT * edits) & ~_told_by_words(F.size(words), edits)
 
     def marked(of_chars, role: int) -> Column:
         return F.concat(F.when(long, F.array(*of_chars(line, length, edits))).otherwise(none), _word_keys(words, F.size(words), role))
@@ -157,9 +162,12 @@ def later_of_near_lines(lines: DataFrame, firsts: DataFrame, edits: int) -> Data
     paired = _similar_somewhere(long, edits)
     texts = long.join(bounded_broadcast(paired, MOST_BROADCAST), "hash", "left_semi").groupBy("hash", "length").agg(F.min("line").alias("line"))
     words = F.split("line", " ")
-    texts = tables.stored(texts.join(firsts, "hash").select("*", _word_codes(words).alias("codes"), _words_allowed(F.size(words)).alias("allowed")), "candidate-lines")
+    texts = tables.stored(texts.join(firsts, "hash").select("*", _word_codes(words).alias("codes"), _words_allowed(F.size(words)).alias("allowed"),
+                                                          _told_by_words(F.size(words), edits).alias("wordy")), "candidate-lines")
     parts = tables.stored(_candidates(texts.select("hash", "line", "length"), edits), "line-candidates")
-    index, probe = (parts.where(F.col("role") == role).join(texts, "hash").select(
+    # the codes are enough for a line with many words, so its text isn't shuffled
+    compared = texts.withColumn("line", F.when(~F.col("wordy"), F.col("line")))
+    index, probe = (parts.where(F.col("role") == role).join(compared, "hash").select(
         F.col("segment").alias(f"part_{name}"), F.col("hash").alias(name), *[F.col(c).alias(f"{c}_{name}") for c in ("line", "length", "first", "codes", "allowed")])
         for name, role in (("a", 1), ("b", 2)))
     chars = (F.least("length_a", "length_b") >= LEAST_CHARS_PER_EDIT * edits) & (F.levenshtein("line_a", "line_b", edits) > 0)
