@@ -7,6 +7,8 @@ from pyspark.sql import functions as F
 
 from metricwatch.session import run_dir
 
+DELETE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
 
 def read(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{tables_dir.rstrip('/')}/{name}.parquet")
@@ -16,10 +18,16 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     """Write ``df`` once below ``spark.checkpoint.dir`` and read it back.
 
     Later passes read the files instead of computing ``df`` again, and the
-    loss of an executor costs nothing that was written.
+    loss of an executor costs nothing that was written.  So nobody needs the
+    shuffled rows behind them: Spark deletes these as soon as all is written.
     """
-    path = run_dir(df.sparkSession, name)
-    df.write.parquet(path)
+    path, conf = run_dir(df.sparkSession, name), df.sparkSession.conf
+    usual = conf.get(DELETE_SHUFFLES, None)
+    conf.set(DELETE_SHUFFLES, "true")
+    try:
+        df.write.parquet(path)
+    finally:
+        conf.unset(DELETE_SHUFFLES) if usual is None else conf.set(DELETE_SHUFFLES, usual)
     found = df.sparkSession.read.schema(df.schema).parquet(path)
     found._stored_in = path
     return found
