@@ -48,6 +48,15 @@ TEMPLATES = (
      "was not distributed with this file, You can obtain one at"),
     ("isc", "permission to use copy modify and", "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee "
      "is hereby granted, provided that the above copyright notice and this permission notice appear in all copies."),
+    ("lgpl-notice", "gnu lesser general public license", "This library is free software; you can redistribute it and/or modify it under the terms of the "
+     "GNU Lesser General Public License as published by the Free Software Foundation"),
+    ("agpl-notice", "gnu affero general public license", "This program is free software: you can redistribute it and/or modify it under the terms of the "
+     "GNU Affero General Public License as published by the Free Software Foundation"),
+    ("epl-2.0", "eclipse public license 2 0", "This program and the accompanying materials are made available under the terms of the Eclipse Public License 2.0"),
+    ("boost-1.0", "boost software license", "Distributed under the Boost Software License, Version 1.0."),
+    ("zlib", "in no event will the authors be held liable", "This software is provided as-is, without any express or implied warranty. In no event will the "
+     "authors be held liable for any damages arising from the use of this software."),
+    ("unlicense", "free and unencumbered software", "This is free and unencumbered software released into the public domain."),
     ("all-rights-reserved", "all rights reserved", "Copyright. All rights reserved."),
     *_creative_commons(),
 )

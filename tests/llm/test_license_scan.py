@@ -47,5 +47,13 @@ def test_every_notice_of_a_document_has_its_label(spark):
     assert got == {i: labels.split() for i, _, labels in rows}
 
 
+def test_each_wording_is_told_from_its_relatives(spark):
+    wordings = [(i, f"Some words before.\n{text}\nAnd after.", label) for i, (label, _, text) in enumerate(TEMPLATES)
+                if label in ("lgpl-notice", "agpl-notice", "epl-2.0", "boost-1.0", "zlib", "unlicense")]
+    got = {r.doc_id: r for r in scan_licenses(spark.createDataFrame([w[:2] for w in wordings], "doc_id long, text string")).collect()}
+    for i, _, label in wordings:
+        assert got[i].notice == label and set(got[i].labels) == {label} | {x.label for x in got[i].places}
+
+
 def test_no_documents(spark):
     assert scan_licenses(spark.createDataFrame([], "doc_id long, text string")).collect() == []
