@@ -23,6 +23,7 @@ from metricwatch.config import BUCKET_SECONDS, KEY, STREAM_DELAY, VALID_FROM, VA
 from metricwatch.functions.timecols import as_utc, utc_day
 from metricwatch.plans import report
 from metricwatch.plans.store import MonitorStore
+from metricwatch.session import rocksdb_state
 from metricwatch.streaming import series_stream as ss
 from metricwatch.streaming.alert_stream import _append_new
 
@@ -112,7 +113,8 @@ def start_quiet_stream(feed: DataFrame, message: DataFrame, slices: DataFrame, r
          .foreachBatch(lambda df, _batch_id: deliver_batch(df, store, routes)))
     if available_now:
         w = w.trigger(availableNow=True)
-    return w.start()
+    with rocksdb_state(feed.sparkSession):
+        return w.start()
 
 
 def stored_silences(spark: SparkSession, store: MonitorStore) -> DataFrame:
