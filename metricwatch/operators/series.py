@@ -3,9 +3,8 @@
 One pass per event table: each event is fanned out to the (dimension, slice)
 pairs it belongs to (one per dimension, never crossed), kept only where the
 pair is monitored, and aggregated once per (bucket, dimension, slice) for all
-metrics together.  Exact distinct users use Spark's two-phase distinct
-aggregation, which first shuffles on (bucket, slice, user_id) and so spreads
-a hot slice over many tasks.  The result is unpivoted into the long series
+metrics together.  For exact distinct users the events are dealt out by user
+and bucket, which spreads a hot slice over many tasks.  The result is unpivoted into the long series
 table ``(dataset, metric, dimension, slice, bucket, value)``.
 """
 
@@ -13,7 +12,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from metricwatch.config import FEED_DIMENSIONS, MESSAGE_DIMENSIONS
@@ -65,16 +64,26 @@ def _unpivot(agg: DataFrame, dataset: str, metrics: Sequence[tuple[str, Column,
                        F.col(time_col).alias("bucket"), "value")
 
 
+def with_first_rows(rows: DataFrame, dimensions: Sequence[str]) -> DataFrame:
+    """``first_<dimension>``: whether a row is the first of its user, bucket and
+    value.  Each distinct user of a slice has one such row, so they are counted
+    without a table of all users in a task's memory."""
+    seen = {d: F.row_number().over(Window.partitionBy("user_id", "bucket", d).orderBy(d)) == 1 for d in dimensions}
+    return rows.repartition("user_id", "bucket").withColumns({f"first_{d}": first for d, first in seen.items()})
+
+
 def feed_slice_aggregates(feed_rows: DataFrame, slices: DataFrame, time_col: Column | None = None) -> DataFrame:
     """Per (bucket, dimension, slice): distinct users, likes, views and whether
     any like or view row exists.  ``feed_rows`` is already time-filtered."""
     bucket = bucket_start("time") if time_col is None else time_col
-    rows = slice_rows(feed_rows.withColumn("bucket", bucket), slices, "feed", FEED_DIMENSIONS,
-                      ["bucket", "user_id", "action"])
+    rows = feed_rows.select(bucket.alias("bucket"), "user_id", "action", *FEED_DIMENSIONS)
+    rows = slice_rows(with_first_rows(rows, FEED_DIMENSIONS), slices, "feed", FEED_DIMENSIONS,
+                      ["bucket", "user_id", "action", *[f"first_{d}" for d in FEED_DIMENSIONS]])
+    is_first = F.coalesce(*[F.when(F.col("dimension") == d, F.col(f"first_{d}")) for d in FEED_DIMENSIONS])
     is_like = F.col("action") == "like"
     is_view = F.col("action") == "view"
     return rows.groupBy("bucket", "dimension", "slice").agg(
-        F.count_distinct("user_id").alias("users"),
+        F.count(F.when(is_first, F.col("user_id"))).alias("users"),
         F.count(F.when(is_like, F.col("user_id"))).alias("likes"),
         F.count(F.when(is_view, F.col("user_id"))).alias("views"),
         F.max(is_like).alias("has_like"),

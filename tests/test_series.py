@@ -118,3 +118,19 @@ def test_action_slice_series(spark):
             (ts(10, 3), 1, 1, "like", " iOS", "Russia", "c", "ads")]
     got = series.action_slice_series(scan.closed_buckets_today(feed(spark, rows), ts(11, 0)), "like", "os", "iOS")
     assert [r.value for r in got.collect()] == [1.0]
+
+
+def test_users_are_counted_once_per_slice_without_grouping_by_user(spark):
+    at, later = ts(12, 0), ts(12, 20)
+    feed = spark.createDataFrame([
+        (at, 1, 1, "view", "iOS", "Russia", None, "ads"), (at, 1, 2, "like", "iOS", "Belarus", None, "ads"),
+        (at, 1, 2, "like", "Android", "Russia", None, "ads"), (at, 2, 1, "view", "iOS", None, None, "ads"),
+        (at, None, 1, "view", "iOS", "Russia", None, "ads"), (later, 1, 1, "view", "iOS", "Russia", None, "ads"),
+    ], FEED_SCHEMA)
+    slices = spark.createDataFrame([("feed", "user", "os", "iOS"), ("feed", "user", "os", "Android"), ("feed", "user", "country", "Russia")],
+                                   "dataset string, metric string, dimension string, slice string")
+    got = series.feed_series(feed, slices)
+    assert {(r.slice, r.bucket.minute): r.value for r in got.collect()} == {
+        ("iOS", 0): 2, ("Android", 0): 1, ("Russia", 0): 1, ("iOS", 15): 1, ("Russia", 15): 1}
+    plan = got._jdf.queryExecution().executedPlan().toString()
+    assert not [line for line in plan.splitlines() if "Aggregate(keys=" in line and "user_id" in line.split("functions=")[0]]
