@@ -7,9 +7,10 @@ append mode, when the watermark (newest event time minus ``delay``) passes
 its end.
 
 Exact distinct users are two chained aggregations: first per (window,
-slice, user) — state spread over users, so a hot slice is not one huge
-state row — then per (window, slice).  Approximate users keep one
-fixed-size HyperLogLog++ sketch per (window, slice).
+slice, share of the users), whose state is one set of user ids, then per
+(window, slice).  A hot slice is spread over its shares, and the store holds
+a few sets for each window instead of a row for each user.  Approximate users
+keep one fixed-size HyperLogLog++ sketch per (window, slice).
 
 An optional ``clock`` stream of ``time`` rows advances event time without
 being counted; a bounded replay uses it to close the last windows.
@@ -28,6 +29,7 @@ from metricwatch.functions.timecols import as_utc, in_range, utc_day
 from metricwatch.operators import series as ops
 
 WINDOW = "15 minutes"
+USER_SHARES = 64  # sets that the users of one window and slice are divided into
 
 
 def timed(events: DataFrame, valid_from: datetime | str, valid_to: datetime | str, delay: str,
@@ -62,12 +64,14 @@ def feed_stream_series(feed: DataFrame, slices: DataFrame, valid_from=VALID_FROM
     sliced = ops.slice_rows(rows, slices, "feed", FEED_DIMENSIONS, ["time", "user_id", "action"])
     is_like = F.col("action") == "like"
     is_view = F.col("action") == "view"
-    per_user = sliced.groupBy(F.window("time", WINDOW), "dimension", "slice", "user_id").agg(
+    share = F.pmod(F.xxhash64("user_id"), F.lit(USER_SHARES)).alias("share")
+    per_share = sliced.groupBy(F.window("time", WINDOW), "dimension", "slice", share).agg(
+        F.size(F.collect_set("user_id")).alias("users"),
         F.count(F.when(is_like, F.col("user_id"))).alias("likes"),
         F.count(F.when(is_view, F.col("user_id"))).alias("views"),
         F.max(is_like).alias("has_like"), F.max(is_view).alias("has_view"))
-    per_slice = per_user.groupBy(F.window(F.window_time("window"), WINDOW), "dimension", "slice").agg(
-        F.count("user_id").alias("users"), F.sum("likes").alias("likes"), F.sum("views").alias("views"),
+    per_slice = per_share.groupBy(F.window(F.window_time("window"), WINDOW), "dimension", "slice").agg(
+        F.sum("users").alias("users"), F.sum("likes").alias("likes"), F.sum("views").alias("views"),
         F.max("has_like").alias("has_like"), F.max("has_view").alias("has_view"))
     per_slice = per_slice.withColumn("bucket", _closed_window_start())
     return ops._unpivot(per_slice, "feed", [

@@ -8,8 +8,8 @@ import pytest
 from metricwatch.config import VALID_TO
 from metricwatch.plans import history
 from metricwatch.plans.store import MonitorStore
-from metricwatch.sources.tables import Tables
-from metricwatch.streaming import alert_stream
+from metricwatch.sources.tables import SCHEMAS, Tables
+from metricwatch.streaming import alert_stream, series_stream
 from metricwatch.streaming import jobs as sjobs
 from tests.helpers import normalized
 
@@ -73,3 +73,17 @@ def test_stream_approx_users(spark, sf0001, clock_dir, tmp_path):
     for r in rows:
         e = exact[(r.dimension, r.slice, r.bucket)]
         assert abs(r.users_approx - e) <= (0.05 * e if e >= 100 else 5)
+
+
+def test_the_state_of_distinct_users_is_not_a_row_for_each(spark, tmp_path):
+    feed, clock = str(tmp_path / "feed"), str(tmp_path / "ticks")
+    spark.range(5000).selectExpr("timestamp'2026-11-10 00:05:00' time", "id user_id", "id post_id", "'view' action", "'iOS' os",
+                                 "'Russia' country", "'' city", "'ads' source").write.parquet(feed)
+    spark.createDataFrame([(VALID_TO,)], "time timestamp").write.parquet(clock)
+    slices = spark.createDataFrame([("feed", "user", "os", "iOS")], SCHEMAS["monitor_slices"])
+    stream = lambda path, schema: spark.readStream.schema(schema).parquet(path)
+    points = series_stream.feed_stream_series(stream(feed, SCHEMAS["feed_actions"]), slices, clock=stream(clock, "time timestamp"))
+    query = series_stream.write_append(points, str(tmp_path / "points"), str(tmp_path / "checkpoint"))
+    query.awaitTermination()
+    assert [r.value for r in spark.read.parquet(str(tmp_path / "points")).collect()] == [5000]
+    assert max(op["numRowsUpdated"] for p in query.recentProgress for op in p["stateOperators"]) <= series_stream.USER_SHARES
