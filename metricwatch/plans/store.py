@@ -107,7 +107,7 @@ class MonitorStore:
         else:
             existing = out.join(cand.select("day").distinct(), "day", "left_semi").select(*OUTBOX_KEY)
         new = cand.join(existing, OUTBOX_KEY, "left_anti").withColumn("run_id", F.lit(run_id))
-        new.write.mode("append").partitionBy("day").parquet(self.outbox_path)
+        new.repartition("day").write.mode("append").partitionBy("day").parquet(self.outbox_path)
         written = self.spark.read.schema(OUTBOX_SCHEMA).parquet(self.outbox_path)
         if days is not None:
             written = written.where(F.col("day").isin(list(days)))

@@ -6,11 +6,12 @@ cannot close every window early.  Each 15-minute window is emitted once, in
 append mode, when the watermark (newest event time minus ``delay``) passes
 its end.
 
-Exact distinct users are two chained aggregations: first per (window,
-slice, share of the users), whose state is one set of user ids, then per
-(window, slice).  A hot slice is spread over its shares, and the store holds
-a few sets for each window instead of a row for each user.  Approximate users
-keep one fixed-size HyperLogLog++ sketch per (window, slice).
+Exact distinct users are two chained aggregations: first per (window, share
+of the users), whose state is one set of users with the values they had in all
+dimensions, then per (window, slice).  An event enters one set however many
+slices it falls in, and the store holds a few sets for each window instead of a
+row for each user.  Likes and views are counted in the second one.  Approximate
+users keep one fixed-size HyperLogLog++ sketch per (window, slice).
 
 An optional ``clock`` stream of ``time`` rows advances event time without
 being counted; a bounded replay uses it to close the last windows.
@@ -25,11 +26,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from metricwatch.config import (FEED_DIMENSIONS, MESSAGE_DIMENSIONS, STREAM_DELAY, VALID_FROM, VALID_TO)
+from metricwatch.functions.joins import bounded_broadcast
 from metricwatch.functions.timecols import as_utc, in_range, utc_day
 from metricwatch.operators import series as ops
 
 WINDOW = "15 minutes"
-USER_SHARES = 64  # sets that the users of one window and slice are divided into
+USER_SHARES = 16  # sets that the users of one window are divided into
 
 
 def timed(events: DataFrame, valid_from: datetime | str, valid_to: datetime | str, delay: str,
@@ -58,21 +60,39 @@ def _closed_window_start(c: str = "window") -> Column:
     return F.col(f"{c}.start")
 
 
+def _monitored_values(rows: DataFrame, slices: DataFrame, dataset: str, dimensions: Sequence[str]) -> DataFrame:
+    """``rows`` with NULL for every value of a dimension that isn't monitored."""
+    pairs = ops.monitored_pairs(slices, dataset)
+    for d in dimensions:
+        wanted = bounded_broadcast(pairs.where(F.col("dimension") == d).select(F.col("slice").alias("_value")).distinct(), source=slices)
+        rows = rows.join(wanted, F.col(d) == F.col("_value"), "left").drop(d).withColumnRenamed("_value", d)
+    return rows
+
+
+def _users_by_value(dimension: str) -> Column:
+    """Distinct users of each value of ``dimension`` in the set ``seen``."""
+    values = F.array_distinct(F.transform("seen", lambda x: x[dimension]))
+    users = lambda value: F.array_distinct(F.transform(F.filter("seen", lambda x: x[dimension] == value), lambda x: x["user_id"]))
+    return F.transform(F.filter(values, lambda v: v.isNotNull()), lambda v: F.struct(
+        F.lit(dimension).alias("dimension"), v.alias("slice"), F.size(F.filter(users(v), lambda u: u.isNotNull())).alias("users")))
+
+
 def feed_stream_series(feed: DataFrame, slices: DataFrame, valid_from=VALID_FROM, valid_to=VALID_TO,
                        delay: str = STREAM_DELAY, clock: DataFrame | None = None) -> DataFrame:
     rows = _counted(timed(feed, valid_from, valid_to, delay, clock))
-    sliced = ops.slice_rows(rows, slices, "feed", FEED_DIMENSIONS, ["time", "user_id", "action"])
+    share = F.pmod(F.xxhash64("user_id"), F.lit(USER_SHARES)).alias("share")
+    per_share = _monitored_values(rows, slices, "feed", FEED_DIMENSIONS).groupBy(F.window("time", WINDOW), share).agg(
+        F.collect_set(F.struct("user_id", *FEED_DIMENSIONS)).alias("seen"))
+    users = per_share.select(F.window_time("window").alias("time"), F.inline(F.concat(*map(_users_by_value, FEED_DIMENSIONS))))
+
     is_like = F.col("action") == "like"
     is_view = F.col("action") == "view"
-    share = F.pmod(F.xxhash64("user_id"), F.lit(USER_SHARES)).alias("share")
-    per_share = sliced.groupBy(F.window("time", WINDOW), "dimension", "slice", share).agg(
-        F.size(F.collect_set("user_id")).alias("users"),
+    actions = ops.slice_rows(rows, slices, "feed", FEED_DIMENSIONS, ["time", "user_id", "action"])
+    per_slice = users.unionByName(actions, allowMissingColumns=True).groupBy(F.window("time", WINDOW), "dimension", "slice").agg(
+        F.sum("users").alias("users"),
         F.count(F.when(is_like, F.col("user_id"))).alias("likes"),
         F.count(F.when(is_view, F.col("user_id"))).alias("views"),
         F.max(is_like).alias("has_like"), F.max(is_view).alias("has_view"))
-    per_slice = per_share.groupBy(F.window(F.window_time("window"), WINDOW), "dimension", "slice").agg(
-        F.sum("users").alias("users"), F.sum("likes").alias("likes"), F.sum("views").alias("views"),
-        F.max("has_like").alias("has_like"), F.max("has_view").alias("has_view"))
     per_slice = per_slice.withColumn("bucket", _closed_window_start())
     return ops._unpivot(per_slice, "feed", [
         ("user", F.col("users"), F.lit(True)),

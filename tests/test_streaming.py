@@ -87,3 +87,21 @@ def test_the_state_of_distinct_users_is_not_a_row_for_each(spark, tmp_path):
     query.awaitTermination()
     assert [r.value for r in spark.read.parquet(str(tmp_path / "points")).collect()] == [5000]
     assert max(op["numRowsUpdated"] for p in query.recentProgress for op in p["stateOperators"]) <= series_stream.USER_SHARES
+
+
+def test_an_event_enters_one_set_of_users_for_all_its_slices(spark, tmp_path):
+    feed, clock = str(tmp_path / "feed"), str(tmp_path / "ticks")
+    # every user comes twice, from two systems, and a row without a user counts for nobody
+    spark.range(4001).selectExpr("timestamp'2026-11-10 00:05:00' time", "if(id = 4000, null, id % 2000) user_id", "id post_id", "'like' action",
+                                 "if(id < 2000, 'iOS', 'Android') os", "'Russia' country", "'' city", "'ads' source").write.parquet(feed)
+    spark.createDataFrame([(VALID_TO,)], "time timestamp").write.parquet(clock)
+    slices = spark.createDataFrame([("feed", metric, *pair) for metric in ("user", "like") for pair in
+                                    (("os", "iOS"), ("country", "Russia"), ("source", "ads"))], SCHEMAS["monitor_slices"])
+    stream = lambda path, schema: spark.readStream.schema(schema).parquet(path)
+    points = series_stream.feed_stream_series(stream(feed, SCHEMAS["feed_actions"]), slices, clock=stream(clock, "time timestamp"))
+    query = series_stream.write_append(points, str(tmp_path / "points"), str(tmp_path / "checkpoint"))
+    query.awaitTermination()
+    got = {(r.metric, r.slice): r.value for r in spark.read.parquet(str(tmp_path / "points")).collect()}
+    assert got == {("user", "iOS"): 2000, ("user", "Russia"): 2000, ("user", "ads"): 2000,
+                   ("like", "iOS"): 2000, ("like", "Russia"): 4000, ("like", "ads"): 4000}
+    assert max(op["numRowsUpdated"] for p in query.recentProgress for op in p["stateOperators"]) <= series_stream.USER_SHARES
