@@ -36,23 +36,28 @@ def sessions_by_start(sessions: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("sessions"), F.sum("events").alias("events"), F.sum(seconds).alias("seconds"))
 
 
-def user_sessions(feed: DataFrame, message: DataFrame, slices: DataFrame, valid_from: datetime | str, valid_to: datetime | str) -> DataFrame:
-    """Sessions of each slice: a user's events, each less than 30 minutes after the one before.
+def by_session_start(dealt: DataFrame, slices: DataFrame) -> DataFrame:
+    """Sessions of each slice, summed over those that start in the same bucket: a user's events, each less than 30 minutes after the one before.
 
-    Events of one 15-minute bucket always share a session, so they are combined
-    before the shuffle.  The window then sees a user at most once per bucket,
-    however many events an account has.
+    Events come dealt out by user, before they are copied to their slices.  Each
+    copy finds the start of its session and the pause since the one before; a
+    session is as long as its pauses, so sessions are summed without being put
+    together first, and one sort is all that a task keeps in memory.
     """
+    by_time = Window.partitionBy("user_id", "dimension", "slice").orderBy("time")
+    pause = F.unix_micros("time") - F.unix_micros(F.lag("time").over(by_time))
+    events = sliced_rows(dealt, slices, ["time", "user_id"]).withColumn("pause", pause)
+    events = events.withColumn("pause", F.when(F.col("pause") < SESSION_GAP_SECONDS * 1_000_000, F.col("pause")))
+    begins = F.col("pause").isNull()
+    start = F.last(F.when(begins, F.col("time")), ignorenulls=True).over(by_time.rowsBetween(Window.unboundedPreceding, 0))
+    return events.withColumn("start", start).groupBy("dimension", "slice", bucket_start("start").alias("bucket")).agg(
+        F.count_if(begins).alias("sessions"), F.count(F.lit(1)).alias("events"), (F.coalesce(F.sum("pause"), F.lit(0)) / 1e6).alias("seconds"))
+
+
+def user_sessions(feed: DataFrame, message: DataFrame, slices: DataFrame, valid_from: datetime | str, valid_to: datetime | str) -> DataFrame:
+    """Sessions of known users over feed and messenger together, per slice and bucket in which they start."""
     rows = active_rows(feed, message).where(in_range("time", as_utc(valid_from), as_utc(valid_to)))
-    who = ["dimension", "slice", "user_id"]
-    visits = sliced_rows(rows, slices, ["time", "user_id"]).groupBy(*who, bucket_start("time").alias("bucket")).agg(
-        F.min("time").alias("first"), F.max("time").alias("last"), F.count(F.lit(1)).alias("events"))
-    by_time = Window.partitionBy(*who).orderBy("bucket")
-    pause = F.unix_micros("first") - F.unix_micros(F.lag("last").over(by_time))
-    begins = F.when(pause < SESSION_GAP_SECONDS * 1_000_000, 0).otherwise(1)
-    numbered = visits.withColumn("begins", begins).withColumn("session", F.sum("begins").over(by_time))
-    return sessions_by_start(numbered.groupBy(*who, "session").agg(
-        F.min("first").alias("first"), F.max("last").alias("last"), F.sum("events").alias("events")))
+    return by_session_start(rows.repartition("user_id"), slices)
 
 
 def rolling_hour_users(feed: DataFrame, slices: DataFrame, start_day: date | str, end_day: date | str) -> DataFrame:

@@ -48,6 +48,13 @@ def test_a_pause_of_30_minutes_ends_a_session(spark, tmp_path):
     assert normalized(stream_jobs.stream_user_sessions(spark, tables, clock_dir=f"{tables}/clock").collect()) == normalized(batch)
 
 
+def test_events_are_dealt_out_before_they_are_copied_to_slices(spark, sf0001, capsys):
+    jobs.user_sessions(spark, sf0001).explain()
+    plan = capsys.readouterr().out
+    # from the top: sums are shuffled, then sorted copies, and below them the events
+    assert plan.count("Sort [") == 1 and plan.index("Sort [") < plan.index("Generate ") < plan.index("REPARTITION_BY_COL")
+
+
 def test_rolling_users_are_close_to_exact(spark, sf001):
     con = duckdb.connect()
     con.execute("SET TimeZone='UTC'")
