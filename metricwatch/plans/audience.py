@@ -29,13 +29,6 @@ def sliced_rows(events: DataFrame, slices: DataFrame, keep: list[str]) -> DataFr
     return series.slice_rows(events.withColumn("all", F.lit("all")), slices, "feed", [*FEED_DIMENSIONS, "all"], keep)
 
 
-def sessions_by_start(sessions: DataFrame) -> DataFrame:
-    """Sessions (``dimension``, ``slice``, ``first``, ``last``, ``events``) summed per slice and bucket in which they start."""
-    seconds = (F.unix_micros("last") - F.unix_micros("first")) / 1e6
-    return sessions.groupBy("dimension", "slice", bucket_start("first").alias("bucket")).agg(
-        F.count(F.lit(1)).alias("sessions"), F.sum("events").alias("events"), F.sum(seconds).alias("seconds"))
-
-
 def by_session_start(dealt: DataFrame, slices: DataFrame) -> DataFrame:
     """Sessions of each slice, summed over those that start in the same bucket: a user's events, each less than 30 minutes after the one before.
 

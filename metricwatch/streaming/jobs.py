@@ -15,7 +15,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from metricwatch.config import STREAM_DELAY, VALID_FROM, VALID_TO
-from metricwatch.plans import audience
 from metricwatch.plans.store import MonitorStore
 from metricwatch.session import run_dir
 from metricwatch.sources.tables import Tables, read_stream
@@ -110,5 +109,6 @@ def stream_user_sessions(spark: SparkSession, tables_dir: str, valid_from=VALID_
     """Sessions as they end, summed per slice and bucket in which they started."""
     store = _store(spark, "stream_user_sessions", store_dir)
     feed, message = (read_stream(spark, tables_dir, name) for name in ("feed_actions", "message_actions"))
-    sessions = session_stream.sessions_stream(feed, message, Tables(spark, tables_dir).slices, valid_from, valid_to, delay, _clock(spark, clock_dir))
-    return audience.sessions_by_start(_run(spark, sessions, store, "sessions"))
+    q = session_stream.start_session_stream(feed, message, Tables(spark, tables_dir).slices, store, valid_from, valid_to, delay, _clock(spark, clock_dir))
+    q.awaitTermination()
+    return session_stream.stored_sessions(spark, store)

@@ -9,8 +9,10 @@ import pytest
 from metricwatch import jobs
 from metricwatch.config import VALID_TO
 from metricwatch.operators.asof import last_before
+from metricwatch.plans.store import MonitorStore
 from metricwatch.sources.tables import SCHEMAS
 from metricwatch.streaming import jobs as stream_jobs
+from metricwatch.streaming import session_stream
 from tests.helpers import BASE, normalized
 
 
@@ -48,6 +50,22 @@ def test_a_pause_of_30_minutes_ends_a_session(spark, tmp_path):
     assert normalized(stream_jobs.stream_user_sessions(spark, tables, clock_dir=f"{tables}/clock").collect()) == normalized(batch)
 
 
+def test_a_session_goes_on_over_batches_of_a_stream(spark, tmp_path):
+    store, start = MonitorStore(spark, str(tmp_path / "s")), BASE
+    slices = spark.createDataFrame([("feed", "ctr", "all", "all"), ("feed", "user", "os", "iOS")], SCHEMAS["monitor_slices"])
+    # made-up events: minute, user, os; a row without a user only tells the time
+    batches = [[(0, 1, "iOS"), (5, 2, "iOS")], [(20, 1, None), (45, 1, "iOS")], [(150, None, None)], [(50, 1, "iOS"), (151, 2, "iOS")], [(400, None, None)]]
+    sums = []
+    for i, rows in enumerate(batches):
+        batch = spark.createDataFrame([(start + timedelta(minutes=m), u, os, None, None) for m, u, os in rows],
+                                      "time timestamp, user_id long, os string, country string, source string")
+        for _ in range(2):  # a batch that is tried again adds nothing
+            session_stream.settle_batch(batch, i, slices, store, "1 hour")
+        sums.append(sorted((r.dimension, r.sessions, r.events, r.seconds) for r in session_stream.stored_sessions(spark, store).collect()))
+    early = [("all", 2, 4, 2700.0), ("os", 1, 1, 0.0), ("os", 2, 2, 0.0)]
+    assert sums == [[], [], early, early, sorted([*early, ("all", 1, 1, 0.0), ("os", 1, 1, 0.0)])]
+
+
 def test_events_are_dealt_out_before_they_are_copied_to_slices(spark, sf0001, capsys):
     jobs.user_sessions(spark, sf0001).explain()
     plan = capsys.readouterr().out
