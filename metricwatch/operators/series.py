@@ -67,9 +67,12 @@ def _unpivot(agg: DataFrame, dataset: str, metrics: Sequence[tuple[str, Column,
 def with_first_rows(rows: DataFrame, dimensions: Sequence[str]) -> DataFrame:
     """``first_<dimension>``: whether a row is the first of its user, bucket and
     value.  Each distinct user of a slice has one such row, so they are counted
-    without a table of all users in a task's memory."""
-    seen = {d: F.row_number().over(Window.partitionBy("user_id", "bucket", d).orderBy(d)) == 1 for d in dimensions}
-    return rows.repartition("user_id", "bucket").withColumns({f"first_{d}": first for d, first in seen.items()})
+    without a table of all users in a task's memory.  The values that a user had
+    in earlier rows of the bucket are few, so one sort serves all dimensions."""
+    earlier = Window.partitionBy("user_id", "bucket").orderBy("bucket").rowsBetween(Window.unboundedPreceding, -1)
+    seen = {f"first_{d}": F.collect_set(d).over(earlier) for d in dimensions}
+    rows = rows.repartition("user_id", "bucket").withColumns(seen)
+    return rows.withColumns({f"first_{d}": ~F.array_contains(f"first_{d}", F.col(d)) for d in dimensions})
 
 
 def feed_slice_aggregates(feed_rows: DataFrame, slices: DataFrame, time_col: Column | None = None) -> DataFrame:

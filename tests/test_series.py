@@ -134,3 +134,13 @@ def test_users_are_counted_once_per_slice_without_grouping_by_user(spark):
         ("iOS", 0): 2, ("Android", 0): 1, ("Russia", 0): 1, ("iOS", 15): 1, ("Russia", 15): 1}
     plan = got._jdf.queryExecution().executedPlan().toString()
     assert not [line for line in plan.splitlines() if "Aggregate(keys=" in line and "user_id" in line.split("functions=")[0]]
+
+
+def test_first_rows_of_all_dimensions_take_one_sort(spark, capsys):
+    rows = spark.createDataFrame([(1, 0, "a", "x"), (1, 0, "b", "x"), (1, 0, "a", None), (2, 0, "a", "x"), (1, 1, "a", "x")],
+                                 "user_id long, bucket long, os string, source string")
+    marked = series.with_first_rows(rows, ["os", "source"])
+    marked.explain()
+    assert capsys.readouterr().out.count("Sort [") == 1
+    firsts = {d: sorted((r.user_id, r.bucket, r[d]) for r in marked.collect() if r[d] and r[f"first_{d}"]) for d in ("os", "source")}
+    assert firsts == {"os": [(1, 0, "a"), (1, 0, "b"), (1, 1, "a"), (2, 0, "a")], "source": [(1, 0, "x"), (1, 1, "x"), (2, 0, "x")]}
