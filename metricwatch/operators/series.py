@@ -64,15 +64,26 @@ def _unpivot(agg: DataFrame, dataset: str, metrics: Sequence[tuple[str, Column,
                        F.col(time_col).alias("bucket"), "value")
 
 
+def mark_first_rows(dealt: DataFrame, columns: Sequence[str], order: str = "bucket") -> DataFrame:
+    """``first_<column>``: whether a row is the first, by ``order``, of its user,
+    bucket and value.  Rows come dealt out by user and bucket.  The values that a
+    user had in earlier rows of the bucket are few, so one sort serves all columns."""
+    earlier = Window.partitionBy("user_id", "bucket").orderBy(order).rowsBetween(Window.unboundedPreceding, -1)
+    marked = dealt.withColumns({f"first_{c}": F.collect_set(c).over(earlier) for c in columns})
+    return marked.withColumns({f"first_{c}": ~F.array_contains(f"first_{c}", F.col(c)) for c in columns})
+
+
 def with_first_rows(rows: DataFrame, dimensions: Sequence[str]) -> DataFrame:
-    """``first_<dimension>``: whether a row is the first of its user, bucket and
-    value.  Each distinct user of a slice has one such row, so they are counted
-    without a table of all users in a task's memory.  The values that a user had
-    in earlier rows of the bucket are few, so one sort serves all dimensions."""
-    earlier = Window.partitionBy("user_id", "bucket").orderBy("bucket").rowsBetween(Window.unboundedPreceding, -1)
-    seen = {f"first_{d}": F.collect_set(d).over(earlier) for d in dimensions}
-    rows = rows.repartition("user_id", "bucket").withColumns(seen)
-    return rows.withColumns({f"first_{d}": ~F.array_contains(f"first_{d}", F.col(d)) for d in dimensions})
+    """Rows dealt out by user and bucket, and marked with :func:`mark_first_rows`.
+
+    Each distinct user of a slice has one first row, so they are counted without
+    a table of all users in a task's memory."""
+    return mark_first_rows(rows.repartition("user_id", "bucket"), dimensions)
+
+
+def is_first_in_slice(dimensions: Sequence[str]) -> Column:
+    """Whether a row copied to its slices is marked as first in the slice's dimension."""
+    return F.coalesce(*[F.when(F.col("dimension") == d, F.col(f"first_{d}")) for d in dimensions])
 
 
 def feed_slice_aggregates(feed_rows: DataFrame, slices: DataFrame, time_col: Column | None = None) -> DataFrame:
@@ -82,11 +93,10 @@ def feed_slice_aggregates(feed_rows: DataFrame, slices: DataFrame, time_col: Col
     rows = feed_rows.select(bucket.alias("bucket"), "user_id", "action", *FEED_DIMENSIONS)
     rows = slice_rows(with_first_rows(rows, FEED_DIMENSIONS), slices, "feed", FEED_DIMENSIONS,
                       ["bucket", "user_id", "action", *[f"first_{d}" for d in FEED_DIMENSIONS]])
-    is_first = F.coalesce(*[F.when(F.col("dimension") == d, F.col(f"first_{d}")) for d in FEED_DIMENSIONS])
     is_like = F.col("action") == "like"
     is_view = F.col("action") == "view"
     return rows.groupBy("bucket", "dimension", "slice").agg(
-        F.count(F.when(is_first, F.col("user_id"))).alias("users"),
+        F.count(F.when(is_first_in_slice(FEED_DIMENSIONS), F.col("user_id"))).alias("users"),
         F.count(F.when(is_like, F.col("user_id"))).alias("likes"),
         F.count(F.when(is_view, F.col("user_id"))).alias("views"),
         F.max(is_like).alias("has_like"),

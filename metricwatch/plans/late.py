@@ -24,6 +24,7 @@ from metricwatch.plans import history
 from metricwatch.session import materialize
 
 SLICE = ["bucket", "dimension", "slice"]
+POINT_PARTITIONS = 32  # sums of slices and runs, whose number doesn't grow with the events
 
 
 def _row_hashes(columns: list[str]) -> list[Column]:
@@ -33,24 +34,21 @@ def _row_hashes(columns: list[str]) -> list[Column]:
 
 
 def copies_by_first_run(events: DataFrame, late: DataFrame, keep: list[str]) -> DataFrame:
-    """``keep``, ``copies`` and ``seen_from`` (seconds; 0: in time) of all event rows.
+    """``bucket``, ``keep`` and ``seen_from`` (seconds; 0: in time) of every event row.
 
-    Only counts of identical rows meet, on a hash of the row: free texts and
-    columns that aren't kept don't enter the shuffle.
+    Rows are dealt out by user and bucket, which brings identical rows together as
+    well as all that a user did there: distinct users need no other shuffle.
+    Identical rows meet on a hash, so free texts and columns that aren't kept stay out.
     """
     row = _row_hashes(events.columns)
     first_run = F.unix_seconds(bucket_start("received_at")) + BUCKET_SECONDS
-    rows = events.select(*keep, *row, F.lit(None).cast("long").alias("seen_from"))
-    both = rows.unionByName(late.select(*keep, *row, first_run.alias("seen_from"))).repartition("a", "b")
-    counted = both.groupBy("a", "b", *keep, "seen_from").agg(F.count(F.lit(1)).alias("n"))
-    same = Window.partitionBy("a", "b")
-    later = same.orderBy(F.desc_nulls_last("seen_from")).rowsBetween(Window.unboundedPreceding, -1)
-    there = F.max(F.when(F.col("seen_from").isNull(), F.col("n"))).over(same)
-    told = counted.select(*keep, "seen_from", "n", there.alias("there"), F.coalesce(F.sum("n").over(later), F.lit(0)).alias("hidden"))
-    left = F.greatest(F.col("there") - F.col("hidden"), F.lit(0))
-    copies = F.when(F.col("seen_from").isNull(), left).otherwise(F.least("n", left))
-    # an arrival that equals no event row hides nothing
-    return told.select(*keep, F.coalesce("seen_from", F.lit(0)).alias("seen_from"), copies.alias("copies")).where("copies > 0")
+    rows = events.select(bucket_start("time").alias("bucket"), *keep, *row, F.lit(None).cast("long").alias("seen_from"))
+    both = rows.unionByName(late.select(bucket_start("time").alias("bucket"), *keep, *row, first_run.alias("seen_from")))
+    latest_first = Window.partitionBy("user_id", "bucket", "a", "b").orderBy(F.desc_nulls_last("seen_from"))
+    there = F.count_if(F.col("seen_from").isNull()).over(latest_first.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing))
+    told = both.repartition("user_id", "bucket").select("*", there.alias("there"), F.row_number().over(latest_first).alias("nth"))
+    # each arrival stands for one event row, the latest arrivals first; one that equals no event row hides nothing
+    return told.where("nth <= there").select("bucket", *keep, F.coalesce("seen_from", F.lit(0)).alias("seen_from"))
 
 
 def _points_by_run(sums: DataFrame, dataset: str, metrics: list[tuple[str, Column, Column]], slices: DataFrame) -> DataFrame:
@@ -60,27 +58,22 @@ def _points_by_run(sums: DataFrame, dataset: str, metrics: list[tuple[str, Colum
 
 
 def feed_points_by_run(feed: DataFrame, late: DataFrame, slices: DataFrame) -> DataFrame:
-    seen = copies_by_first_run(feed, late, ["time", "user_id", "action", *FEED_DIMENSIONS])
-    rows = series.slice_rows(seen.withColumn("bucket", bucket_start("time")), slices, "feed", FEED_DIMENSIONS,
-                             ["bucket", "user_id", "action", "seen_from", "copies"])
-    of = lambda action: F.sum(F.when(F.col("action") == action, F.col("copies")))
-    users = rows.groupBy(*SLICE, "user_id", "seen_from").agg(of("like").alias("likes"), of("view").alias("views"))
-    first = F.min("seen_from").over(Window.partitionBy(*SLICE, "user_id"))
-    known = F.col("user_id").isNotNull()
-    sums = users.withColumn("is_new", known & (F.col("seen_from") == first)).groupBy(*SLICE, "seen_from").agg(
-        F.count_if("is_new").alias("users"),
-        *[F.coalesce(F.sum(F.when(known, F.col(c))), F.lit(0)).alias(c) for c in ("likes", "views")],
-        *[(F.count(c) > 0).alias(f"has_{c}") for c in ("likes", "views")])
+    seen = copies_by_first_run(feed, late, ["user_id", "action", *FEED_DIMENSIONS])
+    rows = series.slice_rows(series.mark_first_rows(seen, FEED_DIMENSIONS, order="seen_from"), slices, "feed", FEED_DIMENSIONS,
+                             ["bucket", "user_id", "action", "seen_from", *[f"first_{d}" for d in FEED_DIMENSIONS]])
+    is_like, is_view = (F.col("action") == action for action in ("like", "view"))
+    sums = rows.groupBy(*SLICE, "seen_from").agg(
+        F.count(F.when(series.is_first_in_slice(FEED_DIMENSIONS), F.col("user_id"))).alias("users"),
+        F.count(F.when(is_like, F.col("user_id"))).alias("likes"), F.count(F.when(is_view, F.col("user_id"))).alias("views"),
+        F.max(is_like).alias("has_likes"), F.max(is_view).alias("has_views"))
     return _points_by_run(sums, "feed", [("user", F.col("users"), F.lit(True)), ("like", F.col("likes"), F.col("has_likes")),
                                          ("view", F.col("views"), F.col("has_views"))], slices)
 
 
 def message_points_by_run(message: DataFrame, late: DataFrame, slices: DataFrame) -> DataFrame:
-    seen = copies_by_first_run(message, late, ["time", "user_id", "reciever_id", *MESSAGE_DIMENSIONS])
-    rows = series.slice_rows(seen.withColumn("bucket", bucket_start("time")), slices, "message", MESSAGE_DIMENSIONS,
-                             ["bucket", "user_id", "reciever_id", "seen_from", "copies"])
-    known = lambda c: F.coalesce(F.sum(F.when(F.col(c).isNotNull(), F.col("copies"))), F.lit(0))
-    sums = rows.groupBy(*SLICE, "seen_from").agg(known("user_id").alias("senders"), known("reciever_id").alias("receivers"))
+    seen = copies_by_first_run(message, late, ["user_id", "reciever_id", *MESSAGE_DIMENSIONS])
+    rows = series.slice_rows(seen, slices, "message", MESSAGE_DIMENSIONS, ["bucket", "user_id", "reciever_id", "seen_from"])
+    sums = rows.groupBy(*SLICE, "seen_from").agg(F.count("user_id").alias("senders"), F.count("reciever_id").alias("receivers"))
     return _points_by_run(sums, "message", [("user", F.col("senders"), F.lit(True)), ("mess", F.col("receivers"), F.lit(True))], slices)
 
 
@@ -123,4 +116,4 @@ def late_alert_audit(feed: DataFrame, message: DataFrame, late_feed: DataFrame,
     days = in_range("time", *day_range(start_day, end_day))
     points = feed_points_by_run(feed.where(days), late_feed.where(days), slices).unionByName(
         message_points_by_run(message.where(days), late_message.where(days), slices))
-    return audit(materialize(points), params)
+    return audit(materialize(points.repartition(POINT_PARTITIONS, *KEY, "bucket")), params)

@@ -9,6 +9,8 @@ import pytest
 
 from metricwatch import jobs
 from metricwatch.config import FEED_DIMENSIONS, MESSAGE_DIMENSIONS
+from metricwatch.plans import late
+from metricwatch.sources.tables import SCHEMAS, Tables, read_table
 from tests.helpers import normalized
 
 QUARTER = timedelta(minutes=15)
@@ -87,3 +89,21 @@ def test_same_alerts_as_runs_on_what_they_could_see(spark, data_dir, folder):
     wanted = expected(tables, DAY)
     assert {r[-1] for r in wanted} == {"missed", "false"}
     assert normalized(got) == normalized(wanted)
+
+
+def test_events_are_shuffled_once(spark, sf0001, capsys):
+    t = Tables(spark, sf0001)
+    late.feed_points_by_run(t.feed, read_table(spark, sf0001, "feed_late_arrivals"), t.slices).explain()
+    # the events, then their sums
+    assert capsys.readouterr().out.count("Exchange hashpartitioning") == 2
+
+
+def test_the_latest_arrivals_stand_for_copies_of_a_row(spark):
+    # made-up events: three copies of one row, one of another
+    row = lambda minute: (DAY + timedelta(minutes=minute), 1, 7, "view", "iOS", None, None, None)
+    events = spark.createDataFrame([row(0)] * 3 + [row(1)], SCHEMAS["feed_actions"])
+    received = [(20, 0), (50, 0), (20, 1), (35, 1), (20, 2)]
+    arrivals = spark.createDataFrame([(DAY + timedelta(minutes=at), *row(minute)) for at, minute in received], SCHEMAS["feed_late_arrivals"])
+    got = late.copies_by_first_run(events, arrivals, ["user_id"]).collect()
+    quarter = lambda n: int(DAY.timestamp()) + n * 900
+    assert sorted(r.seen_from for r in got) == [0, quarter(2), quarter(3), quarter(4)]
