@@ -8,9 +8,11 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from metricwatch.config import BUCKET_SECONDS, FEED_DIMENSIONS
+from metricwatch.functions.joins import bounded_broadcast
 from metricwatch.functions.timecols import as_day, as_utc, bucket_start, day_range, in_range, utc_day
 from metricwatch.operators import series
 from metricwatch.operators.asof import last_before
+from metricwatch.session import materialize
 
 SESSION_GAP_SECONDS = 30 * 60
 BEFORE_MESSAGE_SECONDS = 30 * 60
@@ -91,23 +93,36 @@ def user_retention(feed: DataFrame, slices: DataFrame, start_day: date | str, en
         "dimension", "slice", "day", "days_later", users(F.lit(0)).alias("users"), users(F.col("days_later")).alias("returned"))
 
 
+def users_by_post(feed: DataFrame) -> DataFrame:
+    """Distinct users of each post and bucket.
+
+    Events are dealt out by user as well, so a viral post spreads over many tasks;
+    they are sorted there, so that no task holds a table of users."""
+    event = ["bucket", "post_id", "user_id"]
+    nth = F.row_number().over(Window.partitionBy(*event).orderBy("user_id"))
+    dealt = feed.select(bucket_start("time").alias("bucket"), "post_id", "user_id").repartition(*event)
+    return dealt.withColumn("nth", nth).groupBy("bucket", "post_id").agg(F.count_if(F.col("nth") == 1).alias("users"))
+
+
 def trending_posts(feed: DataFrame, start_day: date | str, end_day: date | str, k: int) -> DataFrame:
     """The posts with the most users in each bucket, and how many ranks they rose since the bucket before.
 
-    Users are counted in two steps, so a viral post spreads over its users.  A rank
-    depends on the number of users alone, so ranks come from a table with one row per
-    bucket and number of users; posts themselves are never sorted.
+    A rank depends on the number of users alone, so ranks come from a stored table with
+    one row per bucket and number of users.  A post's buckets stand side by side in one
+    sort, which tells its users in the bucket before.
     """
     lo, hi = day_range(start_day, end_day)
-    rows = feed.where(in_range("time", lo - timedelta(seconds=BUCKET_SECONDS), hi) & F.col("user_id").isNotNull())
-    posts = rows.groupBy(bucket_start("time").alias("bucket"), "post_id").agg(F.count_distinct("user_id").alias("users"))
+    posts = users_by_post(feed.where(in_range("time", lo - timedelta(seconds=BUCKET_SECONDS), hi) & F.col("user_id").isNotNull()))
     above = Window.partitionBy("bucket").orderBy(F.desc("users")).rowsBetween(Window.unboundedPreceding, -1)
-    ranks = posts.groupBy("bucket", "users").agg(F.count(F.lit(1)).alias("posts")).select(
-        "bucket", "users", (F.coalesce(F.sum("posts").over(above), F.lit(0)) + 1).cast("int").alias("rank"))
-    ranked = posts.join(ranks, ["bucket", "users"])
-    before = ranked.select("post_id", F.timestamp_seconds(F.unix_seconds("bucket") + BUCKET_SECONDS).alias("bucket"), F.col("rank").alias("prev_rank"))
-    top = ranked.where((F.col("rank") <= k) & in_range("bucket", lo, hi))
-    return top.join(before, ["bucket", "post_id"], "left").select(
+    ranks = materialize(posts.groupBy("bucket", "users").agg(F.count(F.lit(1)).alias("posts")).select(
+        "bucket", "users", (F.coalesce(F.sum("posts").over(above), F.lit(0)) + 1).cast("int").alias("rank")))
+    by_time = Window.partitionBy("post_id").orderBy("bucket")
+    follows = F.unix_seconds(F.lag("bucket").over(by_time)) == F.unix_seconds("bucket") - BUCKET_SECONDS
+    prev_users = F.when(follows & F.col("post_id").isNotNull(), F.lag("users").over(by_time))
+    top = posts.withColumn("prev_users", prev_users).join(
+        bounded_broadcast(ranks.where((F.col("rank") <= k) & in_range("bucket", lo, hi))), ["bucket", "users"])
+    before = ranks.select(F.timestamp_seconds(F.unix_seconds("bucket") + BUCKET_SECONDS).alias("bucket"), F.col("users").alias("prev_users"), F.col("rank").alias("prev_rank"))
+    return top.join(before, ["bucket", "prev_users"], "left").select(
         "bucket", "post_id", "users", "rank", "prev_rank", (F.col("prev_rank") - F.col("rank")).alias("rise"))
 
 

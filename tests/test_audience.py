@@ -9,6 +9,7 @@ import pytest
 from metricwatch import jobs
 from metricwatch.config import VALID_TO
 from metricwatch.operators.asof import last_before
+from metricwatch.plans import audience
 from metricwatch.plans.store import MonitorStore
 from metricwatch.sources.tables import SCHEMAS
 from metricwatch.streaming import jobs as stream_jobs
@@ -88,3 +89,14 @@ def test_rolling_users_are_close_to_exact(spark, sf001):
     got = {(r.dimension, r.slice, r.bucket): r.users_approx for r in jobs.rolling_hour_users(spark, sf001, "2026-11-09", "2026-11-10").collect()}
     assert got.keys() == exact.keys()
     assert all(abs(got[k] - n) <= (0.05 * n if n >= 100 else 5) for k, n in exact.items())
+
+
+def test_users_of_posts_are_counted_without_a_table_of_users(spark, capsys):
+    # made-up events: minute, user, post
+    rows = [(0, 1, 7), (1, 1, 7), (2, 2, 7), (3, 1, 8), (16, 1, 7)]
+    feed = spark.createDataFrame([(BASE + timedelta(minutes=m), u, p) for m, u, p in rows], "time timestamp, user_id long, post_id long")
+    posts = audience.users_by_post(feed)
+    posts.explain()
+    plan = capsys.readouterr().out
+    assert not [line for line in plan.splitlines() if "Aggregate(keys=" in line and "user_id" in line.split("functions=")[0]]
+    assert sorted((r.bucket.minute, r.post_id, r.users) for r in posts.collect()) == [(0, 7, 2), (0, 8, 1), (15, 7, 1)]
