@@ -105,17 +105,26 @@ def report_from_quarantine(spark: SparkSession, tables: dict[str, DataFrame], qu
     return totals.unionByName(failing)
 
 
+def count_copies(events: DataFrame) -> DataFrame:
+    """Each distinct row with its number of ``copies``.
+
+    Copies are combined before they meet, so that no task gets all of a group
+    which holds a large share of the table.  Nearly all rows are distinct, though,
+    and a task that combines them keeps them in memory: rows are rebalanced first,
+    into parts whose size doesn't depend on the files."""
+    spread = events.withColumn("row_hash", F.hash(*events.columns)).hint("rebalance", "row_hash")
+    return spread.groupBy(*events.columns).agg(F.count(F.lit(1)).alias("copies"))
+
+
 def quarantine_failures(events: DataFrame, table: str, path: str, valid_from: datetime | str = VALID_FROM,
                         valid_to: datetime | str = VALID_TO) -> None:
     """Write each failing row once per failed check (``failing_rows`` 1),
     partitioned by check.  A repeated row is written once, with its number of
-    extra copies as ``failing_rows``: the copies are counted by a combining
-    aggregation, so even a group holding a large share of the table is
-    reduced map-side and never lands whole in one task."""
+    extra copies as ``failing_rows``."""
     checks = _checks(table, as_utc(valid_from), as_utc(valid_to))
     failed = F.filter(F.array(*[F.when(pred, F.lit(name)) for name, pred in checks]), lambda x: x.isNotNull())
     rows = events.select(*events.columns, F.explode(failed).alias("check"), F.lit(1).cast("long").alias("failing_rows"))
-    groups = events.groupBy(*events.columns).agg(F.count(F.lit(1)).alias("copies")).where(F.col("copies") > 1)
+    groups = count_copies(events).where(F.col("copies") > 1)
     extra = groups.select(*events.columns, F.lit("repeated_row").alias("check"),
                           (F.col("copies") - 1).alias("failing_rows"))
     # an empty entry for every check replaces its partition when nothing fails it any more

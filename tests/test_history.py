@@ -8,6 +8,7 @@ from metricwatch import jobs
 from metricwatch.config import KEY, BandParams
 from metricwatch.operators import band
 from metricwatch.plans import history, monitors
+from metricwatch.sources import ingest
 from metricwatch.sources.tables import Tables
 from tests.helpers import normalized
 
@@ -83,3 +84,13 @@ def test_day_ago_alerts_threshold(spark, sf001):
         assert r.is_alert == (1 if r.deviation is not None and abs(r.deviation) > 0.5 else 0)
         assert r.bucket == datetime(2026, 11, 12, 17, 0) or r.bucket.replace(tzinfo=None) == datetime(2026, 11, 12, 17, 0)
     assert set(KEY) <= set(rows[0].asDict())
+
+
+def test_rows_are_rebalanced_before_copies_are_combined(spark, capsys):
+    rows = spark.createDataFrame([(1, "a")] * 5 + [(1, None)] * 2 + [(2, "a")], "user_id long, os string")
+    copies = ingest.count_copies(rows)
+    copies.explain()
+    plan = capsys.readouterr().out
+    # from the top: counts, their shuffle, parts of counts, and below them the rows
+    assert plan.index("ENSURE_REQUIREMENTS") < plan.index("partial_count") < plan.index("REBALANCE_PARTITIONS_BY_COL")
+    assert {tuple(r) for r in copies.collect()} == {(1, "a", 5), (1, None, 2), (2, "a", 1)}
