@@ -141,31 +141,60 @@ def slice_contribution_at(feed: DataFrame, message: DataFrame, slices: DataFrame
                      _message_measures()))
 
 
+def _choices(dimensions: Sequence[str]) -> list[tuple[str, ...]]:
+    """Every combination of one dimension or more."""
+    return [chosen for n in range(1, len(dimensions) + 1) for chosen in combinations(dimensions, n)]
+
+
 def _crossed_values(dimensions: Sequence[str]) -> Column:
     """Every choice of a row's values that holds its own slice: the chosen
-    values, NULL for the others, and how many they are.  NULL is no value."""
+    values, NULL for the others, how many they are, and the choice's number.
+    NULL is no value."""
     choices = []
-    for n in range(1, len(dimensions) + 1):
-        for chosen in combinations(dimensions, n):
-            values = [(F.col(d) if d in chosen else F.lit(None)).cast("string").alias(d) for d in dimensions]
-            known = F.col("dimension").isin(*chosen)
-            for d in chosen:
-                known &= F.col(d).isNotNull()
-            choices.append(F.when(known, F.struct(*values, F.lit(n).alias("n_values"))))
+    for i, chosen in enumerate(_choices(dimensions)):
+        values = [(F.col(d) if d in chosen else F.lit(None)).cast("string").alias(d) for d in dimensions]
+        known = F.col("dimension").isin(*chosen)
+        for d in chosen:
+            known &= F.col(d).isNotNull()
+        choices.append(F.when(known, F.struct(*values, F.lit(len(chosen)).alias("n_values"), F.lit(i).alias("choice"))))
     return F.inline(F.array_compact(F.array(*choices)))
 
 
-def _explaining_slices(events: DataFrame, alerts: DataFrame, dataset: str, measures: Mapping[str, Column], min_share: float) -> DataFrame:
+def _feed_cells(events: DataFrame) -> DataFrame:
+    """Feed metrics of each bucket and combination of all dimensions' values.
+
+    A user may show several values in a bucket, so distinct users don't add up
+    over these cells.  ``m_user`` therefore has a number for each choice of
+    dimensions: of rows that are the first of their user with the chosen values.
+    Those do add up, to the users of any such values."""
+    names = {f"choice_{i}": chosen for i, chosen in enumerate(_choices(FEED_DIMENSIONS))}
+    dealt = events.select("bucket", "user_id", "action", *FEED_DIMENSIONS).repartition("user_id", "bucket")
+    marked = series.mark_first_rows(dealt.withColumns({name: F.struct(*chosen) for name, chosen in names.items()}), list(names))
+    counts = {name: m for name, m in _feed_measures().items() if name != "user"}
+    return marked.groupBy("bucket", *FEED_DIMENSIONS).agg(
+        *[m.alias(f"m_{name}") for name, m in counts.items()],
+        *[F.count(F.when(F.col(f"first_{name}"), F.col("user_id"))).alias(name) for name in names]).select(
+        "bucket", *FEED_DIMENSIONS, *[f"m_{name}" for name in counts], F.array(*names).alias("m_user"))
+
+
+def _message_cells(events: DataFrame) -> DataFrame:
+    """Message metrics of each bucket and combination of all dimensions' values."""
+    return events.groupBy("bucket", *FEED_DIMENSIONS).agg(*[m.alias(f"m_{name}") for name, m in _message_measures().items()])
+
+
+def _explaining_slices(events: DataFrame, alerts: DataFrame, dataset: str, min_share: float) -> DataFrame:
     alerts = alerts.where(F.col("dataset") == dataset)
-    needed = bounded_broadcast(alerts.select(
-        "dimension", "slice", F.explode(F.array("bucket", "prev_bucket")).alias("bucket")).distinct())
+    needed = materialize(alerts.select("dimension", "slice", F.explode(F.array("bucket", "prev_bucket")).alias("bucket")).distinct())
+    rows = events.withColumn("bucket", bucket_start("time")).join(
+        bounded_broadcast(needed.select("bucket").distinct()), "bucket", "left_semi")
+    measures, cells = (_feed_measures(), _feed_cells(rows)) if dataset == "feed" else (_message_measures(), _message_cells(rows))
     pairs = F.array(*[F.struct(F.lit(d).alias("dimension"), F.col(d).alias("slice")) for d in FEED_DIMENSIONS])
-    counted = ["user_id", *[c for c in ("action", "reciever_id") if c in events.columns]]
-    rows = events.select(bucket_start("time").alias("bucket"), *counted, *FEED_DIMENSIONS, F.inline(pairs)).join(
-        needed, ["dimension", "slice", "bucket"], "left_semi")
-    crossed = rows.select("dimension", "slice", "bucket", *counted, _crossed_values(FEED_DIMENSIONS))
+    crossed = cells.select("*", F.inline(pairs)).join(bounded_broadcast(needed), ["dimension", "slice", "bucket"], "left_semi").select(
+        "dimension", "slice", "bucket", *[f"m_{name}" for name in measures], _crossed_values(FEED_DIMENSIONS))
+    if dataset == "feed":
+        crossed = crossed.withColumn("m_user", F.get("m_user", F.col("choice")))
     parts = crossed.groupBy("dimension", "slice", "bucket", *FEED_DIMENSIONS).agg(
-        *[m.alias(f"m_{name}") for name, m in measures.items()])
+        *[F.sum(f"m_{name}").alias(f"m_{name}") for name in measures])
     change = (F.col("part_value") - F.col("part_prev_value")) / (F.col("value") - F.col("prev_value"))
     found = _at_both_buckets(parts, alerts, measures, FEED_DIMENSIONS).withColumn("share", change)
     return found.where(F.col("share") >= min_share).select(*KEY, "bucket", *FEED_DIMENSIONS, "share")
@@ -176,7 +205,9 @@ def crossed_slice_search(feed: DataFrame, message: DataFrame, replay: DataFrame,
     """For every intraday alert of a replay, the narrowest combinations of os,
     country and source that account for at least ``min_share`` of its change.
 
-    Only events of the alerts' slices and buckets are crossed.  A combination
+    Events of the alerts' buckets are counted once per combination of all three
+    values; only these counts, whose number doesn't grow with the events, are
+    crossed.  A combination
     goes if it is part of a longer one that explains the alert as well: each
     found one also names all its parts, and what is named so is not the narrowest.
     """
@@ -185,8 +216,8 @@ def crossed_slice_search(feed: DataFrame, message: DataFrame, replay: DataFrame,
     alerts = materialize(replay.withColumn("prev_bucket", F.lag("bucket").over(by_day)).where(moved).select(
         *KEY, "bucket", "prev_bucket", "value", "prev_value"))
     within = in_range("time", *day_range(start_day, end_day))
-    found = _explaining_slices(feed.where(within), alerts, "feed", _feed_measures(), min_share).unionByName(
-        _explaining_slices(message.where(within), alerts, "message", _message_measures(), min_share))
+    found = _explaining_slices(feed.where(within), alerts, "feed", min_share).unionByName(
+        _explaining_slices(message.where(within), alerts, "message", min_share))
     n_values = sum(F.col(d).isNotNull().cast("int") for d in FEED_DIMENSIONS)
     named = found.withColumn("n_found", n_values).select(*KEY, "bucket", "share", "n_found", _crossed_values(FEED_DIMENSIONS))
     itself = F.col("n_values") == F.col("n_found")

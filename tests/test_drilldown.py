@@ -117,3 +117,20 @@ def test_distinct_users_and_missing_values(spark):
     assert got[("view", "country", "Russia")] == (0.0, 2.0, 2.0)
     assert got[("view", "country", None)] == (1.0, 0.0, -1.0)
     assert ("view", "os", "Android") in got and ("like", "os", "iOS") not in got
+
+
+def test_users_of_any_crossed_slice_add_up_over_cells(spark):
+    # made-up events: user 1 shows two os values and comes twice with one of them
+    seen = [(1, "iOS", "Russia"), (1, "iOS", "Russia"), (1, "Android", "Russia"), (2, "iOS", None), (None, "iOS", "Russia")]
+    rows = spark.createDataFrame([(0, user, "view", os, country, "ads") for user, os, country in seen],
+                                 "bucket int, user_id long, action string, os string, country string, source string")
+    cells = drilldown._feed_cells(rows).collect()
+    assert len(cells) == 3
+    users = {}
+    for i, chosen in enumerate(drilldown._choices(["os", "country", "source"])):
+        for cell in cells:
+            key = tuple(cell[d] for d in chosen)
+            users[chosen, key] = users.get((chosen, key), 0) + cell.m_user[i]
+    assert users[("os",), ("iOS",)] == 2 and users[("os",), ("Android",)] == 1
+    assert users[("country",), ("Russia",)] == 1 and users[("source",), ("ads",)] == 2
+    assert users[("os", "source"), ("iOS", "ads")] == 2 and users[("os", "country", "source"), ("iOS", "Russia", "ads")] == 1
